@@ -314,3 +314,18 @@ def _handle_malformed(frame: DataFrame, mode: str, obs: Observation) -> DataFram
     message = F.concat(F.lit("malformed CSV line in "), where, F.lit(": "), F.col(CORRUPT))
     failing = F.when(F.col(CORRUPT).isNotNull(), F.raise_error(message)).isNull()
     return frame.where(failing).drop(CORRUPT)
+
+
+LINE = "__loadbay_line"
+
+
+def with_line_numbers(frame: DataFrame) -> DataFrame:
+    """Add each row's 1-based line number within its file, from the arrival column.
+
+    Valid for reads with ``multiline`` on, where a file is never split and its rows
+    get consecutive positions.  The first position per file comes from a grouped
+    minimum (one row per file), so no task gathers a whole file.
+    """
+    first = frame.groupBy(F.col(f"{ARRIVAL}.file").alias("__file")).agg(F.min(f"{ARRIVAL}.pos").alias("__first"))
+    joined = frame.join(first, F.col(f"{ARRIVAL}.file") == F.col("__file"))
+    return joined.withColumn(LINE, F.col(f"{ARRIVAL}.pos") - F.col("__first") + 1).drop("__file", "__first")
