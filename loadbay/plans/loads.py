@@ -359,3 +359,83 @@ def run_batch(
 def results_frame(spark: SparkSession, results: list[RunResult]) -> DataFrame:
     rows = [tuple(asdict(r)[f.name] for f in RESULT_SCHEMA.fields) for r in results]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
+
+
+BACKFILL_SCHEMA = T.StructType(
+    [
+        T.StructField("config_id", T.IntegerType()),
+        T.StructField("target_table", T.StringType()),
+        T.StructField("delivery_date", T.DateType()),
+        T.StructField("source_count", T.LongType()),
+        T.StructField("rejected_records", T.LongType()),
+        T.StructField("duplicate_records", T.LongType()),
+        T.StructField("inserted", T.LongType()),
+        T.StructField("updated", T.LongType()),
+        T.StructField("target_rows", T.LongType()),
+        T.StructField("mark", T.StringType()),
+    ]
+)
+
+
+def delivery_dates(spark: SparkSession, folder: str) -> list[str]:
+    """Date subfolders (yyyy-mm-dd) of a landing folder, oldest first."""
+    import re
+
+    return sorted(n for n in fs.list_names(spark, folder) if re.fullmatch(r"\d{4}-\d{2}-\d{2}", n))
+
+
+def backfill(loader: Loader, spec: LoadSpec, progress_path: str, max_steps: int | None = None) -> DataFrame:
+    """Replay a folder one delivery date at a time, oldest first, keeping target and mark.
+
+    Each date's files are one batch: the first creates the target, later ones upsert
+    it, and each step stores the later of the previous mark and the batch's newest
+    validated value.  Finished dates are recorded in a progress table, so a run that
+    stopped resumes at the first date not yet loaded.  ``max_steps`` bounds the dates
+    loaded by one call.  Returns the progress rows of this config.
+    """
+    import datetime as _dt
+
+    spark = loader.spark
+    wh = loader.warehouse
+    if not wh.exists(progress_path):
+        wh.write_full(spark.createDataFrame([], BACKFILL_SCHEMA), progress_path)
+    mine = (F.col("config_id") == spec.config_id) & (F.col("target_table") == spec.target_table)
+    done = {r["delivery_date"].isoformat() for r in wh.read(progress_path).where(mine).select("delivery_date").collect()}
+    folder = f"{loader.landing_root}/{spec.source_path}"
+    steps = 0
+    for day in delivery_dates(spark, folder):
+        if day in done:
+            continue
+        if max_steps is not None and steps >= max_steps:
+            break
+        current = _current_spec(loader, spec)
+        step = LoadSpec(**{**asdict(current), "source_path": f"{spec.source_path}/{day}"})
+        result = loader.load(step)
+        if result.status != "success":
+            raise RuntimeError(f"backfill of {day} failed: {result.error_message}")
+        mark = _current_spec(loader, spec).incremental_value_1 if loader.config_path else result.new_mark
+        row = (
+            spec.config_id, spec.target_table, _dt.date.fromisoformat(day), result.source_count,
+            result.rejected_records, result.duplicate_records, result.inserted, result.updated,
+            result.target_rows, mark,
+        )
+        wh.write_append(spark.createDataFrame([row], BACKFILL_SCHEMA), progress_path)
+        steps += 1
+    return wh.read(progress_path).where(mine)
+
+
+def _current_spec(loader: Loader, spec: LoadSpec) -> LoadSpec:
+    """The spec with its marks as currently stored in the config table."""
+    if loader.config_path is None:
+        return spec
+    rows = (
+        control.normalize(loader.warehouse.read(loader.config_path))
+        .where((F.col("config_id") == spec.config_id) & (F.col("target_table") == spec.target_table))
+        .limit(1)
+        .collect()
+    )
+    if not rows:
+        return spec
+    stored = LoadSpec.from_row(rows[0])
+    return LoadSpec(**{**asdict(spec), "incremental_value_1": stored.incremental_value_1,
+                       "incremental_value_2": stored.incremental_value_2})
