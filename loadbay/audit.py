@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -383,5 +383,10 @@ def consecutive_failures(audit: DataFrame) -> DataFrame:
     )
 
 
-def outcome_column() -> Column:
-    return F.coalesce(F.col("outcome"), F.lit("unfinished"))
+def dedupe_table(warehouse, path: str) -> int:
+    """Replace an audit table by its distinct rows, through a staged swap.
+
+    Returns the number of rows kept.  The old table stays readable if the write fails.
+    """
+    kept = distinct_events(warehouse.read(path))
+    return warehouse.write_full(kept, path).rows_written

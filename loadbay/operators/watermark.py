@@ -73,21 +73,24 @@ def since_condition(frame: DataFrame, columns: list[str], values: list, inclusiv
 
     Rows whose first mark column is NULL pass.  With two columns a row passes if
     the first is after the first part, or equals it and the second is after the
-    second part or NULL.  An unseeded mark passes every row.
+    second part or NULL.  An unseeded or invalid mark passes every row.  Marks are
+    cast from their text, so the comparison does not depend on the session's time
+    zone and reaches a Parquet scan as a pushed filter.
     """
     if not columns:
         return F.lit(True)
     types = [frame.schema[c].dataType for c in columns]
-    marks = [mark_literal(v, t) if isinstance(v, str) or v is None else v for v, t in zip(values, types)]
-    if marks[0] is None:
+    texts = [str(v) if v is not None else None for v in values]
+    valid = [t is not None and mark_literal(t, dt) is not None for t, dt in zip(texts, types)]
+    if not valid[0]:
         return F.lit(True)
     first = col(columns[0])
-    lit0 = F.lit(marks[0]).cast(types[0])
+    lit0 = F.lit(texts[0]).cast(types[0])
     after = (first >= lit0) if inclusive and len(columns) == 1 else (first > lit0)
     cond = first.isNull() | after
-    if len(columns) > 1 and marks[1] is not None:
+    if len(columns) > 1 and valid[1]:
         second = col(columns[1])
-        lit1 = F.lit(marks[1]).cast(types[1])
+        lit1 = F.lit(texts[1]).cast(types[1])
         tail = (second >= lit1) if inclusive else (second > lit1)
         cond = cond | ((first == lit0) & (second.isNull() | tail))
     return cond

@@ -281,3 +281,35 @@ SELECT f.file_path, f.source_path, f.header_line, first.first_header,
 FROM f JOIN first USING (source_path)
 WHERE f.header_line IS NOT NULL AND first.first_header IS NOT NULL AND f.names <> first.first_names
 """
+
+
+def late_rows(spark: SparkSession, tables_dir: str, day_one_end) -> DataFrame:
+    """Per transaction folder: day-two lines booked at or before the day-one mark.
+
+    Day one is the files delivered up to ``day_one_end``; its mark M is the latest
+    txn_date among its lines with a key.  A mark filter at M would skip these late
+    lines; ``updates_of_loaded`` counts those whose key was loaded on day one.
+    """
+    files = table(spark, tables_dir, "landing_files").select(
+        "file_path", "source_path", (F.col("delivery_date") <= F.lit(day_one_end)).alias("day_one")
+    )
+    lines = table(spark, tables_dir, "txn_feed").select("file_path", "txn_id", "txn_date").join(files, "file_path")
+    first = lines.where(F.col("day_one") & F.col("txn_id").isNotNull())
+    marks = first.groupBy("source_path").agg(F.max("txn_date").alias("mark")).where(F.col("mark").isNotNull())
+    loaded = first.select("source_path", "txn_id").distinct().withColumn("loaded", F.lit(True))
+    late = lines.where(~F.col("day_one") & F.col("txn_date").isNotNull()).join(marks, "source_path")
+    late = late.where(F.col("txn_date") <= F.col("mark")).join(loaded, ["source_path", "txn_id"], "left")
+    per = late.groupBy("source_path").agg(
+        F.count(F.lit(1)).alias("late_lines"),
+        F.count_distinct("txn_id").alias("late_keys"),
+        F.count_if(F.col("loaded").isNotNull()).alias("updates_of_loaded"),
+        F.min("txn_date").alias("oldest_txn_date"),
+    )
+    out = marks.join(per, "source_path", "left")
+    return out.select(
+        "source_path", "mark",
+        F.coalesce("late_lines", F.lit(0)).cast("bigint").alias("late_lines"),
+        F.coalesce("late_keys", F.lit(0)).cast("bigint").alias("late_keys"),
+        F.coalesce("updates_of_loaded", F.lit(0)).cast("bigint").alias("updates_of_loaded"),
+        "oldest_txn_date",
+    )

@@ -10,7 +10,9 @@ schema inference when enabled.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,6 +152,14 @@ class Loader:
         self.duplicate_ids = duplicate_ids or set()
         self.sources = sources or {}
         self.order_by = order_by or {}
+        # Appends to the audit table and rewrites of the config table are serialised
+        # when several loads of a batch run at once.
+        self.control_lock = threading.RLock()
+
+    def _audit(self, event: dict) -> None:
+        if self.audit is not None:
+            with self.control_lock:
+                self.audit.append(event)
 
     # ---- helpers ------------------------------------------------------------------
     def target_path(self, spec: LoadSpec) -> str:
@@ -216,29 +226,26 @@ class Loader:
             load_type=spec.load_type,
             start_time=start,
         )
-        if self.audit is not None:
-            self.audit.append(event_row(status="started", **labels))
+        self._audit(event_row(status="started", **labels))
         try:
             result = self._run(spec, run_id)
         except Exception as exc:
             message = f"{type(exc).__name__}: {exc}"
-            if self.audit is not None:
-                self.audit.append(
-                    event_row(status="failed", validation_status="failed", error_message=message, end_time=utc_now(), **labels)
-                )
+            self._audit(
+                event_row(status="failed", validation_status="failed", error_message=message, end_time=utc_now(), **labels)
+            )
             return RunResult(config_id=spec.config_id, status="failed", run_id=run_id, error_message=message[:500])
-        if self.audit is not None:
-            self.audit.append(
-                event_row(
-                    status="success",
-                    source_count=result.source_count,
-                    records_inserted=result.final_count,
-                    rejected_records=result.rejected_records,
-                    validation_status=result.validation_status,
-                    end_time=utc_now(),
-                    **labels,
-                )
+        self._audit(
+            event_row(
+                status="success",
+                source_count=result.source_count,
+                records_inserted=result.final_count,
+                rejected_records=result.rejected_records,
+                validation_status=result.validation_status,
+                end_time=utc_now(),
+                **labels,
             )
+        )
         return result
 
     def _run(self, spec: LoadSpec, run_id: str) -> RunResult:
@@ -311,6 +318,10 @@ class Loader:
         if self.config_path is None or result.new_mark is None:
             return
         dtype = schema[spec.incremental_key_1].dataType
+        with self.control_lock:
+            self._store_mark(spec, schema, result, dtype)
+
+    def _store_mark(self, spec: LoadSpec, schema: T.StructType, result: RunResult, dtype) -> None:
         configs = self.warehouse.read(self.config_path)
         hit = (F.col("config_id") == F.lit(spec.config_id)) & (F.col("target_table") == F.lit(spec.target_table))
         new_1 = wm.later_mark(F.col("incremental_value_1"), F.lit(result.new_mark), dtype)
@@ -323,7 +334,8 @@ class Loader:
         updated = configs.withColumns(cols)
         # The new table is written to staging before the old one is set aside, so
         # computing it from the old table is safe.
-        self.warehouse.write_full(updated, self.config_path)
+        with self.control_lock:
+            self.warehouse.write_full(updated, self.config_path)
 
 
 def _null_key(keys: list[str]):
@@ -337,18 +349,32 @@ def run_batch(
     loader: Loader,
     configs: DataFrame,
     batch_id: str | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
     """Load every active config in config_id order under one batch id.
 
-    Carries on after a failed run and raises BatchFailed at the end naming the failed
-    ids; the results (one row per run) are on the exception and are returned when
-    nothing failed.  No active config is not an error.
+    Loads with different targets run ``parallel`` at a time as concurrent Spark
+    jobs; loads that share a target run one after another in id order.  Carries on
+    after a failed run and raises BatchFailed at the end naming the failed ids; the
+    results (one row per run, in id order) are on the exception and are returned
+    when nothing failed.  No active config is not an error.
     """
     batch_id = batch_id or str(uuid.uuid4())
     dup = configs.groupBy("config_id").count().where(F.col("count") > 1).select("config_id").collect()
     loader.duplicate_ids = {r["config_id"] for r in dup}
     specs = [LoadSpec.from_row(r) for r in control.active(configs).collect()]
-    results = [loader.load(spec, batch_id) for spec in specs]
+    lanes: dict[str, list[int]] = {}
+    for i, spec in enumerate(specs):
+        lanes.setdefault(spec.target_name, []).append(i)
+    results: list[RunResult | None] = [None] * len(specs)
+
+    def run_lane(indexes: list[int]) -> None:
+        for i in indexes:
+            results[i] = loader.load(specs[i], batch_id)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for f in [pool.submit(run_lane, idx) for idx in lanes.values()]:
+            f.result()
     frame = results_frame(spark, results)
     failed = [r.config_id for r in results if r.status == "failed"]
     if failed:
