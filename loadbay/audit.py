@@ -158,7 +158,15 @@ def runs(audit: DataFrame) -> DataFrame:
     and error from the end event (``success`` or ``failed``), NULL when the run never
     ended.  The fold is a plain aggregation, so it is pre-aggregated per partition.
     """
-    ev = distinct_events(audit)
+    return fold_events(distinct_events(audit))
+
+
+def fold_events(ev: DataFrame) -> DataFrame:
+    """Fold events into one row per run; repeated events fold to the same row.
+
+    Works on a stream as well: the fold is a grouped max, so a streaming query keeps
+    one state row per run and tolerates repeated and out-of-order events.
+    """
     is_start = F.col("status") == "started"
     is_end = F.col("status").isin(*END_STATUSES)
     start = F.max(

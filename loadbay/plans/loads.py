@@ -212,7 +212,8 @@ class Loader:
         return frame.where(where(frame)) if where is not None else frame
 
     # ---- one load ------------------------------------------------------------------
-    def load(self, spec: LoadSpec, batch_id: str | None = None) -> RunResult:
+    def load(self, spec: LoadSpec, batch_id: str | None = None, write_token: str | None = None) -> RunResult:
+        """Run one load.  With ``write_token`` an append is written at most once per token."""
         batch_id = batch_id or str(uuid.uuid4())
         run_id = new_run_id()
         start = utc_now()
@@ -228,7 +229,7 @@ class Loader:
         )
         self._audit(event_row(status="started", **labels))
         try:
-            result = self._run(spec, run_id)
+            result = self._run(spec, run_id, write_token)
         except Exception as exc:
             message = f"{type(exc).__name__}: {exc}"
             self._audit(
@@ -248,7 +249,7 @@ class Loader:
         )
         return result
 
-    def _run(self, spec: LoadSpec, run_id: str) -> RunResult:
+    def _run(self, spec: LoadSpec, run_id: str, write_token: str | None = None) -> RunResult:
         self.check(spec)
         path = self.target_path(spec)
         frame = self.read_source(spec)
@@ -275,6 +276,10 @@ class Loader:
         partition_by = [spec.partition_column] if spec.partition_column and spec.load_type == "full" else None
         if spec.load_type == "full":
             write = self.warehouse.write_full(out, path, partition_by)
+        elif spec.load_type == "append" and write_token is not None:
+            write = self.warehouse.write_append_once(out, path, write_token)
+            if write is None:
+                return RunResult(config_id=spec.config_id, status="success", validation_status="passed", run_id=run_id)
         elif spec.load_type == "append":
             write = self.warehouse.write_append(out, path)
         else:

@@ -25,6 +25,7 @@ from loadbay.operators.merge import align_batch, upsert_rows
 from loadbay.sinks import fs
 
 SCHEMA_FILE = "_loadbay_schema.json"
+BATCH_DIR = "microbatch-"
 STAGING_MARK = ".__staging-"
 ASIDE_MARK = ".__previous-"
 
@@ -102,7 +103,11 @@ class Warehouse:
         schema, _ = self.stored_schema(path)
         if schema is None:
             return self.spark.read.option("mergeSchema", "true").parquet(path)
-        frame = self.spark.read.schema(schema).parquet(path)
+        reader = self.spark.read.schema(schema)
+        _, partition_by = self.stored_schema(path)
+        if not partition_by and any(n.startswith(BATCH_DIR) for n in fs.list_names(self.spark, path)):
+            reader = reader.option("recursiveFileLookup", "true")
+        frame = reader.parquet(path)
         return frame.select(*[col(f.name) for f in schema.fields])
 
     def read_name(self, name: str) -> DataFrame:
@@ -188,6 +193,31 @@ class Warehouse:
         self._write_schema(path, merged, partition_by)
         return WriteResult(rows_written=rows, inserted=rows, updated=0)
 
+    def write_append_once(self, frame: DataFrame, path: str, token: str) -> WriteResult | None:
+        """Append a batch at most once: its files land in one sub-folder named by ``token``.
+
+        The batch is staged and renamed in whole, so a replayed batch (same token)
+        finds its folder and adds nothing; a stopped one left no rows behind.
+        Returns None for a replay.
+        """
+        self.recover(path)
+        sub = f"{path}/{BATCH_DIR}{token}"
+        if fs.exists(self.spark, sub):
+            return None
+        if fs.exists(self.spark, path):
+            target_schema, _ = self.stored_schema(path)
+            frame, merged = align_batch(frame, target_schema) if target_schema is not None else (frame, frame.schema)
+        else:
+            merged = frame.schema
+            fs.mkdirs(self.spark, path)
+        obs = Observation(f"append-once-{uuid.uuid4().hex}")
+        staging = f"{path}{STAGING_MARK}{uuid.uuid4().hex}"
+        frame.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
+        rows = int(obs.get["rows"])
+        fs.rename(self.spark, staging, sub)
+        self._write_schema(path, merged, [])
+        return WriteResult(rows_written=rows, inserted=rows, updated=0)
+
     def write_upsert(self, batch: DataFrame, path: str, keys: list[str], check_keys: bool = True) -> WriteResult:
         """Keyed upsert: batch rows replace target rows with the same key, new keys are added.
 
