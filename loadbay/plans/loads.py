@@ -416,15 +416,21 @@ def delivery_dates(spark: SparkSession, folder: str) -> list[str]:
 
 
 def backfill(loader: Loader, spec: LoadSpec, progress_path: str, max_steps: int | None = None) -> DataFrame:
-    """Replay a folder one delivery date at a time, oldest first, keeping target and mark.
-
-    Each date's files are one batch: the first creates the target, later ones upsert
-    it, and each step stores the later of the previous mark and the batch's newest
-    validated value.  Finished dates are recorded in a progress table, so a run that
-    stopped resumes at the first date not yet loaded.  ``max_steps`` bounds the dates
-    loaded by one call.  Returns the progress rows of this config.
+    """Replay a folder one delivery date at a time, oldest first, in one distributed pass.
+
+    The result equals loading each date's files as one batch in turn: the first
+    creates the target, later ones upsert it, and each step's mark is the later of
+    the previous mark and the step's newest validated value.  Because an upsert
+    replaces whole rows, the pending dates collapse into one upsert of the last line
+    per key over all of them; the per-date counts come from grouped aggregates over
+    the staged lines, so the cost does not grow with the number of dates.
+
+    Finished dates are recorded in a progress table, so a run that stopped resumes
+    at the first date not yet loaded; ``max_steps`` bounds the dates one call loads.
+    A date whose lines have no key stops the replay before it.  Returns the
+    progress rows of this config.
     """
-    import datetime as _dt
+    from loadbay.functions.columns import any_null
 
     spark = loader.spark
     wh = loader.warehouse
@@ -433,28 +439,101 @@ def backfill(loader: Loader, spec: LoadSpec, progress_path: str, max_steps: int
     mine = (F.col("config_id") == spec.config_id) & (F.col("target_table") == spec.target_table)
     done = {r["delivery_date"].isoformat() for r in wh.read(progress_path).where(mine).select("delivery_date").collect()}
     folder = f"{loader.landing_root}/{spec.source_path}"
-    steps = 0
-    for day in delivery_dates(spark, folder):
-        if day in done:
-            continue
-        if max_steps is not None and steps >= max_steps:
-            break
-        current = _current_spec(loader, spec)
-        step = LoadSpec(**{**asdict(current), "source_path": f"{spec.source_path}/{day}"})
-        result = loader.load(step)
-        if result.status != "success":
-            raise RuntimeError(f"backfill of {day} failed: {result.error_message}")
-        mark = _current_spec(loader, spec).incremental_value_1 if loader.config_path else result.new_mark
-        row = (
-            spec.config_id, spec.target_table, _dt.date.fromisoformat(day), result.source_count,
-            result.rejected_records, result.duplicate_records, result.inserted, result.updated,
-            result.target_rows, mark,
+    pending = [d for d in delivery_dates(spark, folder) if d not in done]
+    if max_steps is not None:
+        pending = pending[:max_steps]
+    if not pending:
+        return wh.read(progress_path).where(mine)
+
+    current = _current_spec(loader, spec)
+    keys = current.keys
+    mark_col = current.incremental_key_1
+    target = loader.target_path(current)
+    dialect = CsvDialect(
+        delimiter=current.delimiter,
+        header=current.header_flag.strip().lower() == "true",
+        infer_schema=current.infer_schema.strip().lower() == "true",
+    )
+    lines = read_csv(spark, [f"{folder}/{d}" for d in pending], dialect).frame
+    day = F.to_date(F.regexp_extract(F.col(f"{ARRIVAL}.file"), r"/(\d{4}-\d{2}-\d{2})/[^/]*$", 1))
+    # Stage the parsed lines once; every count below and the upsert read the staged copy.
+    staged_path = f"{target}.__backfill-{uuid.uuid4().hex}"
+    lines.withColumn("__day", day).write.parquet(staged_path)
+    try:
+        staged = spark.read.parquet(staged_path)
+        per_day = staged.groupBy("__day").agg(
+            F.count(F.lit(1)).alias("source_count"), F.count_if(any_null(keys)).alias("rejected_records")
+        )
+        keyed = staged.where(~any_null(keys))
+        has_mark = bool(mark_col) and mark_col in staged.columns
+        per_key_day = keyed.groupBy("__day", *[col(k) for k in keys]).agg(
+            (F.max_by(col(mark_col), F.col(ARRIVAL)) if has_mark else F.lit(None)).alias("__mark")
+        )
+        seen = per_key_day.groupBy(*[col(k) for k in keys]).agg(F.min("__day").alias("__first"))
+        if wh.exists(target):
+            existing = wh.read(target).select(*[col(k) for k in keys]).distinct().withColumn("__old", F.lit(True))
+            seen = seen.join(existing, keys, "left")
+        else:
+            seen = seen.withColumn("__old", F.lit(None).cast("boolean"))
+        per_day_keys = per_key_day.join(seen, keys).groupBy("__day").agg(
+            F.count(F.lit(1)).alias("final_count"),
+            F.count_if((F.col("__first") == F.col("__day")) & F.col("__old").isNull()).alias("inserted"),
+            F.max("__mark").alias("__day_max"),
         )
-        wh.write_append(spark.createDataFrame([row], BACKFILL_SCHEMA), progress_path)
-        steps += 1
+        steps = per_day.join(per_day_keys, "__day", "left").orderBy("__day").collect()
+        mark_type = staged.schema[mark_col].dataType if has_mark else None
+        stop = next((i for i, r in enumerate(steps) if not r["final_count"]), None)
+        steps = steps if stop is None else steps[:stop]
+        rows = []
+        if steps:
+            days = [r["__day"] for r in steps]
+            batch = staged.where(F.col("__day").isin(days)).drop("__day")
+            load_spec = LoadSpec(**{**asdict(current), "incremental_key_1": None, "incremental_key_2": None})
+            loader.sources[spec.config_id] = batch
+            try:
+                result = loader.load(load_spec)
+            finally:
+                loader.sources.pop(spec.config_id, None)
+            if result.status != "success":
+                raise RuntimeError(f"backfill of {days[0]}..{days[-1]} failed: {result.error_message}")
+            target_rows = (result.target_rows or 0) - sum(r["inserted"] for r in steps)
+            mark = current.incremental_value_1
+            for r in steps:
+                if mark_type is not None and r["__day_max"] is not None:
+                    new = wm.mark_literal(_mark_text(r["__day_max"]), mark_type)
+                    old = wm.mark_literal(mark, mark_type)
+                    if old is None or (new is not None and new > old):
+                        mark = _mark_text(r["__day_max"])
+                target_rows += r["inserted"]
+                duplicates = r["source_count"] - r["rejected_records"] - r["final_count"]
+                rows.append((
+                    spec.config_id, spec.target_table, r["__day"], r["source_count"], r["rejected_records"],
+                    duplicates, r["inserted"], r["final_count"] - r["inserted"], target_rows, mark,
+                ))
+            if mark_type is not None and mark is not None:
+                loader.store_mark(spec, staged.schema, RunResult(config_id=spec.config_id, status="success", new_mark=mark))
+            wh.write_append(spark.createDataFrame(rows, BACKFILL_SCHEMA), progress_path)
+    finally:
+        fs.delete(spark, staged_path)
+    if stop is not None:
+        raise EmptyBatchError(f"no line of {steps_day(stop, pending)} has a key; the replay stopped before it")
     return wh.read(progress_path).where(mine)
 
 
+def steps_day(index: int, pending: list[str]) -> str:
+    return pending[index] if index < len(pending) else "a date"
+
+
+def _mark_text(value) -> str:
+    import datetime as _dt
+
+    if isinstance(value, _dt.datetime):
+        return value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(value, _dt.date):
+        return value.isoformat()
+    return str(value)
+
+
 def _current_spec(loader: Loader, spec: LoadSpec) -> LoadSpec:
     """The spec with its marks as currently stored in the config table."""
     if loader.config_path is None:
