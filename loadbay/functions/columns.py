@@ -78,3 +78,17 @@ def text_of(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         return F.date_format(c, TIMESTAMP_FORMAT)
     return c.cast("string")
+
+
+def observed(obs) -> dict:
+    """Metrics of an Observation after its action ran.
+
+    Spark drops the observing node when it proves the input empty, and the
+    observation then holds no row; that case reads as no metrics (zero counts).
+    """
+    try:
+        return dict(obs.get)
+    except Exception as exc:
+        if "assertion failed" in str(exc) or "AssertionError" in str(exc):
+            return {}
+        raise

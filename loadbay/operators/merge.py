@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.columns import col
+from loadbay.functions.columns import col, observed
 
 
 class SchemaConflictError(ValueError):
@@ -95,7 +95,7 @@ class Merge:
     def metrics(self) -> dict:
         out: dict = {}
         for obs in self.observations:
-            out.update(obs.get)
+            out.update(observed(obs))
         return out
 
 

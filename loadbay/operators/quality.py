@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.columns import ARRIVAL, any_null, col
+from loadbay.functions.columns import ARRIVAL, any_null, col, observed
 from loadbay.operators.drift import added_columns
 
 RANK = "__loadbay_rank"
@@ -68,11 +68,11 @@ class Validation:
     added: list[tuple[str, str]] = field(default_factory=list)
 
     def counts(self) -> dict:
-        src = self.source.get
-        fin = self.final.get
-        source_count = int(src["source_count"])
-        rejected = int(src["rejected_records"])
-        final_count = int(fin["final_count"])
+        src = observed(self.source)
+        fin = observed(self.final)
+        source_count = int(src.get("source_count", 0))
+        rejected = int(src.get("rejected_records", 0))
+        final_count = int(fin.get("final_count", 0))
         return {
             "source_count": source_count,
             "rejected_records": rejected,

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from loadbay import control
 from loadbay.audit import AuditLog, event_row, new_run_id, utc_now
-from loadbay.functions.columns import ARRIVAL, col, parse_key
+from loadbay.functions.columns import ARRIVAL, col, observed, parse_key
 from loadbay.operators import watermark as wm
 from loadbay.operators.quality import payload, validate, validation_status
 from loadbay.sinks import fs
@@ -298,7 +298,7 @@ class Loader:
             **counts,
         )
         if mark_obs is not None:
-            cursor = mark_obs.get["cursor"]
+            cursor = observed(mark_obs).get("cursor")
             result.new_mark = cursor[mark_cols[0]] if cursor else None
             if len(mark_cols) > 1 and cursor:
                 result.new_mark_2 = cursor[mark_cols[1]]

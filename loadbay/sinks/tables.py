@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.columns import col
+from loadbay.functions.columns import col, observed
 from loadbay.operators.merge import align_batch, upsert_rows
 from loadbay.sinks import fs
 
@@ -172,7 +172,7 @@ class Warehouse:
         self.recover(path)
         obs = Observation(f"full-{uuid.uuid4().hex}")
         staging = self._stage(frame.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by)
-        rows = int(obs.get["rows"])
+        rows = int(observed(obs).get("rows", 0))
         self._swap_in(staging, path)
         return WriteResult(rows_written=rows, inserted=rows, updated=0, target_after=rows)
 
@@ -189,7 +189,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = int(obs.get["rows"])
+        rows = int(observed(obs).get("rows", 0))
         self._write_schema(path, merged, partition_by)
         return WriteResult(rows_written=rows, inserted=rows, updated=0)
 
@@ -213,7 +213,7 @@ class Warehouse:
         obs = Observation(f"append-once-{uuid.uuid4().hex}")
         staging = f"{path}{STAGING_MARK}{uuid.uuid4().hex}"
         frame.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
-        rows = int(obs.get["rows"])
+        rows = int(observed(obs).get("rows", 0))
         fs.rename(self.spark, staging, sub)
         self._write_schema(path, merged, [])
         return WriteResult(rows_written=rows, inserted=rows, updated=0)
@@ -236,12 +236,12 @@ class Warehouse:
         staging = self._stage(merge.frame, path, partition_by)
         metrics = merge.metrics()
         self._swap_in(staging, path)
-        before = int(metrics["target_before"])
-        batch_rows = int(metrics["batch_rows"])
+        before = int(metrics.get("target_before", 0))
+        batch_rows = int(metrics.get("batch_rows", 0))
         if "updated" in metrics:
             updated = int(metrics["updated"])
         else:
-            updated = before - int(metrics["target_kept"])
+            updated = before - int(metrics.get("target_kept", 0))
         inserted = batch_rows - updated
         return WriteResult(
             rows_written=batch_rows,

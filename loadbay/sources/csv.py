@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.columns import ARRIVAL, col
+from loadbay.functions.columns import ARRIVAL, col, observed
 from loadbay.operators.merge import wider_type
 
 CORRUPT = "__loadbay_malformed"
@@ -78,7 +78,7 @@ class CsvRead:
     def malformed_count(self) -> int:
         if self.malformed is None:
             return 0
-        return int(self.malformed.get["malformed"])
+        return int(observed(self.malformed).get("malformed", 0))
 
 
 def list_files(spark: SparkSession, paths: str | list[str], glob: str | None = None) -> DataFrame:
