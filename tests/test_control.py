@@ -69,6 +69,6 @@ def test_seed_twice_changes_nothing(spark, workdir):
     seed = config_rows(spark, [{"config_id": 1, "load_type": "null", "created_at": dt.datetime(2025, 1, 1)}, {"config_id": 1}])
     control.seed(spark, cfg_path, audit_path, seed, wh)
     out = control.seed(spark, cfg_path, audit_path, seed, wh)
-    assert sorted((r.config_id, r.load_type) for r in out.collect()) == [(1, None), (1, "null")]
+    assert sorted((r.config_id, r.load_type or "") for r in out.collect()) == [(1, ""), (1, "null")]
     audit = wh.read(audit_path)
     assert audit.count() == 0 and [f.name for f in audit.schema.fields] == [f.name for f in AUDIT_SCHEMA.fields]
