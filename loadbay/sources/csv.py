@@ -17,6 +17,7 @@ import csv as _csv
 import io
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -208,8 +209,8 @@ def read_csv(
     keep_corrupt = on_malformed != "permissive"
     malformed_obs = Observation(f"malformed-{uuid.uuid4().hex}") if keep_corrupt else None
     options = dialect.reader_options()
-    frames: list[DataFrame] = []
-    for header, group_paths in group_items:
+    def read_group(item) -> DataFrame:
+        header, group_paths = item
         reader = spark.read.options(**options).option("header", str(dialect.header).lower())
         if schema is not None or keep_corrupt:
             reader = reader.schema(_group_schema(spark, header, schema, group_paths, dialect, keep_corrupt))
@@ -224,8 +225,14 @@ def read_csv(
             frame = frame.where(where(frame) if callable(where) else where)
         if arrival:
             frame = frame.withColumn(ARRIVAL, _arrival(arrival_by_time))
-        frame = frame.drop("_metadata")
-        frames.append(frame)
+        return frame.drop("_metadata")
+
+    # Schema inference is a job per header group; the groups are inferred concurrently.
+    if len(group_items) > 1:
+        with ThreadPoolExecutor(max_workers=min(8, len(group_items))) as pool:
+            frames = list(pool.map(read_group, group_items))
+    else:
+        frames = [read_group(item) for item in group_items]
 
     if not frames:
         raise SourceMissingError(f"source folder {paths} holds no rows")
