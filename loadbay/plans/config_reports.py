@@ -142,7 +142,7 @@ _LONG = _T.LongType()
 _STR = _T.StringType()
 
 
-# ---- reference SQL (DuckDB) -----------------------------------------------------------
+# ---- expected results as DuckDB SQL ---------------------------------------------------
 
 _NORMALIZED_SQL = """
 WITH n AS (

@@ -216,7 +216,7 @@ def drift_between(spark: SparkSession, tables_dir: str, old_until, new_after=Non
     ).where(F.col("change").isNotNull())
 
 
-# ---- reference SQL (DuckDB) -----------------------------------------------------------
+# ---- expected results as DuckDB SQL ---------------------------------------------------
 
 _KEYED_LINES_SQL = """
 WITH keyed AS (

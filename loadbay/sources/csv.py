@@ -305,7 +305,7 @@ def _handle_malformed(frame: DataFrame, mode: str, obs: Observation) -> DataFram
     """Count, drop, keep or fail on malformed lines.
 
     The observation's checksum references every column, so every field of every
-    line is parsed (and judged) even when later steps need only a few columns.
+    line is parsed (and checked) even when later steps need only a few columns.
     """
     payload = [col(c) for c in frame.columns if c != CORRUPT]
     frame = frame.observe(

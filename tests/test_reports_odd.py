@@ -1,4 +1,4 @@
-"""Report jobs against their reference SQL on tables with nulls, repeated rows and keys."""
+"""Report jobs against their expected-result SQL on tables with nulls, repeated rows and keys."""
 
 import os
 
