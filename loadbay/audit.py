@@ -161,7 +161,7 @@ def runs(audit: DataFrame) -> DataFrame:
     return fold_events(distinct_events(audit))
 
 
-def fold_events(ev: DataFrame) -> DataFrame:
+def fold_events(ev: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """Fold events into one row per run; repeated events fold to the same row.
 
     Works on a stream as well: the fold is a grouped max, so a streaming query keeps
@@ -199,7 +199,7 @@ def fold_events(ev: DataFrame) -> DataFrame:
             ),
         )
     ).alias("e")
-    folded = ev.groupBy("run_id").agg(start, end)
+    folded = ev.groupBy("run_id", *(extra_keys or [])).agg(start, end)
     return folded.select(
         "run_id",
         F.coalesce(F.col("s.batch_id"), F.col("e.batch_id")).alias("batch_id"),

@@ -127,8 +127,10 @@ class Loader:
 
     ``use_marks`` turns on the mark filter: an incremental load then reads only rows
     past its stored mark (rows with a NULL mark column included), which skips late
-    changes to older rows.  ``sources`` maps a config id to a prepared DataFrame for
-    sources that need connection details the config table does not hold.
+    changes to older rows.  ``sources`` maps a config id to a prepared DataFrame.
+    ``connections`` maps a config's ``datasource`` (or its id) to the details the
+    config table does not hold: for jdbc ``url`` and optional ``properties``; for api
+    ``url_template``, ``pages`` and ``schema``.
     """
 
     def __init__(
@@ -142,6 +144,7 @@ class Loader:
         duplicate_ids: set[int] | None = None,
         sources: dict | None = None,
         order_by: dict | None = None,
+        connections: dict | None = None,
     ):
         self.spark = spark
         self.warehouse = warehouse
@@ -152,6 +155,7 @@ class Loader:
         self.duplicate_ids = duplicate_ids or set()
         self.sources = sources or {}
         self.order_by = order_by or {}
+        self.connections = connections or {}
         # Appends to the audit table and rewrites of the config table are serialised
         # when several loads of a batch run at once.
         self.control_lock = threading.RLock()
@@ -194,7 +198,7 @@ class Loader:
         if kind not in control.KNOWN_SOURCE_TYPES:
             raise SourceMissingError(f"unknown source type {kind!r}")
         if kind in ("jdbc", "api"):
-            raise SourceMissingError(f"{kind} source of config {spec.config_id} has no connection details")
+            return self._read_remote(spec, kind)
         if not spec.source_path:
             raise SourceMissingError("no source folder is set")
         path = f"{self.landing_root}/{spec.source_path}"
@@ -211,6 +215,25 @@ class Loader:
         frame = read_parquet(self.spark, path) if kind == "parquet" else read_json(self.spark, path)
         return frame.where(where(frame)) if where is not None else frame
 
+    def _read_remote(self, spec: LoadSpec, kind: str) -> DataFrame:
+        conn = self.connections.get(spec.config_id) or self.connections.get(spec.datasource)
+        if not conn:
+            raise SourceMissingError(f"{kind} source of config {spec.config_id} has no connection details")
+        where = self._mark_filter(spec)
+        if kind == "jdbc":
+            from loadbay.sources.jdbc import read_jdbc
+
+            table = ".".join(p for p in (spec.source_schema, spec.source_table) if p)
+            if not table or not spec.partition_column:
+                raise SourceMissingError(f"jdbc source of config {spec.config_id} needs a table and a partition column")
+            frame = read_jdbc(self.spark, conn["url"], table, spec.partition_column, spec.num_partitions,
+                              properties=conn.get("properties"))
+        else:
+            from loadbay.sources.api import read_api
+
+            frame = read_api(self.spark, conn["url_template"], int(conn["pages"]), conn["schema"]).drop("item_no")
+        return frame.where(where(frame)) if where is not None else frame
+
     # ---- one load ------------------------------------------------------------------
     def load(self, spec: LoadSpec, batch_id: str | None = None, write_token: str | None = None) -> RunResult:
         """Run one load.  With ``write_token`` an append is written at most once per token."""
@@ -258,6 +281,8 @@ class Loader:
         if self.warehouse.exists(path):
             target_schema, _ = self.warehouse.stored_schema(path)
         order = self.order_by.get(spec.config_id)
+        if order is None and ARRIVAL not in frame.columns and keys:
+            raise ConfigError(f"source of config {spec.config_id} has no arrival order; give order_by for it")
         checked = validate(frame, keys, target_schema, order=[col(c) for c in order] if order else None)
         mark_cols = spec.mark_columns() if spec.load_type == "incremental" else []
         mark_cols = [c for c in mark_cols if c.lower() in {x.lower() for x in frame.columns}]
