@@ -110,20 +110,29 @@ def event_row(
     }
 
 
+_RAW_EVENT_SCHEMA = T.StructType(
+    [f for f in AUDIT_SCHEMA.fields if f.name not in ("audit_id", "execution_seconds", "batch_date")]
+)
+
+# The derived fields of an event, as one projection (see event_fields).
+_EVENT_EXPRS = [
+    "xxhash64(run_id, status) AS audit_id",
+    *[f"{f.name}" for f in _RAW_EVENT_SCHEMA.fields],
+    "CAST((unix_micros(end_time) - unix_micros(start_time)) / 1000000.0 AS DOUBLE) AS execution_seconds",
+    "to_date(convert_timezone(current_timezone(), 'UTC', CAST(coalesce(end_time, start_time) AS TIMESTAMP_NTZ))) AS batch_date",
+]
+
+
 def events_frame(spark: SparkSession, events: list[dict]) -> DataFrame:
     """Audit rows for a list of event dicts, with computed fields, in the table's column order."""
-    raw_schema = T.StructType([f for f in AUDIT_SCHEMA.fields if f.name not in ("audit_id", "execution_seconds", "batch_date")])
-    tz = spark.conf.get("spark.sql.session.timeZone")
     rows = []
     for e in events:
         r = dict(e)
         for k in ("start_time", "end_time"):
             if r.get(k) is not None:
                 r[k] = r[k].replace(tzinfo=_dt.timezone.utc)
-        rows.append(tuple(r.get(f.name) for f in raw_schema.fields))
-    frame = spark.createDataFrame(rows, raw_schema)
-    del tz
-    return event_fields(frame).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in AUDIT_SCHEMA.fields])
+        rows.append(tuple(r.get(f.name) for f in _RAW_EVENT_SCHEMA.fields))
+    return spark.createDataFrame(rows, _RAW_EVENT_SCHEMA).selectExpr(*_EVENT_EXPRS)
 
 
 class AuditLog:

@@ -56,6 +56,8 @@ def align_batch(batch: DataFrame, target_schema: T.StructType) -> tuple[DataFram
     batch's new columns.  Raises SchemaConflictError naming the first column that
     cannot be reconciled.
     """
+    if [(f.name, f.dataType) for f in batch.schema.fields] == [(f.name, f.dataType) for f in target_schema.fields]:
+        return batch, target_schema
     by_lower = {f.name.lower(): f for f in target_schema.fields}
     widened: dict[str, T.DataType] = {}
     selected = []

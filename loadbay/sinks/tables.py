@@ -190,7 +190,8 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = int(observed(obs).get("rows", 0))
-        self._write_schema(path, merged, partition_by)
+        if merged != target_schema:
+            self._write_schema(path, merged, partition_by)
         return WriteResult(rows_written=rows, inserted=rows, updated=0)
 
     def write_append_once(self, frame: DataFrame, path: str, token: str) -> WriteResult | None:
