@@ -23,6 +23,7 @@ from loadbay import control
 from loadbay.audit import AuditLog, event_row, new_run_id, utc_now
 from loadbay.functions.columns import ARRIVAL, col, observed, parse_key
 from loadbay.operators import watermark as wm
+from loadbay.operators.drift import check_drift, schema_drift
 from loadbay.operators.quality import payload, validate, validation_status
 from loadbay.sinks import fs
 from loadbay.sinks.tables import EmptyBatchError, Warehouse, check_name_part
@@ -130,7 +131,9 @@ class Loader:
     changes to older rows.  ``sources`` maps a config id to a prepared DataFrame.
     ``connections`` maps a config's ``datasource`` (or its id) to the details the
     config table does not hold: for jdbc ``url`` and optional ``properties``; for api
-    ``url_template``, ``pages`` and ``schema``.
+    ``url_template``, ``pages`` and ``schema``.  With ``block_drift`` an append or
+    upsert whose source lacks a target column or changes a column's type fails
+    before writing; added columns never block.
     """
 
     def __init__(
@@ -145,6 +148,7 @@ class Loader:
         sources: dict | None = None,
         order_by: dict | None = None,
         connections: dict | None = None,
+        block_drift: bool = False,
     ):
         self.spark = spark
         self.warehouse = warehouse
@@ -156,6 +160,7 @@ class Loader:
         self.sources = sources or {}
         self.order_by = order_by or {}
         self.connections = connections or {}
+        self.block_drift = block_drift
         # Appends to the audit table and rewrites of the config table are serialised
         # when several loads of a batch run at once.
         self.control_lock = threading.RLock()
@@ -280,6 +285,10 @@ class Loader:
         target_schema = None
         if self.warehouse.exists(path):
             target_schema, _ = self.warehouse.stored_schema(path)
+        if target_schema is not None:
+            incoming = T.StructType([f for f in frame.schema.fields if not f.name.startswith("__loadbay")])
+            drift = schema_drift(incoming, target_schema)
+            check_drift(drift, self.block_drift and spec.load_type != "full")
         order = self.order_by.get(spec.config_id)
         if order is None and ARRIVAL not in frame.columns and keys:
             raise ConfigError(f"source of config {spec.config_id} has no arrival order; give order_by for it")

@@ -115,3 +115,30 @@ def test_backfill_equals_sequential_loads_and_resumes(spark, workdir):
     assert got == expected_steps
     assert sorted(tuple(r) for r in wh.read_name("local.bronze.t").collect()) == expected_rows
     assert spec_of(wh, cfg_path, 1).incremental_value_1 == expected_steps[-1][-1]
+
+
+def test_two_column_cursor_is_stored(spark, workdir):
+    write_file(workdir + "/landing", "txn/a.csv",
+               "id,d,t\n1,2025-01-15,2025-01-15 10:00:00.000001\n2,2025-01-15,2025-01-15 23:00:00\n3,2025-01-14,2025-01-20 00:00:00\n")
+    configs = [{"config_id": 1, "source_type": "csv", "source_path": "txn", "primary_key": "id", "load_type": "incremental",
+                "incremental_key_1": "d", "incremental_value_1": "2025-01-01", "incremental_key_2": "t",
+                "incremental_value_2": "2025-01-01 00:00:00", "target_table": "t"}]
+    wh, loader, cfg_path = setup(spark, workdir, configs)
+    assert loader.load(spec_of(wh, cfg_path, 1)).status == "success"
+    spec = spec_of(wh, cfg_path, 1)
+    assert (spec.incremental_value_1, spec.incremental_value_2) == ("2025-01-15", "2025-01-15 23:00:00.000000")
+
+
+def test_drift_blocks_only_when_asked(spark, workdir):
+    write_file(workdir + "/landing", "p/a.csv", "id,v,w\n1,a,x\n")
+    configs = [{"config_id": 1, "source_type": "csv", "source_path": "p", "primary_key": "id", "load_type": "incremental",
+                "target_table": "t"}]
+    wh, loader, cfg_path = setup(spark, workdir, configs)
+    assert loader.load(spec_of(wh, cfg_path, 1)).status == "success"
+    write_file(workdir + "/landing", "p/a.csv", "id,v\n1,b\n")
+    loader.block_drift = True
+    blocked = loader.load(spec_of(wh, cfg_path, 1))
+    assert blocked.status == "failed" and "w (removed)" in blocked.error_message
+    loader.block_drift = False
+    assert loader.load(spec_of(wh, cfg_path, 1)).status == "success"
+    assert [tuple(r) for r in wh.read_name("local.bronze.t").collect()] == [(1, "b", "x")]
