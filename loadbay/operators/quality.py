@@ -63,16 +63,14 @@ class Validation:
 
     rows: DataFrame
     keys: list[str]
-    source: Observation
-    final: Observation
+    counters: Observation
     added: list[tuple[str, str]] = field(default_factory=list)
 
     def counts(self) -> dict:
-        src = observed(self.source)
-        fin = observed(self.final)
-        source_count = int(src.get("source_count", 0))
-        rejected = int(src.get("rejected_records", 0))
-        final_count = int(fin.get("final_count", 0))
+        got = observed(self.counters)
+        source_count = int(got.get("source_count") or 0)
+        rejected = int(got.get("rejected_records") or 0)
+        final_count = int(got.get("final_count") or 0)
         return {
             "source_count": source_count,
             "rejected_records": rejected,
@@ -81,7 +79,8 @@ class Validation:
         }
 
     def status(self) -> str:
-        return validation_status(self.counts()["final_count"], self.counts()["rejected_records"], bool(self.added))
+        c = self.counts()
+        return validation_status(c["final_count"], c["rejected_records"], bool(self.added))
 
 
 def validation_status(final_count: int, rejected: int, drift: bool) -> str:
@@ -103,24 +102,49 @@ def validate(
     order: list[Column] | None = None,
     newest_by: list[str] | None = None,
 ) -> Validation:
-    """Reject NULL keys, keep the last row per key and note columns the target lacks."""
+    """Reject NULL keys, keep the last row per key and note columns the target lacks.
+
+    With a key, the batch is folded by one grouped aggregation: per key, its line
+    count and its last row (the greatest arrival, or ``newest_by`` first).  The
+    aggregation combines each key's rows on the map side, so a key holding a third
+    of the batch shuffles one row per task.  Rows with a NULL key part are each
+    given their own group (salted by position), so they spread over tasks instead
+    of gathering in one.  All counts are observed after the shuffle, in the stage
+    that writes the batch, where Spark applies each task's update once even when a
+    lost executor forces earlier stages to run again.
+    """
     missing = [k for k in keys if k.lower() not in {c.lower() for c in frame.columns}]
     if missing:
         raise KeyError(f"key column(s) {', '.join(missing)} missing from the source columns")
-    source = Observation(f"source-{uuid.uuid4().hex}")
-    final = Observation(f"final-{uuid.uuid4().hex}")
-    observed = frame.observe(
-        source,
-        F.count(F.lit(1)).alias("source_count"),
-        F.count_if(any_null(keys)).alias("rejected_records"),
-    )
-    rows = reject_null_keys(observed, keys)
-    if keys:
-        rows = keep_newest(rows, keys, newest_by, order) if newest_by else keep_last(rows, keys, order)
-    rows = rows.observe(final, F.count(F.lit(1)).alias("final_count"))
+    counters = Observation(f"validate-{uuid.uuid4().hex}")
     payload_schema = T.StructType([f for f in frame.schema.fields if not f.name.startswith("__loadbay")])
     added = added_columns(payload_schema, target_schema) if target_schema is not None else []
-    return Validation(rows, keys, source, final, added)
+    if not keys:
+        rows = frame.observe(
+            counters,
+            F.count(F.lit(1)).alias("source_count"),
+            F.lit(0).cast("bigint").alias("rejected_records"),
+            F.count(F.lit(1)).alias("final_count"),
+        )
+        return Validation(rows, keys, counters, added)
+    order = order if order is not None else arrival_order(frame)
+    rank_parts = [col(b).alias(f"__by{i}") for i, b in enumerate(newest_by or [])]
+    rank_parts += [o.alias(f"__o{i}") for i, o in enumerate(order)]
+    names = frame.columns
+    best = F.max(F.struct(F.struct(*rank_parts).alias("rank"), F.struct(*[col(c) for c in names]).alias("row")))
+    null_key = any_null(keys)
+    salt = F.when(null_key, F.monotonically_increasing_id()).alias("__loadbay_salt")
+    folded = frame.groupBy(*[col(k) for k in keys], salt).agg(
+        F.count(F.lit(1)).alias("__loadbay_n"), best.alias("__loadbay_best")
+    )
+    folded = folded.observe(
+        counters,
+        F.sum("__loadbay_n").alias("source_count"),
+        F.coalesce(F.sum(F.when(null_key, F.col("__loadbay_n"))), F.lit(0)).alias("rejected_records"),
+        F.count_if(~null_key).alias("final_count"),
+    )
+    rows = folded.where(~null_key).select(*[F.col("__loadbay_best.row")[c].alias(c) for c in names])
+    return Validation(rows, keys, counters, added)
 
 
 def payload(frame: DataFrame) -> DataFrame:
