@@ -18,6 +18,7 @@ CASES = [
     (A.daily_health, A.DAILY_HEALTH_SQL),
     (A.consecutive_failures, A.CONSECUTIVE_FAILURES_SQL),
     (A.failing_configs, A.FAILING_CONFIGS_SQL),
+    (A.load_freshness, A.LOAD_FRESHNESS_SQL),
     (A.distinct_events, A.DISTINCT_EVENTS_SQL),
     (L.reject_null_txn_keys, L.REJECT_NULL_KEYS_SQL),
     (L.dedupe_txn_keep_last, L.DEDUPE_KEEP_LAST_SQL),
