@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.columns import ARRIVAL, sql_type_name
-from loadbay.operators.quality import duplicate_counts, keep_last, keep_newest, reject_null_keys, validation_status
+from loadbay.operators.quality import duplicate_counts, keep_last, keep_newest, reject_null_keys
 
 # Key column of each line table.
 FEED_KEYS = {"txn_feed": "txn_id", "customer_feed": "customer_id", "product_feed": "product_id"}
