@@ -44,6 +44,20 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def data_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(number of visible files, their total size in bytes) under a folder, at any depth."""
+    if not exists(spark, path):
+        return 0, 0
+    it = _fs(spark, path).listFiles(_path(spark, path), True)
+    files = size = 0
+    while it.hasNext():
+        status = it.next()
+        if not status.getPath().getName().startswith((".", "_")):
+            files += 1
+            size += int(status.getLen())
+    return files, size
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of a folder; empty if it does not exist."""
     if not exists(spark, path):

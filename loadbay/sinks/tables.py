@@ -219,6 +219,21 @@ class Warehouse:
         self._write_schema(path, merged, [])
         return WriteResult(rows_written=rows, inserted=rows, updated=0)
 
+    def compact(self, path: str, target_file_bytes: int = 128 * 1024 * 1024) -> tuple[int, int]:
+        """Rewrite a table into about size / ``target_file_bytes`` files, through a swap.
+
+        For tables that grow by many small appends, such as the audit table.  Rows,
+        columns and partitioning are kept; returns (files before, files after).
+        """
+        before, size = fs.data_bytes(self.spark, path)
+        _, partition_by = self.stored_schema(path)
+        wanted = max(1, -(-size // target_file_bytes))
+        if before <= wanted:
+            return before, before
+        frame = self.read(path)
+        self.write_full(frame.coalesce(wanted) if not partition_by else frame, path, partition_by or None)
+        return before, fs.data_bytes(self.spark, path)[0]
+
     def write_upsert(self, batch: DataFrame, path: str, keys: list[str], check_keys: bool = True) -> WriteResult:
         """Keyed upsert: batch rows replace target rows with the same key, new keys are added.
 

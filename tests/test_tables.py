@@ -138,3 +138,12 @@ def test_target_names(spark, workdir):
         with pytest.raises(TargetNameError):
             wh.resolve(name)
     assert wh.resolve("local.bronze.t").endswith("/local.db/bronze/t")
+
+
+def test_compact_keeps_rows_in_fewer_files(spark, workdir):
+    wh, path = table(spark, workdir)
+    for i in range(12):
+        wh.write_append(spark.createDataFrame([(i, "e")], "k int, v string"), path)
+    files_before, files_after = wh.compact(path)
+    assert files_before >= 12 and files_after == 1
+    assert rows(wh.read(path)) == [(i, "e") for i in range(12)]
