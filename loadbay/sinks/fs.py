@@ -58,6 +58,12 @@ def data_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     return files, size
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """True if some path matches the glob ``pattern``; only matches cross to Python."""
+    found = _fs(spark, pattern).globStatus(_path(spark, pattern))
+    return found is not None and len(found) > 0
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of a folder; empty if it does not exist."""
     if not exists(spark, path):

@@ -105,7 +105,7 @@ class Warehouse:
             return self.spark.read.option("mergeSchema", "true").parquet(path)
         reader = self.spark.read.schema(schema)
         _, partition_by = self.stored_schema(path)
-        if not partition_by and any(n.startswith(BATCH_DIR) for n in fs.list_names(self.spark, path)):
+        if not partition_by and fs.any_match(self.spark, f"{path}/{BATCH_DIR}*"):
             reader = reader.option("recursiveFileLookup", "true")
         frame = reader.parquet(path)
         return frame.select(*[col(f.name) for f in schema.fields])
