@@ -133,7 +133,9 @@ class Loader:
     config table does not hold: for jdbc ``url`` and optional ``properties``; for api
     ``url_template``, ``pages`` and ``schema``.  With ``block_drift`` an append or
     upsert whose source lacks a target column or changes a column's type fails
-    before writing; added columns never block.
+    before writing; added columns never block.  ``schemas`` maps a config id to an
+    explicit schema for its CSV source: columns are matched to each file's header
+    by name and the inference pass over the source is skipped.
     """
 
     def __init__(
@@ -149,6 +151,7 @@ class Loader:
         order_by: dict | None = None,
         connections: dict | None = None,
         block_drift: bool = False,
+        schemas: dict | None = None,
     ):
         self.spark = spark
         self.warehouse = warehouse
@@ -161,6 +164,7 @@ class Loader:
         self.order_by = order_by or {}
         self.connections = connections or {}
         self.block_drift = block_drift
+        self.schemas = schemas or {}
         # Appends to the audit table and rewrites of the config table are serialised
         # when several loads of a batch run at once.
         self.control_lock = threading.RLock()
@@ -216,7 +220,7 @@ class Loader:
                 header=spec.header_flag.strip().lower() == "true",
                 infer_schema=spec.infer_schema.strip().lower() == "true",
             )
-            return read_csv(self.spark, path, dialect, where=where).frame
+            return read_csv(self.spark, path, dialect, schema=self.schemas.get(spec.config_id), where=where).frame
         frame = read_parquet(self.spark, path) if kind == "parquet" else read_json(self.spark, path)
         return frame.where(where(frame)) if where is not None else frame
 

@@ -142,3 +142,15 @@ def test_drift_blocks_only_when_asked(spark, workdir):
     loader.block_drift = False
     assert loader.load(spec_of(wh, cfg_path, 1)).status == "success"
     assert [tuple(r) for r in wh.read_name("local.bronze.t").collect()] == [(1, "b", "x")]
+
+
+def test_explicit_schema_skips_inference(spark, workdir):
+    from pyspark.sql import types as T
+
+    write_file(workdir + "/landing", "p/a.csv", "v,id\n007,1\n")
+    configs = [{"config_id": 1, "source_type": "csv", "source_path": "p", "primary_key": "id", "target_table": "t"}]
+    wh, loader, cfg_path = setup(spark, workdir, configs)
+    loader.schemas = {1: T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])}
+    assert loader.load(spec_of(wh, cfg_path, 1)).status == "success"
+    out = wh.read_name("local.bronze.t")
+    assert out.dtypes == [("id", "bigint"), ("v", "string")] and [tuple(r) for r in out.collect()] == [(1, "007")]
