@@ -36,3 +36,13 @@ def test_small_batch_keys_are_broadcast_in_an_upsert(spark, workdir):
     merge = upsert_rows(spark.read.parquet(target_path), spark.read.parquet(batch_path), ["k"])
     p = plan(merge.frame)
     assert "BroadcastHashJoin" in p and "LeftAnti" in p
+
+
+def test_validation_shuffles_once_after_a_map_side_fold(spark):
+    from loadbay.operators.quality import validate
+
+    frame = spark.range(1000).select((F.col("id") % 7).alias("k"), F.col("id").alias("v"))
+    frame = frame.withColumn(ARRIVAL, F.struct(F.col("v")))
+    p = plan(validate(frame, ["k"]).rows)
+    assert p.count("Exchange hashpartitioning") == 1
+    assert "partial_count" in p and "partial_max" in p
