@@ -55,8 +55,12 @@ def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per folder: exact line count and a HyperLogLog++ estimate of distinct non-NULL keys."""
+def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
+    """Per folder: exact line count and a HyperLogLog++ estimate of distinct non-NULL keys.
+
+    The default relative standard deviation of 0.5% keeps a 3% error bound at six
+    deviations; the sketch is a fixed 2^16 registers per folder whatever the data size.
+    """
     return keyed_lines(spark, tables_dir).groupBy("source_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("key", rsd).cast("bigint").alias("approx_keys"),
