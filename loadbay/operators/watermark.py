@@ -79,6 +79,12 @@ def since_condition(frame: DataFrame, columns: list[str], values: list, inclusiv
     """
     if not columns:
         return F.lit(True)
+    present = {c.lower() for c in frame.columns}
+    if columns[0].lower() not in present:
+        # Rows without the mark column have a NULL mark, which always passes.
+        return F.lit(True)
+    if len(columns) > 1 and columns[1].lower() not in present:
+        columns, values = columns[:1], values[:1]
     types = [frame.schema[c].dataType for c in columns]
     texts = [str(v) if v is not None else None for v in values]
     valid = [t is not None and mark_literal(t, dt) is not None for t, dt in zip(texts, types)]

@@ -45,3 +45,8 @@ def test_since_reaches_the_parquet_scan(spark, workdir):
     frame = spark.read.parquet(path)
     plan = wm.since(frame, ["d"], ["2024-12-31"])._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThan(d" in plan
+
+
+def test_rows_without_the_mark_column_pass(spark):
+    frame = spark.createDataFrame([(1,), (2,)], "k int")
+    assert wm.since(frame, ["d"], ["2025-01-01"]).count() == 2
