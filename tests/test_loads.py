@@ -154,3 +154,17 @@ def test_explicit_schema_skips_inference(spark, workdir):
     assert loader.load(spec_of(wh, cfg_path, 1)).status == "success"
     out = wh.read_name("local.bronze.t")
     assert out.dtypes == [("id", "bigint"), ("v", "string")] and [tuple(r) for r in out.collect()] == [(1, "007")]
+
+
+def test_batch_loads_sharing_a_target_run_in_id_order(spark, workdir):
+    write_file(workdir + "/landing", "a/x.csv", "id,v\n1,from-a\n")
+    write_file(workdir + "/landing", "b/x.csv", "id,v\n1,from-b\n")
+    configs = [
+        {"config_id": 2, "source_type": "csv", "source_path": "b", "primary_key": "id", "target_table": "shared", "is_active": "Y"},
+        {"config_id": 1, "source_type": "csv", "source_path": "a", "primary_key": "id", "target_table": "shared", "is_active": "Y"},
+        {"config_id": 3, "source_type": "csv", "source_path": "a", "primary_key": "id", "target_table": "other", "is_active": "Y"},
+    ]
+    wh, loader, cfg_path = setup(spark, workdir, configs)
+    out = run_batch(spark, loader, wh.read(cfg_path), parallel=3)
+    assert [r.config_id for r in out.collect()] == [1, 2, 3]
+    assert [tuple(r) for r in wh.read_name("local.bronze.shared").collect()] == [(1, "from-b")]
