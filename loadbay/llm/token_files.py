@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.llm.staging import new_folder
-from loadbay.llm.tokens import default_tokenizer, text_runs, word_encoder
+from loadbay.llm.tokens import default_tokenizer, encode_closed, text_runs, word_encoder
 
 BLOCK = 1024
 _HEAD = np.dtype([("base", "<u4"), ("width", "u1"), ("size", "<u2"), ("exceptions", "<u2")])
@@ -125,21 +125,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         for batch in batches:
             texts = batch.column("text")
             for start, stop in text_runs(texts):
-                ids, counts = encoder.encode(texts.slice(start, stop - start).to_pylist())
-                lengths = counts + 1
-                whole = np.full(len(ids) + len(counts), end_id, np.uint32)
-                whole[np.arange(len(ids)) + np.repeat(np.arange(len(counts)), counts)] = ids
+                ids, lengths = encode_closed(encoder, texts.slice(start, stop - start).to_pylist(), end_id)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([part], pa.int32()),
                         pa.array([first], pa.int64()),
                         pa.array([batch.column("doc_id").slice(start, stop - start).to_pylist()], pa.list_(pa.int64())),
                         pa.array([lengths.tolist()], pa.list_(pa.int64())),
-                        pa.array([pack(whole)], pa.binary()),
+                        pa.array([pack(ids)], pa.binary()),
                     ],
                     names=["part", "first", "doc_ids", "lengths", "blocks"],
                 )
-                first += len(whole)
+                first += len(ids)
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie")).repartitionByRange("doc_id", "tie")
     ordered.sortWithinPartitions("doc_id", "tie").mapInArrow(encode, FILE_SCHEMA).write.parquet(path)

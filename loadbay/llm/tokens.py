@@ -174,3 +174,11 @@ def _joined(words: list[str]) -> list[str]:
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of this Python process for a tokenizer file."""
     return WordEncoder(path)
+
+
+def encode_closed(encoder: WordEncoder, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """As `WordEncoder.encode`, with `end_id` after each text."""
+    ids, counts = encoder.encode(texts)
+    closed = np.full(len(ids) + len(counts), end_id, "<u4")
+    closed[np.arange(len(ids)) + np.repeat(np.arange(len(counts)), counts)] = ids
+    return closed, counts + 1
