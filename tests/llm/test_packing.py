@@ -22,7 +22,7 @@ def test_fullest_equals_brute_force():
 
 def test_minimum_slack_uses_each_place_once():
     rng = random.Random(2)
-    lengths = [rng.choice([7, 60, 300, 512, rng.randint(1, 700)]) for _ in range(3000)]
+    lengths = [rng.choice([512, rng.randint(1, 900), rng.randint(1, 900)]) for _ in range(3000)]
     filled, rest = minimum_slack(lengths, 1024)
     assert all(sum(lengths[p] for p in group) == 1024 for group in filled)
     assert sorted([p for group in filled for p in group] + rest) == list(range(3000))
