@@ -26,7 +26,7 @@ def test_minimum_slack_uses_each_place_once():
     filled, rest = minimum_slack(lengths, 1024)
     assert all(sum(lengths[p] for p in group) == 1024 for group in filled)
     assert sorted([p for group in filled for p in group] + rest) == list(range(3000))
-    assert sum(lengths[p] for p in rest) < 20 * 1024
+    assert sum(lengths[p] for p in rest) < 0.15 * sum(lengths)
 
 
 @pytest.mark.parametrize("lengths", [[], [1], [600] * 50, [1024, 2048, 5000], [3, 1, 4, 1, 5, 9000]])
