@@ -14,14 +14,17 @@ judged each; other columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.staging import staged
-from loadbay.llm.text_stats import COUNT_COLUMNS, COUNTS, SHARE_COLUMNS, SHARES, with_stats
+from loadbay.llm.text_stats import COUNT_COLUMNS, COUNTS, SHARE_COLUMNS, SHARES, counts_of, shares_of, with_stats
+from loadbay.llm.tokens import text_runs
 
 STATISTICS = [*SHARES, *COUNTS]
 """What rules may test; of equally good statistics the earlier is taken, so shares go first."""
@@ -129,17 +132,44 @@ def labelled_sample(stats: DataFrame, labels: DataFrame, most_rows: int) -> tupl
     return rows[STATISTICS].to_numpy(np.float64), rows["quality"].to_numpy() == 0
 
 
-def judge(docs: DataFrame, labels: DataFrame, most_labels: int = 50_000) -> DataFrame:
-    """`doc_id`, the statistics, `base_failed` and `kept` for every document.
+def _measured(docs: DataFrame) -> DataFrame:
+    """`doc_id`, the statistics and `base_failed` of every document, written once.
 
     A document fails the base rules with fewer than 50 words or with over half of its words
-    in repeated three-word windows; the learned list judges the others.
+    in repeated three-word windows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     stats = staged(texts.mapInArrow(with_stats("doc_id"), f"doc_id long, {COUNT_COLUMNS}, {SHARE_COLUMNS}"), "text-stats")
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rules = learn_rules(*labelled_sample(stats.where(~failed), labels, most_labels))
-    return stats.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & keep_expression(rules))
+    return stats.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+
+
+def judge(docs: DataFrame, labels: DataFrame, most_labels: int = 50_000) -> DataFrame:
+    """`doc_id`, the statistics, `base_failed` and `kept` for every document.
+
+    The list is learned from documents that pass the base rules, and judges those.
+    """
+    stats = _measured(docs)
+    rules = learn_rules(*labelled_sample(stats.where(~F.col("base_failed")), labels, most_labels))
+    return stats.withColumn("kept", ~F.col("base_failed") & keep_expression(rules))
+
+
+def keep_documents(docs: DataFrame, labels: DataFrame, most_labels: int = 50_000) -> DataFrame:
+    """The documents that `judge` keeps, with all their columns."""
+    rules = learn_rules(*labelled_sample(_measured(docs).where(~F.col("base_failed")), labels, most_labels))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in text_runs(batch.column("text")):
+                rows = batch.slice(start, stop - start)
+                counts = [(t, counts_of(t)) for t in rows.column("text").to_pylist()]
+                stats = np.array([[*shares_of(t, c), *c] for t, c in counts])
+                n_words, repeated = (stats[:, STATISTICS.index(name)] for name in ("n_words", "n_repeat_words"))
+                kept = (n_words >= 50) & (100 * repeated <= 50 * n_words)
+                for rule in rules:
+                    kept &= ~covered(rule, stats)
+                yield rows.filter(pa.array(kept))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_verdicts(spark: SparkSession, tables: str) -> DataFrame:

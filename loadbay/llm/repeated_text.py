@@ -197,6 +197,29 @@ def removal_report(docs: DataFrame) -> DataFrame:
     )
 
 
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """The documents with repeated strings cut from `text`, and `n_chars`, if there is one, set anew.
+
+    A character of which only some bytes repeat is cut whole.
+    """
+
+    def rest(text: bytes, spans: list[tuple[int, int]]) -> tuple[str]:
+        kept, at = [], 0
+        for start, end in [*spans, (len(text), len(text))]:
+            kept.append(text[at:start].decode("utf-8", "ignore"))
+            at = end
+        return ("".join(kept),)
+
+    changed = staged(cleaned(docs, "rest string", rest), "cut-texts").select(*(F.col(c).alias(f"_{c}") for c in [*KEY, "rest"]))
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.join(changed, (F.xxhash64(text) == F.col("_text_hash")) & (F.octet_length(text) == F.col("_n_bytes")), "left")
+    new = {"text": F.coalesce("_rest", "text")}
+    if "n_chars" in docs.columns:
+        length = F.char_length("_rest").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.col("_rest").isNotNull(), length).otherwise(F.col("n_chars"))
+    return rows.select(*(new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns))
+
+
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """The removal of every string of 200 bytes that occurs twice or more in `documents`."""
     return removal_report(spark.read.parquet(f"{tables}/documents.parquet"))

@@ -52,16 +52,18 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """`doc_id` and `bits` (long) of every document."""
+    """`doc_id`, `text_hash` and `bits` (long) of every document."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in text_runs(batch.column("text")):
                 rows = batch.slice(start, stop - start)
                 bits = [fingerprint(t, shingle) for t in rows.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(bits, pa.int64())], names=["doc_id", "bits"])
+                known = [rows.column("doc_id"), rows.column("text_hash")]
+                yield pa.RecordBatch.from_arrays([*known, pa.array(bits, pa.int64())], names=["doc_id", "text_hash", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, bits long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return texts.mapInArrow(compute, "doc_id long, text_hash long, bits long")
 
 
 def _within_one_bit(value, width: int):
@@ -96,16 +98,25 @@ def close_pairs(bits: DataFrame, most_entries: int = 200) -> DataFrame:
 
 
 def group_documents(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """`doc_id`, `bits` and `component_id`, the smallest doc_id reachable over links of at most two bits."""
+    """`doc_id`, `text_hash`, `bits` and `component_id`, the smallest doc_id reachable over links of at most two bits."""
     prints = staged(fingerprints(docs, shingle), "fingerprints")
     distinct = staged(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = smallest_reachable(close_pairs(distinct.select("bits")))
     rooted = distinct.join(roots, F.col("bits") == F.col("node"), "left").select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
     components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    known = staged(rooted.join(components, "root").select("bits", "component_id"), "components")
+    known = staged(rooted.join(components, "root").select("bits", "root", "component_id"), "components")
     return prints.join(known, "bits")
 
 
+def one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """One document of each group, that with the smallest doc_id, with all its columns."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_hash")).alias("first")
+    chosen = group_documents(docs, shingle).groupBy("root").agg(first).select(F.col("first.doc_id").alias("_chosen_id"), F.col("first.text_hash").alias("_chosen_hash"))
+    rows = docs.withColumn("_id", F.col("doc_id").cast("long")).withColumn("_hash", F.xxhash64("text"))
+    kept = rows.join(chosen, F.col("_id").eqNullSafe(F.col("_chosen_id")) & (F.col("_hash") == F.col("_chosen_hash")), "left_semi")
+    return kept.dropDuplicates(["_id", "_hash"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every row of `documents`."""
     found = group_documents(spark.read.parquet(f"{tables}/documents.parquet"))
