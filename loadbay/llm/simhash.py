@@ -77,24 +77,20 @@ def close_pairs(bits: DataFrame, most_entries: int = 200) -> DataFrame:
 
     Table entries of over `most_entries` fingerprints go the way of whole fingerprints.
     """
-    upper, lower = F.shiftrightunsigned("bits", 32), F.col("bits").bitwiseAND(F.lit(0xFFFFFFFF))
-    entry = lambda half, value: F.struct(F.lit(half).alias("half"), value.alias("value"))
-    table = bits.select("bits", F.explode(F.array(entry(0, upper), entry(1, lower))).alias("entry"))
-    sizes = table.groupBy("entry").agg(F.count("bits").alias("n"))
-    table = table.select(F.col("bits").alias("other"), "entry")
-    crowded = sizes.where(F.col("n") > most_entries).select("entry")
-    near = F.transform(_within_one_bit(upper, 32), lambda v: entry(0, v))
-    probes = bits.select("bits", F.explode(F.concat(near, F.array(entry(1, lower)))).alias("entry"))
-    open_table = table.join(crowded, "entry", "left_anti")
-    found = probes.join(open_table, "entry").where("bits > other and bit_count(bits ^ other) <= 2")
+    upper, lower = F.shiftrightunsigned("bits", 32), F.col("bits").bitwiseAND(F.lit(0xFFFFFFFF)) + F.lit(1 << 32)
+    table = bits.select(F.col("bits").alias("other"), F.explode(F.array(upper, lower)).alias("entry"))
+    crowded = table.groupBy("entry").agg(F.count("other").alias("n")).where(F.col("n") > most_entries).select("entry")
+    # a crowded entry stands in the table once, without fingerprints
+    answers = table.join(crowded, "entry", "left_anti").select("other", "entry").union(crowded.select(F.lit(None).cast("long"), "entry"))
+    probes = bits.select("bits", F.explode(F.concat(_within_one_bit(upper, 32), F.array(lower))).alias("entry"))
+    met = staged(probes.join(answers, "entry").where("other is null or (bits > other and bit_count(bits ^ other) <= 2)").select("bits", "other"), "matches")
     # a probe into a crowded entry: both it and the entry's members meet by whole fingerprints
-    seekers = probes.join(crowded, "entry", "left_semi").select("bits")
     members = table.join(crowded, "entry", "left_semi").select(F.col("other").alias("bits"))
-    whole = seekers.union(members).distinct()
+    whole = met.where("other is null").select("bits").union(members).distinct()
     balls = whole.select("bits", F.explode(_within_one_bit(F.col("bits"), 64)).alias("centre"))
     least = F.min("bits").over(Window.partitionBy("centre"))
-    met = balls.select("bits", least.alias("other")).where("bits != other")
-    return found.select(F.col("bits").alias("a"), F.col("other").alias("b")).union(met.select("bits", "other")).distinct()
+    linked = balls.select("bits", least.alias("other")).where("bits != other").union(met.where("other is not null"))
+    return linked.select(F.col("bits").alias("a"), F.col("other").alias("b")).distinct()
 
 
 def group_documents(docs: DataFrame, shingle: int = 3) -> DataFrame:
