@@ -7,11 +7,12 @@ their length, up to the full `SPAN`.  Identifiers are hashes, so every task name
 strings alike and the refinement needs no exchange between tasks.
 
 Only few positions are compared across the corpus.  Each string of SPAN bytes is
-represented by the 64-byte string inside it whose identifier is smallest; neighbouring
-strings mostly share it and form a run.  Runs with equal content repeat wholly.  Where a
-run's representative occurs elsewhere but the run as a whole does not, as at the edge of a
-copied passage, the identifiers of its single positions are compared.  All copies of a run
-are counted before they are exchanged, so that many copies cost no more than one.
+represented by the GRAM bytes inside it whose identifier is smallest; neighbouring strings
+mostly share them and form a run.  Runs with equal content repeat wholly.  Where the bytes
+common to a run's strings occur elsewhere but the run as a whole does not, as at the edge of
+a copied passage, the run is refined into shorter ones and these are compared in the same
+way, down to single positions.  All copies of a run are counted before they are exchanged,
+so that many copies cost no more than one.
 
 Null and empty texts, and texts shorter than SPAN, repeat nothing.  Equal rows repeat each
 other wholly.  A null doc_id is kept; other columns are ignored; an empty table gives no rows.
@@ -30,7 +31,10 @@ from pyspark.sql import functions as F
 from loadbay.llm.staging import staged
 from loadbay.llm.tokens import text_runs
 
-SPAN, GRAM = 200, 64
+SPAN, GRAM = 200, 32
+CORE = 192
+STEP = 8
+"""Positions in a refined run; their strings have more than CORE bytes in common."""
 KEY = ["text_hash", "n_bytes"]
 _PLACE = (1 << 28) - 1
 
@@ -46,39 +50,42 @@ def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def bucket_ids(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Identifiers of the GRAM bytes and of the SPAN bytes from each position of `data`."""
-    ids = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)).copy()
-    grams, size = None, 8
+def bucket_ids(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Identifiers of the GRAM, the CORE and the SPAN bytes from each position of `data`."""
+    ids, size = {8: np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)).copy()}, 8
     while 2 * size <= SPAN:
-        ids = _joined(ids[:-size], ids[size:])
+        ids[2 * size] = _joined(ids[size][:-size], ids[size][size:])
         size *= 2
-        grams = ids if size == GRAM else grams
-    return grams, _joined(ids[: len(data) - SPAN + 1], ids[SPAN - size :])
+    longer = lambda length: _joined(ids[size][: len(data) - length + 1], ids[CORE - size][length - CORE + size :])
+    return ids[GRAM], longer(CORE), _joined(ids[size][: len(data) - SPAN + 1], ids[size][SPAN - size :])
 
 
-def runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """First and last position of each run, identifiers of its representative and content, and the position ids.
+def runs(data: np.ndarray, ends: np.ndarray, step: int = 0, within: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """First and last position of each run, and identifiers of its common bytes and of its content.
 
-    `data` holds texts end to end, which stop at `ends`; strings that cross an end are left out.
+    `data` holds texts end to end, which stop at `ends`; strings that cross an end are left
+    out, as are those outside `within`.  With `step`, runs have at most so many positions.
     """
-    grams, spans = bucket_ids(data)
+    grams, cores, spans = bucket_ids(data)
     least = (grams & ~np.uint64(_PLACE)) | np.arange(len(grams), dtype=np.uint64)
     width, wanted = 1, SPAN - GRAM + 1
     while width < wanted:
-        step = min(width, wanted - width)
-        least = np.minimum(least[:-step], least[step:])
-        width += step
+        more = min(width, wanted - width)
+        least = np.minimum(least[:-more], least[more:])
+        width += more
     chosen = (least & np.uint64(_PLACE)).astype(np.int64)
     inside = np.ones(len(chosen) + SPAN, bool)
     for end in ends.tolist():
         inside[max(0, end - SPAN + 1) : end] = False
     inside = inside[: len(chosen)]
-    new = np.concatenate([[True], (chosen[1:] != chosen[:-1]) | ~inside[:-1]]) & inside
-    last = np.concatenate([(chosen[1:] != chosen[:-1]) | ~inside[1:], [True]]) & inside
-    lo, hi = np.flatnonzero(new), np.flatnonzero(last)
+    if within is not None:
+        inside &= within[: len(chosen)]
+    shared = chosen if not step else chosen - (chosen - np.arange(len(chosen))) // step * step
+    change = (chosen[1:] != chosen[:-1]) | (shared[1:] != shared[:-1])
+    lo = np.flatnonzero(np.concatenate([[True], change | ~inside[:-1]]) & inside)
+    hi = np.flatnonzero(np.concatenate([change | ~inside[1:], [True]]) & inside)
     shape = ((chosen[lo] - lo) << 16 | (hi - lo)).astype(np.uint64)
-    return lo, hi, grams[chosen[lo]], _joined(_joined(spans[lo], spans[hi]), shape), spans
+    return lo, hi, (cores if step else grams)[shared[lo]], _joined(_joined(spans[lo], spans[hi]), shape)
 
 
 def _texts_of(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -89,42 +96,62 @@ def _texts_of(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarra
         yield rows, np.frombuffer(b"".join(texts), np.uint8), np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
 
 
+RUNS = "text_hash long, n_bytes int, core long, content long, lo int, hi int"
+
+
+def _run_batch(keys: pa.RecordBatch, begin: np.ndarray | int, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    lo, hi, core, content = found
+    arrays = [core.view(np.int64), content.view(np.int64), (lo - begin).astype(np.int32), (hi - begin).astype(np.int32)]
+    return pa.RecordBatch.from_arrays([*keys.columns, *map(pa.array, arrays)], names=[*KEY, "core", "content", "lo", "hi"])
+
+
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, data, ends in _texts_of(batch):
-            if len(data) < SPAN:
-                continue
-            lo, hi, core, content, _ = runs(data, ends)
-            text = np.searchsorted(ends, lo, side="right")
-            begin = np.concatenate([[0], ends])[text]
-            own = rows.select(KEY).take(pa.array(text))
-            found = [core.view(np.int64), content.view(np.int64), (lo - begin).astype(np.int32), (hi - begin).astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([*own.columns, *map(pa.array, found)], names=[*KEY, "core", "content", "lo", "hi"])
-
-
-def _find_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The identifier of every position in the runs to compare."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            one = batch.slice(row, 1)
-            data = np.frombuffer(one.column("text")[0].as_py().encode(), np.uint8)
-            spans = bucket_ids(data)[1]
-            places = np.unique(np.concatenate([np.arange(r["lo"], r["hi"] + 1) for r in one.column("open")[0].as_py()]))
-            own = one.select(KEY).take(pa.array(np.zeros(len(places), np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [*own.columns, pa.array(spans[places].view(np.int64)), pa.array(places.astype(np.int32))], names=[*KEY, "content", "place"]
-            )
-
-
-def _covered(size: int, whole: list[dict], places: list[int]) -> list[tuple[int, int]]:
-    """The maximal byte ranges covered by whole runs and by single strings."""
+            if len(data) >= SPAN:
+                found = runs(data, ends)
+                text = np.searchsorted(ends, found[0], side="right")
+                yield _run_batch(rows.select(KEY).take(pa.array(text)), np.concatenate([[0], ends])[text], found)
+
+
+def _refine_runs(step: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Runs of at most `step` positions inside the open runs of each text."""
+
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                data = np.frombuffer(batch.column("text")[row].as_py().encode(), np.uint8)
+                within = np.zeros(len(data), bool)
+                for run in batch.column("open")[row].as_py():
+                    within[run["lo"] : run["hi"] + 1] = True
+                found = runs(data, np.array([len(data)]), step, within)
+                yield _run_batch(batch.select(KEY).take(pa.array(np.full(len(found[0]), row))), 0, found)
+
+    return refine
+
+
+def _compare(found: DataFrame) -> DataFrame:
+    """Per text the runs that repeat as a `whole`, and the `open` ones of which parts may repeat.
+
+    Of a run that repeats, one text stays open for the others to compare their parts with.
+    """
+    contents = found.groupBy("core", "content").agg(F.count("lo").alias("n"), F.min("text_hash").alias("speaker"))
+    cores = contents.groupBy("core").agg(F.sum("n").alias("total"), F.count("n").alias("kinds"), F.min("n").alias("least"))
+    mixed = F.expr("kinds > 1 and least = 1").alias("mixed")
+    repeated = contents.join(cores.where("total > 1"), "core").select("core", "content", "n", "speaker", mixed)
+    open_here = F.col("mixed") & (F.col("text_hash") == F.col("speaker"))
+    marks = found.join(repeated, ["core", "content"]).select(*KEY, F.struct("lo", "hi").alias("run"), "n", open_here.alias("open"))
+    return marks.where("n > 1 or open").groupBy(*KEY).agg(
+        F.collect_set(F.when(F.col("n") > 1, F.col("run"))).alias("whole"), F.collect_set(F.when(F.col("open"), F.col("run"))).alias("open")
+    )
+
+
+def _covered(size: int, whole: list[dict]) -> list[tuple[int, int]]:
+    """The maximal byte ranges that the runs' strings cover."""
     change = np.zeros(size + 1, np.int64)
     for run in whole:
         change[run["lo"]] += 1
         change[run["hi"] + SPAN] -= 1
-    single = np.array(places, np.int64)
-    np.add.at(change, single, 1)
-    np.add.at(change, single + SPAN, -1)
     inside = np.concatenate([[False], change.cumsum() > 0])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
@@ -146,22 +173,17 @@ def keyed(docs: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def repeated_texts(docs: DataFrame) -> DataFrame:
-    """Each distinct text that holds repeated strings, with `whole` runs and single `places` that repeat."""
+    """Each distinct text that may hold repeated strings, with the runs that repeat in `whole`."""
     texts = keyed(docs)
-    found = staged(texts.mapInArrow(_find_runs, "text_hash long, n_bytes int, core long, content long, lo int, hi int"), "runs")
-    contents = found.groupBy("core", "content").agg(F.count("lo").alias("n"), F.min("text_hash").alias("speaker"))
-    cores = contents.groupBy("core").agg(F.sum("n").alias("total"), F.count("n").alias("kinds"), F.min("n").alias("least"))
-    repeated = contents.join(cores.where("total > 1"), "core").select("core", "content", "n", "speaker", (F.expr("kinds > 1 and least = 1")).alias("mixed"))
-    marks = found.join(repeated, ["core", "content"]).select(*KEY, F.struct("lo", "hi").alias("run"), "n", (F.col("mixed") & (F.col("text_hash") == F.col("speaker"))).alias("open"))
-    marks = marks.where("n > 1 or open").groupBy(*KEY).agg(
-        F.collect_set(F.when(F.col("n") > 1, F.col("run"))).alias("whole"), F.collect_set(F.when(F.col("open"), F.col("run"))).alias("open")
-    )
+    marks = _compare(staged(texts.mapInArrow(_find_runs, RUNS), "runs"))
     marked = staged(texts.dropDuplicates(KEY).join(marks, KEY), "repeated-texts")
-    opened = marked.where(F.size("open") > 0).select(*KEY, "text", "open")
-    positions = staged(opened.mapInArrow(_find_positions, "text_hash long, n_bytes int, content long, place int"), "positions")
-    again = positions.groupBy("content").agg(F.count("place").alias("n")).where("n > 1").select("content")
-    places = positions.join(again, "content").groupBy(*KEY).agg(F.collect_list("place").alias("places"))
-    return marked.drop("open").join(places, KEY, "left")
+    whole, left = marked.select(*KEY, "whole"), marked.where(F.size("open") > 0)
+    for step in (STEP, 1):
+        marks = staged(_compare(staged(left.select(*KEY, "text", "open").mapInArrow(_refine_runs(step), RUNS), "runs")), "marks")
+        whole = whole.union(marks.select(*KEY, "whole"))
+        left = left.select(*KEY, "text").join(marks.where(F.size("open") > 0).select(*KEY, "open"), KEY)
+    whole = whole.where(F.size("whole") > 0).groupBy(*KEY).agg(F.flatten(F.collect_list("whole")).alias("whole"))
+    return marked.select(*KEY, "text").join(whole, KEY)
 
 
 def cleaned(docs: DataFrame, outputs: str, finish: Callable[[bytes, list[tuple[int, int]]], tuple]) -> DataFrame:
@@ -172,9 +194,8 @@ def cleaned(docs: DataFrame, outputs: str, finish: Callable[[bytes, list[tuple[i
         for batch in batches:
             rows = []
             for row in range(batch.num_rows):
-                text, whole, places = (batch.column(c)[row].as_py() for c in ("text", "whole", "places"))
-                text = text.encode()
-                rows.append(finish(text, _covered(len(text), whole, places or [])))
+                text = batch.column("text")[row].as_py().encode()
+                rows.append(finish(text, _covered(len(text), batch.column("whole")[row].as_py())))
             yield pa.RecordBatch.from_arrays([*batch.select(KEY).columns, *map(pa.array, zip(*rows))], names=[*KEY, *names])
 
     return repeated_texts(docs).mapInArrow(clean, f"text_hash long, n_bytes int, {outputs}")
