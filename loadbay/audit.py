@@ -406,4 +406,4 @@ def dedupe_table(warehouse, path: str) -> int:
     Returns the number of rows kept.  The old table stays readable if the write fails.
     """
     kept = distinct_events(warehouse.read(path))
-    return warehouse.write_full(kept, path).rows_written
+    return warehouse.write_full(kept, path, allow_empty=True).rows_written

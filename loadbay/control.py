@@ -155,9 +155,9 @@ def seed(spark: SparkSession, config_path: str, audit_path: str, seed_rows: Data
     from loadbay.audit import AUDIT_SCHEMA
 
     if not warehouse.exists(config_path):
-        warehouse.write_full(spark.createDataFrame([], CONFIG_SCHEMA), config_path)
+        warehouse.write_full(spark.createDataFrame([], CONFIG_SCHEMA), config_path, allow_empty=True)
     if not warehouse.exists(audit_path):
-        warehouse.write_full(spark.createDataFrame([], AUDIT_SCHEMA), audit_path)
+        warehouse.write_full(spark.createDataFrame([], AUDIT_SCHEMA), audit_path, allow_empty=True)
     current = warehouse.read(config_path)
     if current.isEmpty():
         rows = seed_rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CONFIG_SCHEMA.fields])

@@ -68,6 +68,19 @@ def later_mark(stored: Column, new: Column, data_type: T.DataType) -> Column:
     return F.when(best.isNull(), stored).otherwise(text_of(best, data_type))
 
 
+def later_cursor(stored: list[Column], new: list[Column], data_types: list[T.DataType | None]) -> Column:
+    """Whether a new cursor (texts) is later than the stored one, as a pair compared in order.
+
+    A second type of None means a cursor of one column.  An unseeded part is earliest.
+    """
+    old_1, new_1 = typed_mark(stored[0], data_types[0]), typed_mark(new[0], data_types[0])
+    later = old_1.isNull() | (new_1 > old_1)
+    if data_types[1] is not None:
+        old_2, new_2 = typed_mark(stored[1], data_types[1]), typed_mark(new[1], data_types[1])
+        later = later | ((new_1 == old_1) & new_2.isNotNull() & (old_2.isNull() | (new_2 > old_2)))
+    return F.coalesce(new_1.isNotNull() & later, F.lit(False))
+
+
 def since_condition(frame: DataFrame, columns: list[str], values: list, inclusive: bool = False) -> Column:
     """Condition for rows past a mark on one column, or past a two-column cursor.
 

@@ -244,8 +244,14 @@ class Loader:
         return frame.where(where(frame)) if where is not None else frame
 
     # ---- one load ------------------------------------------------------------------
-    def load(self, spec: LoadSpec, batch_id: str | None = None, write_token: str | None = None) -> RunResult:
-        """Run one load.  With ``write_token`` an append is written at most once per token."""
+    def load(
+        self, spec: LoadSpec, batch_id: str | None = None, write_token: str | None = None, skip_empty: bool = False
+    ) -> RunResult:
+        """Run one load.  With ``write_token`` an append is written at most once per token.
+
+        A batch without keyed rows fails, unless ``skip_empty`` is set or the source is read
+        past a stored mark; then the load succeeds and writes nothing.
+        """
         batch_id = batch_id or str(uuid.uuid4())
         run_id = new_run_id()
         start = utc_now()
@@ -261,7 +267,7 @@ class Loader:
         )
         self._audit(event_row(status="started", **labels))
         try:
-            result = self._run(spec, run_id, write_token)
+            result = self._run(spec, run_id, write_token, skip_empty)
         except Exception as exc:
             message = f"{type(exc).__name__}: {exc}"
             self._audit(
@@ -281,9 +287,10 @@ class Loader:
         )
         return result
 
-    def _run(self, spec: LoadSpec, run_id: str, write_token: str | None = None) -> RunResult:
+    def _run(self, spec: LoadSpec, run_id: str, write_token: str | None = None, skip_empty: bool = False) -> RunResult:
         self.check(spec)
         path = self.target_path(spec)
+        self.warehouse.recover(path)
         frame = self.read_source(spec)
         keys = spec.keys
         target_schema = None
@@ -309,6 +316,11 @@ class Loader:
         # Refuse an empty batch before anything is written: a row survives validation
         # exactly when some row has a full key.
         if frame.where(~_null_key(keys)).isEmpty():
+            if skip_empty or self._mark_filter(spec) is not None:
+                n = frame.count()  # nothing new to load is no failure
+                return RunResult(
+                    config_id=spec.config_id, status="success", validation_status="passed", run_id=run_id, source_count=n, rejected_records=n
+                )
             raise EmptyBatchError("no row of the batch has a key; the target is left as it was")
         out = payload(rows)
         partition_by = [spec.partition_column] if spec.partition_column and spec.load_type == "full" else None
@@ -357,7 +369,7 @@ class Loader:
             fs.delete(self.spark, staged)
 
     def store_mark(self, spec: LoadSpec, schema: T.StructType, result: RunResult) -> None:
-        """Store the later of the stored and the new mark in the config table."""
+        """Store the new mark, or pair of marks, in the config table if it is later than the stored one."""
         if self.config_path is None or result.new_mark is None:
             return
         dtype = schema[spec.incremental_key_1].dataType
@@ -366,13 +378,16 @@ class Loader:
 
     def _store_mark(self, spec: LoadSpec, schema: T.StructType, result: RunResult, dtype) -> None:
         configs = self.warehouse.read(self.config_path)
-        hit = (F.col("config_id") == F.lit(spec.config_id)) & (F.col("target_table") == F.lit(spec.target_table))
-        new_1 = wm.later_mark(F.col("incremental_value_1"), F.lit(result.new_mark), dtype)
-        cols = {"incremental_value_1": F.when(hit, new_1).otherwise(F.col("incremental_value_1"))}
-        if result.new_mark_2 is not None and spec.incremental_key_2:
-            dtype2 = schema[spec.incremental_key_2].dataType
-            new_2 = wm.later_mark(F.col("incremental_value_2"), F.lit(result.new_mark_2), dtype2)
-            cols["incremental_value_2"] = F.when(hit, new_2).otherwise(F.col("incremental_value_2"))
+        second = schema[spec.incremental_key_2].dataType if spec.incremental_key_2 in schema.names else None
+        later = wm.later_cursor(
+            [F.col("incremental_value_1"), F.col("incremental_value_2")],
+            [F.lit(result.new_mark), F.lit(result.new_mark_2).cast("string")],
+            [dtype, second],
+        )
+        hit = (F.col("config_id") == F.lit(spec.config_id)) & (F.col("target_table") == F.lit(spec.target_table)) & later
+        cols = {"incremental_value_1": F.when(hit, F.lit(result.new_mark)).otherwise(F.col("incremental_value_1"))}
+        if second is not None:
+            cols["incremental_value_2"] = F.when(hit, F.lit(result.new_mark_2)).otherwise(F.col("incremental_value_2"))
         cols["updated_at"] = F.when(hit, F.current_timestamp()).otherwise(F.col("updated_at"))
         updated = configs.withColumns(cols)
         # The new table is written to staging before the old one is set aside, so
@@ -473,7 +488,7 @@ def backfill(loader: Loader, spec: LoadSpec, progress_path: str, max_steps: int
     spark = loader.spark
     wh = loader.warehouse
     if not wh.exists(progress_path):
-        wh.write_full(spark.createDataFrame([], BACKFILL_SCHEMA), progress_path)
+        wh.write_full(spark.createDataFrame([], BACKFILL_SCHEMA), progress_path, allow_empty=True)
     mine = (F.col("config_id") == spec.config_id) & (F.col("target_table") == spec.target_table)
     done = {r["delivery_date"].isoformat() for r in wh.read(progress_path).where(mine).select("delivery_date").collect()}
     folder = f"{loader.landing_root}/{spec.source_path}"

@@ -6,8 +6,6 @@ through Spark readers and writers.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -76,7 +74,12 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename, raising if the file system reports failure (Hadoop may return false)."""
+    """Rename, raising if the file system reports failure or ``dst`` exists.
+
+    Hadoop would move ``src`` inside an existing folder and report success.
+    """
+    if exists(spark, dst):
+        raise FileSystemError(f"rename of {src} to {dst} failed: the destination exists")
     ok = _fs(spark, src).rename(_path(spark, src), _path(spark, dst))
     if not ok:
         raise FileSystemError(f"rename of {src} to {dst} failed")
@@ -109,26 +112,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
-
-
-def qualify(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of a path, as Spark reports file paths."""
-    fs = _fs(spark, path)
-    return str(fs.makeQualified(_path(spark, path)).toString())
-
-
-def shared_scratch(spark: SparkSession) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
-
-    The checkpoint folder is read from the session (``spark.checkpoint.dir`` or the
-    context's checkpoint directory); a job that needs scratch space on a cluster
-    must have one configured.
-    """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("no shared scratch folder: set spark.checkpoint.dir for the session")
-    path = base.rstrip("/") + "/loadbay-" + uuid.uuid4().hex
-    mkdirs(spark, path)
-    return path

@@ -6,13 +6,15 @@ leaves the old table readable; an append adds files in place.  A side file
 ``_loadbay_schema.json`` keeps the table's column order and types, so tables whose
 files differ (appended columns, widened types, partition columns) read back whole.
 
-This gives one-writer-per-table semantics, not a transaction log: readers can see a
-short gap between the two renames, and on object stores a rename is a copy.
+This gives one-writer-per-table semantics, not a transaction log.  Only writers put an
+interrupted swap right; a reader that arrives between the two renames reads the copy that
+was set aside and moves nothing.  On object stores a rename is a copy.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -25,6 +27,7 @@ from loadbay.operators.merge import align_batch, upsert_rows
 from loadbay.sinks import fs
 
 SCHEMA_FILE = "_loadbay_schema.json"
+APPLIED_FILE = "_loadbay_applied.json"
 BATCH_DIR = "microbatch-"
 STAGING_MARK = ".__staging-"
 ASIDE_MARK = ".__previous-"
@@ -86,8 +89,27 @@ class Warehouse:
 
     # ---- reading ------------------------------------------------------------------
     def exists(self, path: str) -> bool:
-        self.recover(path)
-        return fs.exists(self.spark, path)
+        return self._readable(path) is not None
+
+    def _set_aside(self, path: str) -> list[str]:
+        """Copies of the table that swaps set aside, oldest first."""
+        parent, _, base = path.rpartition("/")
+        names = sorted(n for n in fs.list_names(self.spark, parent) if n.startswith(base + ASIDE_MARK))
+        return [f"{parent}/{name}" for name in names]
+
+    def _readable(self, path: str) -> str | None:
+        """The table's folder, or the newest copy set aside while a swap is under way."""
+        if fs.exists(self.spark, path):
+            return path
+        asides = self._set_aside(path)
+        if fs.exists(self.spark, path):  # the swap ended meanwhile
+            return path
+        return asides[-1] if asides else None
+
+    def leftovers(self, path: str) -> list[str]:
+        """Folders of stopped writes beside the table, for its owner to look at and delete."""
+        parent, _, base = path.rpartition("/")
+        return [f"{parent}/{n}" for n in sorted(fs.list_names(self.spark, parent)) if n.startswith(f"{base}.__")]
 
     def stored_schema(self, path: str) -> tuple[T.StructType | None, list[str]]:
         text = fs.read_text(self.spark, f"{path}/{SCHEMA_FILE}")
@@ -98,8 +120,10 @@ class Warehouse:
 
     def read(self, path: str) -> DataFrame:
         """Read a table back with its stored column order and types."""
-        if not self.exists(path):
+        found = self._readable(path)
+        if found is None:
             raise FileNotFoundError(f"no table at {path}")
+        path = found
         schema, _ = self.stored_schema(path)
         if schema is None:
             return self.spark.read.option("mergeSchema", "true").parquet(path)
@@ -118,18 +142,17 @@ class Warehouse:
 
     # ---- recovery -----------------------------------------------------------------
     def recover(self, path: str) -> bool:
-        """If a swap stopped after setting the old table aside, put it back.
+        """If a swap stopped after setting the old table aside, put it back.  For writers only.
 
         Returns True when a set-aside copy was restored.  Staging folders of stopped
         writes are siblings of the table and never read as table rows.
         """
         if fs.exists(self.spark, path):
             return False
-        parent, _, base = path.rpartition("/")
-        asides = sorted(n for n in fs.list_names(self.spark, parent) if n.startswith(base + ASIDE_MARK))
+        asides = self._set_aside(path)
         if not asides:
             return False
-        fs.rename(self.spark, f"{parent}/{asides[-1]}", path)
+        fs.rename(self.spark, asides[-1], path)
         return True
 
     # ---- writing ------------------------------------------------------------------
@@ -148,15 +171,27 @@ class Warehouse:
         else:
             writer_input.write.parquet(staging)
         self._write_schema(staging, frame.schema, partition_by or [])
+        applied = self._applied(path)
+        if applied:
+            fs.write_text(self.spark, f"{staging}/{APPLIED_FILE}", json.dumps(applied))
         return staging
 
+    def _applied(self, path: str) -> dict[str, str]:
+        """Per stream the last number that ``write_append_once`` added, also before a rewrite."""
+        applied = json.loads(fs.read_text(self.spark, f"{path}/{APPLIED_FILE}") or "{}")
+        for name in fs.list_names(self.spark, path):
+            if name.startswith(BATCH_DIR):
+                stream, _, number = name.removeprefix(BATCH_DIR).rpartition("-")
+                applied[stream] = max(number, applied.get(stream, ""))
+        return applied
+
     def _swap_in(self, staging: str, path: str) -> None:
         """Replace ``path`` by ``staging``: set the old table aside, rename, drop it."""
         parent = path.rpartition("/")[0]
         fs.mkdirs(self.spark, parent)
         aside = None
         if fs.exists(self.spark, path):
-            aside = f"{path}{ASIDE_MARK}{uuid.uuid4().hex}"
+            aside = f"{path}{ASIDE_MARK}{time.time_ns():020d}"
             fs.rename(self.spark, path, aside)
         try:
             fs.rename(self.spark, staging, path)
@@ -167,46 +202,61 @@ class Warehouse:
         if aside is not None:
             fs.delete(self.spark, aside)
 
-    def write_full(self, frame: DataFrame, path: str, partition_by: list[str] | None = None) -> WriteResult:
-        """Replace the table's rows and schema with the batch (staging, then swap)."""
+    def write_full(
+        self, frame: DataFrame, path: str, partition_by: list[str] | None = None, allow_empty: bool = False
+    ) -> WriteResult:
+        """Replace the table's rows and schema with the batch (staging, then swap).
+
+        A batch without rows is refused before the swap unless ``allow_empty`` is set.
+        """
         self.recover(path)
         obs = Observation(f"full-{uuid.uuid4().hex}")
         staging = self._stage(frame.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by)
         rows = int(observed(obs).get("rows", 0))
+        if not rows:  # a streaming micro-batch reports no observed counts; file footers have them
+            rows = self.spark.read.schema(frame.schema).parquet(staging).count()
+        if not rows and not allow_empty:
+            fs.delete(self.spark, staging)
+            raise EmptyBatchError("the batch has no row; the target is left as it was")
         self._swap_in(staging, path)
         return WriteResult(rows_written=rows, inserted=rows, updated=0, target_after=rows)
 
     def write_append(self, frame: DataFrame, path: str) -> WriteResult:
         """Add the batch's rows; new columns widen the table and old rows read NULL there."""
+        self.recover(path)
         if not self.exists(path):
-            return self.write_full(frame, path)
+            return self.write_full(frame, path, allow_empty=True)
         target_schema, partition_by = self.stored_schema(path)
         if target_schema is None:
             target_schema = self.read(path).schema
         batch, merged = align_batch(frame, target_schema)
+        if merged != target_schema:  # first, so that a stop after the data hides no column
+            self._write_schema(path, merged, partition_by)
         obs = Observation(f"append-{uuid.uuid4().hex}")
         writer = batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = int(observed(obs).get("rows", 0))
-        if merged != target_schema:
-            self._write_schema(path, merged, partition_by)
         return WriteResult(rows_written=rows, inserted=rows, updated=0)
 
     def write_append_once(self, frame: DataFrame, path: str, token: str) -> WriteResult | None:
         """Append a batch at most once: its files land in one sub-folder named by ``token``.
 
-        The batch is staged and renamed in whole, so a replayed batch (same token)
-        finds its folder and adds nothing; a stopped one left no rows behind.
-        Returns None for a replay.
+        A token is ``<stream>-<number>`` with numbers that sort in the stream's order.
+        The batch is staged and renamed in whole, so a replayed batch adds nothing, also
+        after the table was rewritten; a stopped one left no rows behind.  Returns None
+        for a replay.
         """
         self.recover(path)
         sub = f"{path}/{BATCH_DIR}{token}"
-        if fs.exists(self.spark, sub):
-            return None
+        stream, _, number = token.rpartition("-")
         if fs.exists(self.spark, path):
-            target_schema, _ = self.stored_schema(path)
+            if number <= self._applied(path).get(stream, ""):
+                return None
+            target_schema, partition_by = self.stored_schema(path)
+            if partition_by:
+                raise ValueError("a partitioned table takes no batches that are appended once")
             frame, merged = align_batch(frame, target_schema) if target_schema is not None else (frame, frame.schema)
         else:
             merged = frame.schema
@@ -231,7 +281,7 @@ class Warehouse:
         if before <= wanted:
             return before, before
         frame = self.read(path)
-        self.write_full(frame.coalesce(wanted) if not partition_by else frame, path, partition_by or None)
+        self.write_full(frame.coalesce(wanted) if not partition_by else frame, path, partition_by or None, allow_empty=True)
         return before, fs.data_bytes(self.spark, path)[0]
 
     def write_upsert(self, batch: DataFrame, path: str, keys: list[str], check_keys: bool = True) -> WriteResult:
@@ -244,8 +294,9 @@ class Warehouse:
             raise KeyViolationError("an upsert needs a key")
         if check_keys:
             check_unique_keys(batch, keys)
+        self.recover(path)
         if not self.exists(path):
-            return self.write_full(batch, path)
+            return self.write_full(batch, path, allow_empty=True)
         target = self.read(path)
         _, partition_by = self.stored_schema(path)
         merge = upsert_rows(target, batch, keys)
@@ -267,6 +318,7 @@ class Warehouse:
             target_after=before + inserted,
         )
 
+
 def check_unique_keys(batch: DataFrame, keys: list[str]) -> None:
     """Refuse a batch with a NULL key part or a key on two rows."""
     null_cond = F.lit(False)

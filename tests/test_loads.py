@@ -16,7 +16,7 @@ def setup(spark, workdir, configs):
     cfg_path = wh.path_for("local", "control", "load_configs")
     audit_path = wh.path_for("local", "control", "audit_log")
     wh.write_full(config_rows(spark, configs), cfg_path)
-    wh.write_full(spark.createDataFrame([], AUDIT_SCHEMA), audit_path)
+    wh.write_full(spark.createDataFrame([], AUDIT_SCHEMA), audit_path, allow_empty=True)
     loader = Loader(spark, wh, "file://" + workdir + "/landing", AuditLog(spark, wh, audit_path), cfg_path)
     return wh, loader, cfg_path
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.merge import SchemaConflictError
 from loadbay.sinks import fs
-from loadbay.sinks.tables import KeyViolationError, TargetNameError, Warehouse
+from loadbay.sinks.tables import EmptyBatchError, KeyViolationError, TargetNameError, Warehouse
 
 
 def table(spark, workdir):
@@ -83,7 +83,7 @@ def test_upsert_matches_a_dictionary_and_is_idempotent(spark, old, new):
     import tempfile
 
     wh, path = table(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    wh.write_full(spark.createDataFrame(list(old.items()), "k int, v string"), path)
+    wh.write_full(spark.createDataFrame(list(old.items()), "k int, v string"), path, allow_empty=True)
     batch = spark.createDataFrame(list(new.items()), "k int, v string")
     wh.write_upsert(batch, path, ["k"])
     expected = sorted({**old, **new}.items())
@@ -147,3 +147,42 @@ def test_compact_keeps_rows_in_fewer_files(spark, workdir):
     files_before, files_after = wh.compact(path)
     assert files_before >= 12 and files_after == 1
     assert rows(wh.read(path)) == [(i, "e") for i in range(12)]
+
+
+def test_reader_between_the_renames_moves_nothing(spark, workdir):
+    wh, path = table(spark, workdir)
+    wh.write_full(spark.createDataFrame([(1, "old")], "k int, v string"), path)
+    staging = wh._stage(spark.createDataFrame([(1, "new")], "k int, v string"), path)
+    fs.rename(spark, path, path + ".__previous-00000000000000000001")
+    assert wh.exists(path) and rows(wh.read(path)) == [(1, "old")]
+    fs.rename(spark, staging, path)
+    assert rows(wh.read(path)) == [(1, "new")]
+    with pytest.raises(fs.FileSystemError):
+        fs.rename(spark, path + ".__previous-00000000000000000001", path)
+
+
+def test_recovery_restores_the_newest_copy(spark, workdir):
+    wh, path = table(spark, workdir)
+    for number, text in [(2, "v2"), (1, "v1")]:
+        staging = wh._stage(spark.createDataFrame([(1, text)], "k int, v string"), path)
+        fs.rename(spark, staging, f"{path}.__previous-{number:020d}")
+    assert wh.recover(path) and rows(wh.read(path)) == [(1, "v2")]
+    assert len(wh.leftovers(path)) == 1
+
+
+def test_empty_full_batch_is_refused(spark, workdir):
+    wh, path = table(spark, workdir)
+    wh.write_full(spark.createDataFrame([(1, "a")], "k int, v string"), path)
+    with pytest.raises(EmptyBatchError):
+        wh.write_full(spark.createDataFrame([], "k int, v string"), path)
+    assert rows(wh.read(path)) == [(1, "a")] and wh.leftovers(path) == []
+
+
+def test_replays_add_nothing_after_compaction_and_streams_share_a_target(spark, workdir):
+    wh, path = table(spark, workdir)
+    for token in ["one-0", "one-1", "two-0"]:
+        wh.write_append_once(spark.createDataFrame([(1, token)], "k int, v string"), path, token)
+    wh.compact(path)
+    assert wh.write_append_once(spark.createDataFrame([(1, "again")], "k int, v string"), path, "one-1") is None
+    assert wh.write_append_once(spark.createDataFrame([(1, "next")], "k int, v string"), path, "two-1").rows_written == 1
+    assert sorted(r.v for r in wh.read(path).collect()) == ["next", "one-0", "one-1", "two-0"]

@@ -50,3 +50,22 @@ def test_since_reaches_the_parquet_scan(spark, workdir):
 def test_rows_without_the_mark_column_pass(spark):
     frame = spark.createDataFrame([(1,), (2,)], "k int")
     assert wm.since(frame, ["d"], ["2025-01-01"]).count() == 2
+
+
+def test_a_cursor_is_compared_as_a_pair(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from loadbay.operators.watermark import later_cursor
+
+    cases = [
+        (("2025-01-15", "9"), ("2025-01-16", "1"), True),
+        (("2025-01-15", "9"), ("2025-01-15", "10"), True),
+        (("2025-01-15", "9"), ("2025-01-15", "9"), False),
+        (("2025-01-15", "9"), ("2025-01-14", "10"), False),
+        ((None, None), ("2025-01-14", None), True),
+        (("2025-01-15", "null"), ("2025-01-15", "1"), True),
+    ]
+    for old, new, expected in cases:
+        later = later_cursor([F.lit(x).cast("string") for x in old], [F.lit(x).cast("string") for x in new], [T.DateType(), T.LongType()])
+        assert spark.range(1).select(later).first()[0] is expected
