@@ -8,11 +8,12 @@ strings alike and the refinement needs no exchange between tasks.
 
 Only few positions are compared across the corpus.  Each string of SPAN bytes is
 represented by the GRAM bytes inside it whose identifier is smallest; neighbouring strings
-mostly share them and form a run.  Runs with equal content repeat wholly.  Where the bytes
-common to a run's strings occur elsewhere but the run as a whole does not, as at the edge of
-a copied passage, the run is refined into shorter ones and these are compared in the same
-way, down to single positions.  All copies of a run are counted before they are exchanged,
-so that many copies cost no more than one.
+mostly share them and form a run.  Runs with equal content repeat wholly.  Where the GRAM
+bytes of a run occur elsewhere but the run as a whole does not, as at the edge of a copied
+passage, the run's bytes are brought together with those of the other runs that share them,
+one of each content, and compared position by position.  Where over `CROWDED` different runs share the same GRAM
+bytes, their positions are counted one by one across the cluster instead, so that no task
+holds them all.
 
 Null and empty texts, and texts shorter than SPAN, repeat nothing.  Equal rows repeat each
 other wholly.  A null doc_id is kept; other columns are ignored; an empty table gives no rows.
@@ -32,9 +33,9 @@ from loadbay.llm.staging import staged
 from loadbay.llm.tokens import text_runs
 
 SPAN, GRAM = 200, 32
-CORE = 192
-STEP = 8
-"""Positions in a refined run; their strings have more than CORE bytes in common."""
+CROWDED = 20_000
+BLOCK = 1 << 16
+"""Bytes of text whose identifiers are computed at once; the working arrays then fit a core's cache."""
 KEY = ["text_hash", "n_bytes"]
 _PLACE = (1 << 28) - 1
 
@@ -50,23 +51,21 @@ def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def bucket_ids(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Identifiers of the GRAM, the CORE and the SPAN bytes from each position of `data`."""
+def bucket_ids(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Identifiers of the GRAM and of the SPAN bytes from each position of `data`."""
     ids, size = {8: np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)).copy()}, 8
     while 2 * size <= SPAN:
         ids[2 * size] = _joined(ids[size][:-size], ids[size][size:])
         size *= 2
-    longer = lambda length: _joined(ids[size][: len(data) - length + 1], ids[CORE - size][length - CORE + size :])
-    return ids[GRAM], longer(CORE), _joined(ids[size][: len(data) - SPAN + 1], ids[size][SPAN - size :])
+    return ids[GRAM], _joined(ids[size][: len(data) - SPAN + 1], ids[size][SPAN - size :])
 
 
-def runs(data: np.ndarray, ends: np.ndarray, step: int = 0, within: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+def runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """First and last position of each run, and identifiers of its common bytes and of its content.
 
-    `data` holds texts end to end, which stop at `ends`; strings that cross an end are left
-    out, as are those outside `within`.  With `step`, runs have at most so many positions.
+    `data` holds texts end to end, which stop at `ends`; strings that cross an end are left out.
     """
-    grams, cores, spans = bucket_ids(data)
+    grams, spans = bucket_ids(data)
     least = (grams & ~np.uint64(_PLACE)) | np.arange(len(grams), dtype=np.uint64)
     width, wanted = 1, SPAN - GRAM + 1
     while width < wanted:
@@ -78,80 +77,125 @@ def runs(data: np.ndarray, ends: np.ndarray, step: int = 0, within: np.ndarray |
     for end in ends.tolist():
         inside[max(0, end - SPAN + 1) : end] = False
     inside = inside[: len(chosen)]
-    if within is not None:
-        inside &= within[: len(chosen)]
-    shared = chosen if not step else chosen - (chosen - np.arange(len(chosen))) // step * step
-    change = (chosen[1:] != chosen[:-1]) | (shared[1:] != shared[:-1])
+    change = chosen[1:] != chosen[:-1]
     lo = np.flatnonzero(np.concatenate([[True], change | ~inside[:-1]]) & inside)
     hi = np.flatnonzero(np.concatenate([change | ~inside[1:], [True]]) & inside)
     shape = ((chosen[lo] - lo) << 16 | (hi - lo)).astype(np.uint64)
-    return lo, hi, (cores if step else grams)[shared[lo]], _joined(_joined(spans[lo], spans[hi]), shape)
-
-
-def _texts_of(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of a batch with their texts end to end as bytes and where each ends."""
-    for start, stop in text_runs(batch.column("text")):
-        rows = batch.slice(start, stop - start)
-        texts = [t or b"" for t in rows.column("text").cast(pa.binary()).to_pylist()]
-        yield rows, np.frombuffer(b"".join(texts), np.uint8), np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+    return lo, hi, grams[chosen[lo]], _joined(_joined(spans[lo], spans[hi]), shape)
 
 
 RUNS = "text_hash long, n_bytes int, core long, content long, lo int, hi int"
 
 
-def _run_batch(keys: pa.RecordBatch, begin: np.ndarray | int, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-    lo, hi, core, content = found
-    arrays = [core.view(np.int64), content.view(np.int64), (lo - begin).astype(np.int32), (hi - begin).astype(np.int32)]
-    return pa.RecordBatch.from_arrays([*keys.columns, *map(pa.array, arrays)], names=[*KEY, "core", "content", "lo", "hi"])
-
-
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, data, ends in _texts_of(batch):
-            if len(data) >= SPAN:
-                found = runs(data, ends)
-                text = np.searchsorted(ends, found[0], side="right")
-                yield _run_batch(rows.select(KEY).take(pa.array(text)), np.concatenate([[0], ends])[text], found)
-
-
-def _refine_runs(step: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Runs of at most `step` positions inside the open runs of each text."""
-
-    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                data = np.frombuffer(batch.column("text")[row].as_py().encode(), np.uint8)
-                within = np.zeros(len(data), bool)
-                for run in batch.column("open")[row].as_py():
-                    within[run["lo"] : run["hi"] + 1] = True
-                found = runs(data, np.array([len(data)]), step, within)
-                yield _run_batch(batch.select(KEY).take(pa.array(np.full(len(found[0]), row))), 0, found)
-
-    return refine
-
+        for start, stop in text_runs(batch.column("text"), BLOCK):
+            texts = [t or b"" for t in batch.column("text").slice(start, stop - start).cast(pa.binary()).to_pylist()]
+            data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
+            if len(data) < SPAN:
+                continue
+            lo, hi, core, content = runs(data, ends)
+            text = np.searchsorted(ends, lo, side="right")
+            begin = np.concatenate([[0], ends])[text]
+            found = [core.view(np.int64), content.view(np.int64), (lo - begin).astype(np.int32), (hi - begin).astype(np.int32)]
+            keys = batch.select(KEY).take(pa.array(text + start))
+            yield pa.RecordBatch.from_arrays([*keys.columns, *map(pa.array, found)], names=[*KEY, "core", "content", "lo", "hi"])
+
+
+def _compare(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs that repeat wholly, and one run of each content of which only parts may repeat."""
+    cores = found.groupBy("core").agg(F.count("lo").alias("total"), (F.min("content") != F.max("content")).alias("mixed"))
+    shared = staged(found.join(cores.where("total > 1").select("core", "mixed"), "core"), "shared-runs")
+    mixed = shared.where("mixed")
+    contents = mixed.groupBy("core", "content").agg(F.count("lo").alias("n"), F.min(F.struct(*KEY, "lo", "hi")).alias("first"))
+    contents = staged(contents, "contents")
+    single = contents.groupBy("core").agg(F.min("n").alias("least"), (F.count("n") > CROWDED).alias("crowded")).where("least = 1")
+    copies = mixed.join(contents.where("n > 1").select("core", "content"), ["core", "content"], "left_semi")
+    whole = shared.where("not mixed").select(*KEY, "lo", "hi").union(copies.select(*KEY, "lo", "hi"))
+    return whole, contents.join(single, "core").select("first.*", "core", "crowded")
+
+
+def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each open run."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            text, own = batch.column("text")[row].as_py().encode(), batch.column("open")[row].values
+            lo, hi = own.field("lo"), own.field("hi")
+            cut = [text[a : b + SPAN] for a, b in zip(lo.to_pylist(), hi.to_pylist())]
+            keys = batch.select(KEY).take(pa.array(np.full(len(cut), row)))
+            yield pa.RecordBatch.from_arrays([*keys.columns, own.field("core"), lo, pa.array(cut, pa.binary())], names=[*KEY, "core", "lo", "bytes"])
+
+
+def _positions(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, position in its text and identifier of every string of SPAN bytes in the rows' `bytes`."""
+    parts = rows.column("bytes").to_pylist()
+    counts = np.array([len(p) - SPAN + 1 for p in parts])
+    row = np.repeat(np.arange(len(parts)), counts)
+    within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    ids = []
+    for start in range(0, len(parts), 256):
+        some = counts[start : start + 256]
+        inside = np.arange(some.sum()) + np.repeat(np.arange(len(some)) * (SPAN - 1), some)
+        ids.append(bucket_ids(np.frombuffer(b"".join(parts[start : start + 256]), np.uint8))[1][inside])
+    core = rows.column("core").to_numpy().view(np.uint64)
+    return row, rows.column("lo").to_numpy()[row] + within, _joined(np.concatenate(ids), core[row])
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that come sorted by `core`, in tables that hold all rows of each core."""
+    rest = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]) if rest else rows
+            cores = rows.column("core").to_numpy()
+            cut = int(np.searchsorted(cores, cores[-1]))
+            if cut:
+                yield rows.slice(0, cut)
+            rest = rows.slice(cut)
+    if rest:
+        yield rest
+
+
+RANGES = "text_hash long, n_bytes int, lo int, hi int"
+
+
+def _compare_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges of positions whose strings occur twice or more among the runs with the same core."""
+    for rows in _whole_groups(batches):
+        row, place, ids = _positions(rows)
+        _, which, count = np.unique(ids, return_inverse=True, return_counts=True)
+        hit = count[which] > 1
+        linked = hit[1:] & hit[:-1] & (row[1:] == row[:-1])
+        first, last = hit & ~np.concatenate([[False], linked]), hit & ~np.concatenate([linked, [False]])
+        keys = rows.select(KEY).take(pa.array(row[first])).combine_chunks()
+        arrays = [*(keys.column(k).combine_chunks() for k in KEY), pa.array(place[first], pa.int32()), pa.array(place[last], pa.int32())]
+        yield pa.RecordBatch.from_arrays(arrays, names=[*KEY, "lo", "hi"])
+
+
+def _list_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            row, place, ids = _positions(pa.Table.from_batches([batch]))
+            keys = batch.select(["core", *KEY]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(place, pa.int32()), pa.array(ids.view(np.int64))], names=["core", *KEY, "lo", "id"])
 
-def _compare(found: DataFrame) -> DataFrame:
-    """Per text the runs that repeat as a `whole`, and the `open` ones of which parts may repeat.
 
-    Of a run that repeats, one text stays open for the others to compare their parts with.
-    """
-    contents = found.groupBy("core", "content").agg(F.count("lo").alias("n"), F.min("text_hash").alias("speaker"))
-    cores = contents.groupBy("core").agg(F.sum("n").alias("total"), F.count("n").alias("kinds"), F.min("n").alias("least"))
-    mixed = F.expr("kinds > 1 and least = 1").alias("mixed")
-    repeated = contents.join(cores.where("total > 1"), "core").select("core", "content", "n", "speaker", mixed)
-    open_here = F.col("mixed") & (F.col("text_hash") == F.col("speaker"))
-    marks = found.join(repeated, ["core", "content"]).select(*KEY, F.struct("lo", "hi").alias("run"), "n", open_here.alias("open"))
-    return marks.where("n > 1 or open").groupBy(*KEY).agg(
-        F.collect_set(F.when(F.col("n") > 1, F.col("run"))).alias("whole"), F.collect_set(F.when(F.col("open"), F.col("run"))).alias("open")
-    )
+def _repeated_parts(texts: DataFrame) -> DataFrame:
+    """Ranges of positions in the texts' `open` runs whose strings repeat."""
+    cut = "text_hash long, n_bytes int, core long, lo int, bytes binary"
+    chosen = lambda crowded: texts.select(*KEY, "text", F.filter("open", lambda run: run["crowded"] == F.lit(crowded)).alias("open")).where(F.size("open") > 0)
+    near = chosen(False).mapInArrow(_cut_runs, cut).repartition("core").sortWithinPartitions("core").mapInArrow(_compare_bytes, RANGES)
+    listed = staged(chosen(True).mapInArrow(_cut_runs, cut).mapInArrow(_list_positions, "core long, text_hash long, n_bytes int, lo int, id long"), "positions")
+    twice = listed.groupBy("core", "id").agg(F.count("lo").alias("n")).where("n > 1")
+    return near.union(listed.join(twice, ["core", "id"], "left_semi").select(*KEY, "lo", F.col("lo").alias("hi")))
 
 
-def _covered(size: int, whole: list[dict]) -> list[tuple[int, int]]:
+def _covered(size: int, whole: pa.StructArray) -> list[tuple[int, int]]:
     """The maximal byte ranges that the runs' strings cover."""
     change = np.zeros(size + 1, np.int64)
-    for run in whole:
-        change[run["lo"]] += 1
-        change[run["hi"] + SPAN] -= 1
+    np.add.at(change, whole.field("lo").to_numpy(), 1)
+    np.add.at(change, whole.field("hi").to_numpy() + SPAN, -1)
     inside = np.concatenate([[False], change.cumsum() > 0])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
@@ -173,17 +217,18 @@ def keyed(docs: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def repeated_texts(docs: DataFrame) -> DataFrame:
-    """Each distinct text that may hold repeated strings, with the runs that repeat in `whole`."""
+    """Each distinct text that holds repeated strings, with the runs that repeat in `whole`."""
     texts = keyed(docs)
-    marks = _compare(staged(texts.mapInArrow(_find_runs, RUNS), "runs"))
+    whole, parts = _compare(staged(texts.mapInArrow(_find_runs, RUNS), "runs"))
+    run = F.struct("lo", "hi")
+    marks = whole.groupBy(*KEY).agg(F.collect_set(run).alias("whole")).join(
+        parts.groupBy(*KEY).agg(F.collect_list(F.struct("core", "lo", "hi", "crowded")).alias("open")), KEY, "full"
+    )
     marked = staged(texts.dropDuplicates(KEY).join(marks, KEY), "repeated-texts")
-    whole, left = marked.select(*KEY, "whole"), marked.where(F.size("open") > 0)
-    for step in (STEP, 1):
-        marks = staged(_compare(staged(left.select(*KEY, "text", "open").mapInArrow(_refine_runs(step), RUNS), "runs")), "marks")
-        whole = whole.union(marks.select(*KEY, "whole"))
-        left = left.select(*KEY, "text").join(marks.where(F.size("open") > 0).select(*KEY, "open"), KEY)
-    whole = whole.where(F.size("whole") > 0).groupBy(*KEY).agg(F.flatten(F.collect_list("whole")).alias("whole"))
-    return marked.select(*KEY, "text").join(whole, KEY)
+    more = _repeated_parts(marked.where("open is not null")).groupBy(*KEY).agg(F.collect_set(run).alias("more"))
+    none = F.array().cast("array<struct<lo:int,hi:int>>")
+    found = marked.drop("open").join(staged(more, "repeated-parts"), KEY, "left")
+    return found.select(*KEY, "text", F.concat(F.coalesce("whole", none), F.coalesce("more", none)).alias("whole")).where(F.size("whole") > 0)
 
 
 def cleaned(docs: DataFrame, outputs: str, finish: Callable[[bytes, list[tuple[int, int]]], tuple]) -> DataFrame:
@@ -195,7 +240,7 @@ def cleaned(docs: DataFrame, outputs: str, finish: Callable[[bytes, list[tuple[i
             rows = []
             for row in range(batch.num_rows):
                 text = batch.column("text")[row].as_py().encode()
-                rows.append(finish(text, _covered(len(text), batch.column("whole")[row].as_py())))
+                rows.append(finish(text, _covered(len(text), batch.column("whole")[row].values)))
             yield pa.RecordBatch.from_arrays([*batch.select(KEY).columns, *map(pa.array, zip(*rows))], names=[*KEY, *names])
 
     return repeated_texts(docs).mapInArrow(clean, f"text_hash long, n_bytes int, {outputs}")

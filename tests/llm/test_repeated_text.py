@@ -2,6 +2,9 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
+
+from loadbay.llm import repeated_text
 from loadbay.llm.repeated_text import removal_report
 
 
@@ -18,7 +21,9 @@ def expected(texts):
         yield len(t), sum(gone), spans, hashlib.sha256(bytes(b for b, g in zip(t, gone) if not g)).hexdigest()
 
 
-def test_removal_equals_brute_force(spark):
+@pytest.mark.parametrize("crowded", [repeated_text.CROWDED, 1])
+def test_removal_equals_brute_force(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_text, "CROWDED", crowded)
     rng = random.Random(1)
     word = lambda: "".join(rng.choices("abcdeé", k=rng.randint(1, 8)))
     prose = lambda n: " ".join(word() for _ in range(n))
