@@ -35,6 +35,8 @@ equally weighty words that holds it."""
 HELD = 0.35
 """The least share of a passage's latent length that a window must hold to be a candidate."""
 ANSWER_WORDS = 5
+BLOCK = 1 << 19
+"""Bytes of text searched at once; each of their words takes a latent vector of memory."""
 COMMON = 0.03
 RAREST = 8
 """Words in more than the share COMMON of the documents have no weight, but for the RAREST of a passage."""
@@ -226,7 +228,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for start, stop in text_runs(batch.column("text")):
+                for start, stop in text_runs(batch.column("text"), BLOCK):
                     rows = batch.slice(start, stop - start)
                     leaks = leaks_in(block, rows.column("text").to_pylist())
                     flat = [(doc, block.items[i][0], s) for doc, own in zip(rows.column("doc_id").to_pylist(), leaks) for i, s in own.items()]
@@ -244,7 +246,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for start, stop in text_runs(batch.column("text")):
+                for start, stop in text_runs(batch.column("text"), BLOCK):
                     rows = batch.slice(start, stop - start)
                     yield rows.filter(pa.array([not own for own in leaks_in(block, rows.column("text").to_pylist())]))
 

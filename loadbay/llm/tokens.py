@@ -112,7 +112,7 @@ class WordEncoder:
     `max_words` bounds the kept words; beyond it they are forgotten and learnt anew.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 300_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
