@@ -37,6 +37,8 @@ HELD = 0.35
 ANSWER_WORDS = 5
 BLOCK = 1 << 19
 """Bytes of text searched at once; each of their words takes a latent vector of memory."""
+WINDOWS = 1024
+"""Windows compared with all passages at once."""
 COMMON = 0.03
 RAREST = 8
 """Words in more than the share COMMON of the documents have no weight, but for the RAREST of a passage."""
@@ -202,9 +204,9 @@ def leaks_in(block: Block, texts: list[str | None]) -> list[dict[int, float]]:
     next_to = np.flatnonzero((halves[1:] == halves[:-1] + 1) & (owner[1:] == owner[:-1]))
     joined[next_to] += vectors[next_to + 1]
     norms = np.linalg.norm(joined, axis=1, keepdims=True)
-    for begin in range(0, len(joined), 8192):
-        some = joined[begin : begin + 8192] @ block.latent.T
-        close = (some >= block.cosines * norms[begin : begin + 8192]) & (some >= HELD * block.norms)
+    for begin in range(0, len(joined), WINDOWS):
+        some = joined[begin : begin + WINDOWS] @ block.latent.T
+        close = (some >= block.cosines * norms[begin : begin + WINDOWS]) & (some >= HELD * block.norms)
         for window, passage in zip(*(a.tolist() for a in np.nonzero(close))):
             window += begin
             item, known = block.passages[passage][0], found[owner[window]]
