@@ -126,19 +126,21 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*keys.columns, own.field("core"), lo, pa.array(cut, pa.binary())], names=[*KEY, "core", "lo", "bytes"])
 
 
-def _positions(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, position in its text and identifier of every string of SPAN bytes in the rows' `bytes`."""
+def _places(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Row and position in its text of every string of SPAN bytes in the rows' `bytes`."""
+    counts = np.array([len(p) - SPAN + 1 for p in rows.column("bytes").to_pylist()])
+    row = np.repeat(np.arange(len(counts)), counts)
+    within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return row, rows.column("lo").to_numpy()[row] + within
+
+
+def _string_ids(rows: pa.Table) -> np.ndarray:
+    """Identifiers of the strings that `_places` lists, different for each core."""
     parts = rows.column("bytes").to_pylist()
     counts = np.array([len(p) - SPAN + 1 for p in parts])
-    row = np.repeat(np.arange(len(parts)), counts)
-    within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    ids = []
-    for start in range(0, len(parts), 256):
-        some = counts[start : start + 256]
-        inside = np.arange(some.sum()) + np.repeat(np.arange(len(some)) * (SPAN - 1), some)
-        ids.append(bucket_ids(np.frombuffer(b"".join(parts[start : start + 256]), np.uint8))[1][inside])
+    inside = np.arange(counts.sum()) + np.repeat(np.arange(len(parts)) * (SPAN - 1), counts)
     core = rows.column("core").to_numpy().view(np.uint64)
-    return row, rows.column("lo").to_numpy()[row] + within, _joined(np.concatenate(ids), core[row])
+    return _joined(bucket_ids(np.frombuffer(b"".join(parts), np.uint8))[1][inside], np.repeat(core, counts))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -163,22 +165,33 @@ RANGES = "text_hash long, n_bytes int, lo int, hi int"
 def _compare_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of positions whose strings occur twice or more among the runs with the same core."""
     for rows in _whole_groups(batches):
-        row, place, ids = _positions(rows)
-        _, which, count = np.unique(ids, return_inverse=True, return_counts=True)
-        hit = count[which] > 1
-        linked = hit[1:] & hit[:-1] & (row[1:] == row[:-1])
-        first, last = hit & ~np.concatenate([[False], linked]), hit & ~np.concatenate([linked, [False]])
-        keys = rows.select(KEY).take(pa.array(row[first])).combine_chunks()
-        arrays = [*(keys.column(k).combine_chunks() for k in KEY), pa.array(place[first], pa.int32()), pa.array(place[last], pa.int32())]
-        yield pa.RecordBatch.from_arrays(arrays, names=[*KEY, "lo", "hi"])
+        # only the identifiers of a whole group are held; all else is worked out for few rows at a time
+        parts = [rows.slice(start, 256) for start in range(0, len(rows), 256)]
+        ids = [_string_ids(part) for part in parts]
+        ordered = np.concatenate(ids)
+        ordered.sort()
+        twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        del ordered
+        if not len(twice):
+            continue
+        for part, own in zip(parts, ids):
+            row, place = _places(part)
+            hit = twice[np.minimum(np.searchsorted(twice, own), len(twice) - 1)] == own
+            linked = hit[1:] & hit[:-1] & (row[1:] == row[:-1])
+            first, last = hit & ~np.concatenate([[False], linked]), hit & ~np.concatenate([linked, [False]])
+            keys = part.select(KEY).take(pa.array(row[first])).combine_chunks()
+            arrays = [*(keys.column(k).combine_chunks() for k in KEY), pa.array(place[first], pa.int32()), pa.array(place[last], pa.int32())]
+            yield pa.RecordBatch.from_arrays(arrays, names=[*KEY, "lo", "hi"])
 
 
 def _list_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    """Every position of the open runs, with the identifier of its string."""
+    for batch in _cut_runs(batches):
         if batch.num_rows:
-            row, place, ids = _positions(pa.Table.from_batches([batch]))
+            rows = pa.Table.from_batches([batch])
+            row, place = _places(rows)
             keys = batch.select(["core", *KEY]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(place, pa.int32()), pa.array(ids.view(np.int64))], names=["core", *KEY, "lo", "id"])
+            yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(place, pa.int32()), pa.array(_string_ids(rows).view(np.int64))], names=["core", *KEY, "lo", "id"])
 
 
 def _repeated_parts(texts: DataFrame) -> DataFrame:
@@ -186,7 +199,7 @@ def _repeated_parts(texts: DataFrame) -> DataFrame:
     cut = "text_hash long, n_bytes int, core long, lo int, bytes binary"
     chosen = lambda crowded: texts.select(*KEY, "text", F.filter("open", lambda run: run["crowded"] == F.lit(crowded)).alias("open")).where(F.size("open") > 0)
     near = chosen(False).mapInArrow(_cut_runs, cut).repartition("core").sortWithinPartitions("core").mapInArrow(_compare_bytes, RANGES)
-    listed = staged(chosen(True).mapInArrow(_cut_runs, cut).mapInArrow(_list_positions, "core long, text_hash long, n_bytes int, lo int, id long"), "positions")
+    listed = staged(chosen(True).mapInArrow(_list_positions, "core long, text_hash long, n_bytes int, lo int, id long"), "positions")
     twice = listed.groupBy("core", "id").agg(F.count("lo").alias("n")).where("n > 1")
     return near.union(listed.join(twice, ["core", "id"], "left_semi").select(*KEY, "lo", F.col("lo").alias("hi")))
 
