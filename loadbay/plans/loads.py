@@ -135,7 +135,8 @@ class Loader:
     upsert whose source lacks a target column or changes a column's type fails
     before writing; added columns never block.  ``schemas`` maps a config id to an
     explicit schema for its CSV source: columns are matched to each file's header
-    by name and the inference pass over the source is skipped.
+    by name and the inference pass over the source is skipped.  ``single_line`` holds
+    ids of configs whose CSV values never span lines; Spark then splits large files.
     """
 
     def __init__(
@@ -152,6 +153,7 @@ class Loader:
         connections: dict | None = None,
         block_drift: bool = False,
         schemas: dict | None = None,
+        single_line: set[int] | None = None,
     ):
         self.spark = spark
         self.warehouse = warehouse
@@ -165,6 +167,7 @@ class Loader:
         self.connections = connections or {}
         self.block_drift = block_drift
         self.schemas = schemas or {}
+        self.single_line = single_line or set()
         # Appends to the audit table and rewrites of the config table are serialised
         # when several loads of a batch run at once.
         self.control_lock = threading.RLock()
@@ -219,6 +222,7 @@ class Loader:
                 delimiter=spec.delimiter,
                 header=spec.header_flag.strip().lower() == "true",
                 infer_schema=spec.infer_schema.strip().lower() == "true",
+                multiline=spec.config_id not in self.single_line,
             )
             return read_csv(self.spark, path, dialect, schema=self.schemas.get(spec.config_id), where=where).frame
         frame = read_parquet(self.spark, path) if kind == "parquet" else read_json(self.spark, path)

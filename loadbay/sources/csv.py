@@ -4,7 +4,8 @@ Spark's CSV reader applies one header to every file it reads.  Deliveries into o
 folder change their headers over time (a new column, swapped columns), so the
 reader first reads only the first line of each file, groups the files by header,
 reads each group with Spark's CSV reader and unions the groups by column name.
-Types are inferred per group by Spark and reconciled across groups.
+Types are inferred per group by Spark and reconciled across groups; a column on whose
+type the groups disagree is read as text from the start, so ``007`` stays ``007``.
 
 Dialect decisions: the text ``null`` and unquoted empty fields read as NULL, a quoted
 empty field is an empty string, the double quote escapes itself (RFC 4180), values
@@ -19,6 +20,7 @@ import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -122,8 +124,10 @@ def _first_lines(delimiter: str, quote: str, encoding: str):
 
 def _arrow_uri(uri: str) -> str:
     if uri.startswith("file:/") and not uri.startswith("file:///"):
-        return "file:///" + uri[len("file:/"):].lstrip("/")
-    return uri
+        uri = "file:///" + uri[len("file:/"):].lstrip("/")
+    # Spark lists paths as they are named; an address has blanks and the like escaped
+    scheme, colon, rest = uri.partition(":")
+    return scheme + colon + quote(rest)
 
 
 def file_headers(spark: SparkSession, files: DataFrame, dialect: CsvDialect) -> DataFrame:
@@ -209,7 +213,8 @@ def read_csv(
     keep_corrupt = on_malformed != "permissive"
     malformed_obs = Observation(f"malformed-{uuid.uuid4().hex}") if keep_corrupt else None
     options = dialect.reader_options()
-    def read_group(item) -> DataFrame:
+
+    def read_group(item, known: T.StructType | None = None) -> DataFrame:
         header, group_paths = item
         reader = spark.read.options(**options).option("header", str(dialect.header).lower())
         if schema is not None or keep_corrupt:
@@ -217,6 +222,8 @@ def read_csv(
             reader = reader.option("columnNameOfCorruptRecord", CORRUPT).option("mode", "PERMISSIVE")
             if dialect.header:
                 reader = reader.option("enforceSchema", "true")
+        elif known is not None:
+            reader = reader.schema(known).option("mode", "PERMISSIVE")
         else:
             reader = reader.option("inferSchema", str(dialect.infer_schema).lower()).option("mode", "PERMISSIVE")
         frame = reader.csv(sorted(group_paths))
@@ -233,6 +240,9 @@ def read_csv(
             frames = list(pool.map(read_group, group_items))
     else:
         frames = [read_group(item) for item in group_items]
+    if schema is None and not keep_corrupt:
+        wanted = [_disputed_as_text(frame, frames) for frame in frames]
+        frames = [frame if known is None else read_group(item, known) for frame, item, known in zip(frames, group_items, wanted)]
 
     if not frames:
         raise SourceMissingError(f"source folder {paths} holds no rows")
@@ -258,6 +268,19 @@ def _group_schema(spark, header, schema, paths, dialect, keep_corrupt) -> T.Stru
     return T.StructType(fields)
 
 
+def _disputed_as_text(frame: DataFrame, frames: list[DataFrame]) -> T.StructType | None:
+    """The frame's file schema with text for columns that only text can hold over all frames; None if nothing changes."""
+    types: dict[str, list[T.DataType]] = {}
+    for other in frames:
+        for f in other.schema.fields:
+            types.setdefault(f.name.lower(), []).append(f.dataType)
+    own = [f for f in frame.schema.fields if f.name != ARRIVAL]
+    merged = [_merge_types(types[f.name.lower()]) for f in own]
+    if not any(isinstance(m, T.StringType) and not isinstance(f.dataType, T.StringType) for f, m in zip(own, merged)):
+        return None
+    return T.StructType([T.StructField(f.name, m if isinstance(m, T.StringType) else f.dataType) for f, m in zip(own, merged)])
+
+
 def _union_by_name(frames: list[DataFrame], schema: T.StructType | None) -> DataFrame:
     """Union groups by column name (case ignored) with reconciled types."""
     order: list[str] = []

@@ -97,3 +97,15 @@ def test_arrival_order_and_line_numbers(spark, workdir):
     frame = with_line_numbers(read_csv(spark, workdir + "/f").frame)
     got = sorted((r[0].split("/")[-2], r[1], r[2]) for r in frame.select(f"{ARRIVAL}.file", LINE, "k").collect())
     assert got == [("2025-01-01", i + 1, i) for i in range(5)] + [("2025-01-02", i + 1, i) for i in range(3)]
+
+
+def test_disputed_type_keeps_the_text(spark, workdir):
+    write_file(workdir, "f/a.csv", "k,v\n007,1\n")
+    write_file(workdir, "f/b.csv", "v,k\n2.5,x1\n")
+    frame = read_csv(spark, workdir + "/f").frame
+    assert rows(frame, "k", "v") == [("007", 1.0), ("x1", 2.5)]
+
+
+def test_file_names_with_blanks_and_signs(spark, workdir):
+    write_file(workdir, "f/day 1/a b+c.csv", "k,v\n1,a\n")
+    assert rows(read_csv(spark, workdir + "/f").frame, "k", "v") == [(1, "a")]
