@@ -2,9 +2,10 @@
 
 Benchmark items are cut into passages of at most `PASSAGE` words and weighted by TF-IDF, with
 document frequencies over the whole corpus.  A randomised singular value decomposition,
-whose products Spark sums over the passages, gives a latent space of a few hundred
-dimensions.  Every document is read in overlapping windows; a window whose latent vector has
-a high cosine with a passage is a candidate.  A candidate is a leak if the longest common
+whose products Spark sums over the passages, gives latent spaces of a hundred or so
+dimensions.  A space serves no more passages than it has dimensions, so each passage lies
+wholly in its space, however large the benchmark is.  Every document is read in overlapping
+windows; a window whose latent vector has a high cosine with a passage is a candidate.  A candidate is a leak if the longest common
 subsequence of words covers `SIMILARITY` of the item, and at least half of the item's last
 words, which hold its answer, are among them.
 
@@ -57,6 +58,19 @@ class _Vocabulary(dict):
         return -1
 
 
+@dataclass
+class Space:
+    """Passages that are searched together, and the latent vectors of their words."""
+
+    items: list[int]
+    rows: np.ndarray
+    """Per word of the block its row in `terms`, or -1."""
+    terms: np.ndarray
+    latent: np.ndarray
+    norms: np.ndarray
+    cosines: np.ndarray
+
+
 @dataclass
 class Block:
     """A part of the benchmark as the tasks need it."""
@@ -65,10 +79,7 @@ class Block:
     vocabulary: _Vocabulary
     passages: list[tuple[int, np.ndarray]]
     weights: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
-    terms: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), np.float32))
-    latent: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), np.float32))
-    norms: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
-    cosines: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
+    spaces: list[Space] = field(default_factory=list)
 
 
 def blocks_of(benchmark: DataFrame, most_words: int = 100_000) -> Iterator[Block]:
@@ -117,37 +128,53 @@ def _summed(rows: DataFrame, product, shape: tuple[int, int]) -> np.ndarray:
             for words, weights in zip(batch.column("words"), batch.column("weights")):
                 product(total, np.array(words.as_py(), np.int64), np.array(weights.as_py()))
         used = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used].tolist(), pa.list_(pa.float64()))], names=["row", "value"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([total[u].tobytes() for u in used], pa.binary())], names=["row", "value"])
 
     out = np.zeros(shape)
-    for row, value in rows.mapInArrow(add, "row long, value array<double>").toLocalIterator():
-        out[row] += value
+    for row, value in rows.mapInArrow(add, "row long, value binary").collect():
+        out[row] += np.frombuffer(value)
     return out
 
 
-def latent_terms(spark: SparkSession, block: Block, rank: int, seed: int = 7) -> np.ndarray:
-    """The leading right singular vectors of the block's TF-IDF passages, a row per word."""
-    vectors = [(p.tolist(), (block.weights[p] / max(1e-9, np.linalg.norm(block.weights[p]))).tolist()) for _, p in block.passages]
+def latent_terms(spark: SparkSession, passages: list[list[np.ndarray]], weights: np.ndarray, seed: int = 7) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per group of passages its words, and the right singular vectors of its TF-IDF passages, a row per word.
+
+    All groups are decomposed at once: each has rows of its own in the matrices that Spark sums.
+    """
+    words = [np.unique(np.concatenate(group)) for group in passages]
+    ends = np.cumsum([len(w) for w in words])
+    begins = ends - [len(w) for w in words]
+    vectors = [
+        ((begin + np.searchsorted(own, p)).tolist(), (weights[p] / max(1e-9, np.linalg.norm(weights[p]))).tolist())
+        for begin, own, group in zip(begins, words, passages)
+        for p in group
+    ]
     rows = spark.createDataFrame(vectors, "words array<long>, weights array<double>")
-    n, rank = len(block.vocabulary), min(rank, len(block.vocabulary), len(vectors))
+    n, rank = int(ends[-1]), max(map(len, passages))
     basis = np.random.default_rng(seed).standard_normal((n, rank))
     for _ in range(3):  # each power brings the basis closer to the leading directions
 
         def spread(total, words, weights, basis=basis):
             np.add.at(total, words, np.outer(weights, weights @ basis[words]))
 
-        basis = np.linalg.qr(_summed(rows, spread, (n, rank)))[0]
+        summed, basis = _summed(rows, spread, (n, rank)), np.zeros((n, rank))
+        for begin, end in zip(begins, ends):
+            basis[begin:end, : end - begin] = np.linalg.qr(summed[begin:end])[0]
 
     def gram(total, words, weights):
         y = weights @ basis[words]
-        total += np.outer(y, y)
+        first = rank * int(np.searchsorted(ends, words[0], side="right"))
+        total[first : first + rank] += np.outer(y, y)
 
-    values, turned = np.linalg.eigh(_summed(rows, gram, (rank, rank)))
-    return (basis @ turned[:, values > 1e-9]).astype(np.float32)
+    out = []
+    for own, begin, end, square in zip(words, begins, ends, _summed(rows, gram, (rank * len(words), rank)).reshape(-1, rank, rank)):
+        values, turned = np.linalg.eigh(square)
+        out.append((own, (basis[begin:end] @ turned[:, values > 1e-9]).astype(np.float32)))
+    return out
 
 
 def prepared(docs: DataFrame, benchmark: DataFrame, rank: int = 128) -> Iterator[Block]:
-    """Blocks with their word weights and latent vectors."""
+    """Blocks with their word weights and latent spaces of at most `rank` passages and dimensions."""
     for block in blocks_of(benchmark):
         counts, n = document_frequencies(docs, block.vocabulary)
         weights = np.log((n + 1) / (counts + 1)) + 0.01
@@ -156,12 +183,17 @@ def prepared(docs: DataFrame, benchmark: DataFrame, rank: int = 128) -> Iterator
             rarest = passage[np.argsort(counts[passage], kind="stable")[:RAREST]]
             rare[rarest] = weights[rarest]
         block.weights = rare.astype(np.float32)
-        block.terms = latent_terms(docs.sparkSession, block, rank) * block.weights[:, None]
-        latent = np.array([block.terms[p].sum(axis=0) for _, p in block.passages])
-        block.norms = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
-        weighty = np.array([(block.weights[p] > 0).sum() for _, p in block.passages])
-        block.cosines = (COSINE * np.sqrt(weighty / (2 * PASSAGE))).astype(np.float32)
-        block.latent = latent / block.norms[:, None]
+        groups = [block.passages[i : i + rank] for i in range(0, len(block.passages), rank)]
+        found = latent_terms(docs.sparkSession, [[p for _, p in group] for group in groups], block.weights)
+        for group, (words, terms) in zip(groups, found):
+            rows = np.full(len(block.vocabulary), -1, np.int32)
+            rows[words] = np.where(block.weights[words] > 0, np.arange(len(words)), -1)
+            terms = terms * block.weights[words][:, None]
+            latent = np.array([terms[np.searchsorted(words, p)].sum(axis=0) for _, p in group])
+            norms = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
+            weighty = np.array([(block.weights[p] > 0).sum() for _, p in group])
+            cosines = (COSINE * np.sqrt(weighty / (2 * PASSAGE))).astype(np.float32)
+            block.spaces.append(Space([item for item, _ in group], rows, terms, latent / norms[:, None], norms, cosines))
         yield block
 
 
@@ -192,35 +224,44 @@ def leaks_in(block: Block, texts: list[str | None]) -> list[dict[int, float]]:
     text, place = np.repeat(np.arange(len(texts)), [len(n) for n in numbers]), np.concatenate([np.arange(len(n)) for n in numbers])
     words = np.concatenate(numbers)
     heavy = np.flatnonzero((words >= 0) & (block.weights[words] > 0))
-    if not len(heavy):
-        return found
+    words, text = words[heavy], text[heavy]
     # half windows of PASSAGE words; a window is two neighbours of one text
-    half = firsts[text[heavy]] + place[heavy] // PASSAGE
-    starts = np.flatnonzero(np.concatenate([[True], half[1:] != half[:-1]]))
-    halves = half[starts]
-    vectors = np.add.reduceat(block.terms[words[heavy]], starts, axis=0)
-    owner = text[heavy][starts]
-    joined = vectors.copy()
-    next_to = np.flatnonzero((halves[1:] == halves[:-1] + 1) & (owner[1:] == owner[:-1]))
-    joined[next_to] += vectors[next_to + 1]
-    norms = np.linalg.norm(joined, axis=1, keepdims=True)
-    for begin in range(0, len(joined), WINDOWS):
-        some = joined[begin : begin + WINDOWS] @ block.latent.T
-        close = (some >= block.cosines * norms[begin : begin + WINDOWS]) & (some >= HELD * block.norms)
-        for window, passage in zip(*(a.tolist() for a in np.nonzero(close))):
-            window += begin
-            item, known = block.passages[passage][0], found[owner[window]]
+    half = firsts[text] + place[heavy] // PASSAGE
+    for space in block.spaces:
+        for first, owner, passage in _candidates(space, words, half, text):
+            item, known = space.items[passage], found[owner]
             if known.get(item, 0) == 1:
                 continue
             own = block.items[item][1]
-            at = int(halves[window] - firsts[owner[window]]) * PASSAGE
-            around = numbers[owner[window]][max(0, at - len(own)) : at + 2 * PASSAGE + len(own)]
+            at = int(first - firsts[owner]) * PASSAGE
+            around = numbers[owner][max(0, at - len(own)) : at + 2 * PASSAGE + len(own)]
             length, answer = common_length(own, around.tolist())
             if length >= SIMILARITY * len(own) and 2 * answer >= min(ANSWER_WORDS, len(own)):
                 known[item] = max(known.get(item, 0), length / len(own))
     return found
 
 
+def _candidates(space: Space, words: np.ndarray, half: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """The first half and the text of each window close to a passage, and the passage."""
+    rows = space.rows[words]
+    here = np.flatnonzero(rows >= 0)
+    if not len(here):
+        return
+    rows, half, text = rows[here], half[here], text[here]
+    starts = np.flatnonzero(np.concatenate([[True], half[1:] != half[:-1]]))
+    halves, owner = half[starts], text[starts]
+    vectors = np.add.reduceat(space.terms[rows], starts, axis=0)
+    joined = vectors.copy()
+    next_to = np.flatnonzero((halves[1:] == halves[:-1] + 1) & (owner[1:] == owner[:-1]))
+    joined[next_to] += vectors[next_to + 1]
+    norms = np.linalg.norm(joined, axis=1, keepdims=True)
+    for begin in range(0, len(joined), WINDOWS):
+        some = joined[begin : begin + WINDOWS] @ space.latent.T
+        close = (some >= space.cosines * norms[begin : begin + WINDOWS]) & (some >= HELD * space.norms)
+        windows, passages = np.nonzero(close)
+        yield from zip(halves[begin + windows].tolist(), owner[begin + windows].tolist(), passages.tolist())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`doc_id`, `item_id` and `similarity` of every document and benchmark item it holds."""
     columns = "doc_id long, item_id long, similarity double"

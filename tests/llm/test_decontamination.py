@@ -47,6 +47,19 @@ def test_leaks_equal_the_planted_ones(tables):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()} == leaks
 
 
+def test_no_item_of_a_large_benchmark_is_lost(spark):
+    """Some thousand made-up items, most on shared topics and some with words of their own, each quoted in one document."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefgh", k=9))
+    topics = [[word() for _ in range(30)] for _ in range(150)]
+    items = [rng.sample(topics[i % 150], 20) if i % 13 else [word() for _ in range(20)] for i in range(2600)]
+    around = lambda: rng.sample(rng.choice(topics), 22)
+    docs = spark.createDataFrame([(i, " ".join(around() + item + around())) for i, item in enumerate(items)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = find_leaks(docs, bench.coalesce(1))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(2600)}
+
+
 def test_clean_documents_stay(tables):
     docs, bench, leaks = tables
     kept = without_leaks(docs, bench)
