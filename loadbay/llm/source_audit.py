@@ -16,8 +16,8 @@ other columns are ignored, and an empty table gives no rows.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +26,62 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.llm.staging import staged
+from loadbay.llm.tokens import text_runs
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-SCALE = 1_000_000_000
-TERMS_AT_ONCE = 2_000_000
-"""Terms of one vocabulary slice, by estimate."""
+VOCABULARY = 2_000_000
+"""Terms that CountVectorizer keeps at once."""
 CELLS_AT_ONCE = 4_000_000
 """Counts that a task holds when it compares sources."""
+_TERM_BYTES = bytes(b if b >= 128 else b | 32 if chr(b).isalpha() else 32 for b in range(256))
+"""A-Z in lower case, other ASCII than letters as blanks."""
+TERMS = "source string, terms array<string>"
 
 
-def terms(text: Column) -> Column:
-    """The terms of a text, in order."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(TERM), 0)
+def _terms(batches: Iterator[pa.RecordBatch], choose) -> Iterator[pa.RecordBatch]:
+    """Per row its source and, of its terms, those that `choose(tag, terms)` returns, each after its language and a blank."""
+    for batch in batches:
+        for start, stop in text_runs(batch.column("text")):
+            rows = batch.slice(start, stop - start)
+            texts, langs = (rows.column(name).cast(pa.binary()).to_pylist() for name in ("text", "lang"))
+            pieces, sizes, counts = [], [np.zeros(1, np.int32)], [0]
+            for text, lang in zip(texts, langs):
+                tag = lang + b" "
+                found = choose(tag, text.translate(_TERM_BYTES).split())
+                counts.append(len(found))
+                if found:
+                    pieces.append(tag + tag.join(found))
+                    sizes.append(np.fromiter(map(len, found), np.int32, len(found)) + np.int32(len(tag)))
+            ends = np.cumsum(np.concatenate(sizes), dtype=np.int32)
+            flat = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(b"".join(pieces)))
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), flat)
+            yield pa.RecordBatch.from_arrays([rows.column("source"), lists], names=["source", "terms"])
+
+
+def _all_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _terms(batches, lambda tag, terms: terms)
+
+
+def _sightings(least_docs: int, limit: int = 1_000_000):
+    """A function for mapInArrow: each document's distinct terms, without those that its task met in `least_docs` others.
+
+    Which terms are in `least_docs` documents stays the same, with far fewer terms to count.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[bytes, dict[bytes, int]] = {}
+
+        def choose(tag: bytes, terms: list[bytes]) -> list[bytes]:
+            if sum(map(len, seen.values())) > limit:
+                seen.clear()
+            times = seen.setdefault(tag, {})
+            found = [t for t in set(terms) if times.get(t, 0) < least_docs]
+            for term in found:
+                times[term] = times.get(term, 0) + 1
+            return found
+
+        return _terms(batches, choose)
+
+    return run
 
 
 def _vector_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,36 +96,51 @@ def _vector_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([names, pa.array(keys & 0xFFFFFFFF), pa.array(sums)], names=["source", "place", "n"])
 
 
-def _slice_counts(rows: DataFrame, least_docs: int) -> DataFrame:
-    """Counts per lang, source and term of the terms in at least `least_docs` documents of the language."""
-    spark = rows.sparkSession
-    # a term of its own keeps the vocabulary from being empty, which CountVectorizer refuses
-    filler = spark.range(least_docs).select(F.lit("").alias("source"), F.array(F.lit("")).alias("terms"))
-    model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(least_docs), vocabSize=2**31 - 1).fit(rows.union(filler))
-    vocabulary = pa.table({"place": pa.array(range(len(model.vocabulary)), pa.int64()), "tagged": pa.array(model.vocabulary, pa.string())})
-    sums = model.transform(rows).select("source", "counts").mapInArrow(_vector_sums, "source string, place long, n long")
-    named = sums.groupBy("source", "place").agg(F.sum("n").alias("n")).join(spark.createDataFrame(vocabulary), "place")
-    lang = F.regexp_extract("tagged", r"(?s)^(.*) ", 1)
-    return named.where("tagged != ''").select(lang.alias("lang"), "source", F.substring_index("tagged", " ", -1).alias("term"), "n")
-
-
-def source_counts(docs: DataFrame, least_docs: int, terms_at_once: int) -> DataFrame:
-    """Occurrences n of each kept term per lang and source, where there are any."""
-    tagged = lambda t: F.concat("lang", F.lit(" "), t)
-    rows = staged(docs.select("source", F.transform(terms(F.col("text")), tagged).alias("terms")), "document-terms")
-    distinct = rows.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    slices = max(1, -(-distinct // terms_at_once))
-    in_slice = lambda i: F.filter("terms", lambda t: F.pmod(F.xxhash64(t), F.lit(slices)) == i)
-    parts = [_slice_counts(rows if slices == 1 else rows.withColumn("terms", in_slice(i)), least_docs) for i in range(slices)]
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.union(part)
-    return staged(found, "source-counts")
+def _bin(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(1024))
+
+
+def _slices(sizes: dict[int, int], limit: int) -> list[list[int]]:
+    """Bins in groups of at most `limit` terms, or of one bin."""
+    groups: list[list[int]] = []
+    held = limit
+    for number, size in sorted(sizes.items()):
+        if not groups or held + size > limit:
+            groups.append([])
+            held = 0
+        groups[-1].append(number)
+        held += size
+    return groups
+
+
+def source_counts(docs: DataFrame, least_docs: int, vocabulary: int = VOCABULARY) -> DataFrame:
+    """Occurrences n per lang, source and term of the terms in at least `least_docs` documents of the language."""
+    spark = docs.sparkSession
+    sightings = staged(docs.mapInArrow(_sightings(least_docs), TERMS), "term-sightings")
+    kept = sightings.select(F.explode("terms").alias("term")).groupBy("term").count().where(F.col("count") >= least_docs)
+    sizes = {r.bin: r["count"] for r in kept.groupBy(_bin(F.col("term")).alias("bin")).count().collect()}
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(least_docs), vocabSize=2**31 - 1)
+    parts = []
+    for bins in _slices(sizes, vocabulary):
+        own = F.col("terms") if len(bins) == len(sizes) else F.filter("terms", lambda t: _bin(t).isin(bins))
+        model = vectorizer.fit(sightings.select(own.alias("terms")))
+        tags, _, terms = zip(*(t.rpartition(" ") for t in model.vocabulary))
+        names = pa.table({"place": range(len(terms)), "lang": tags, "term": terms})
+        vectors = model.transform(docs.mapInArrow(_all_terms, TERMS)).select("source", "counts")
+        sums = vectors.mapInArrow(_vector_sums, "source string, place long, n long").groupBy("source", "place").agg(F.sum("n").alias("n"))
+        parts.append(sums.join(spark.createDataFrame(names), "place").select("lang", "source", "term", "n"))
+    none = spark.createDataFrame([], "lang string, source string, term string, n long")
+    return staged(reduce(DataFrame.union, parts, none), "source-counts")
 
 
 def _share(n: str, total: str, size: str) -> Column:
-    """A smoothed share in parts of SCALE, by whole numbers."""
-    return F.expr(f"1 + (cast({SCALE} as decimal(10, 0)) * cast({n} + 5 as decimal(19, 0))) div cast({total} + 5 * {size} as decimal(19, 0))")
+    """A smoothed share in billionths, plus one, by long division in three steps, which no sum overflows."""
+    whole, rest = f"({total} + 5L * {size})", f"({n} + 5L)"
+    digits = []
+    for _ in range(3):
+        digits.append(f"({rest} * 1000L) div {whole}")
+        rest = f"(({rest} * 1000L) % {whole})"
+    return F.expr(f"1L + ({digits[0]}) * 1000000L + ({digits[1]}) * 1000L + {digits[2]}")
 
 
 def _compare(rows):
@@ -96,7 +154,7 @@ def _compare(rows):
     names, absent = rows.source[lacks].to_numpy(), rows.p[lacks].to_numpy()
     place = {name: i for i, name in enumerate(names)}
     source = rows.source[~lacks].map(place).to_numpy(dtype=np.int64)
-    _, term = np.unique(rows.term[~lacks].to_numpy(dtype=str), return_inverse=True)
+    term, _ = pd.factorize(rows.term[~lacks])
     width = int(term.max()) + 1 if len(term) else 0
     shares = np.repeat(absent[:, None], width, axis=1)
     used = np.zeros(shares.shape, bool)
@@ -114,14 +172,14 @@ def _compare(rows):
     return pd.DataFrame({"lang": rows.lang.iloc[0], "source": names[first], "item": names[second], "value": values[first, second]})
 
 
-def audit_sources(docs: DataFrame, least_docs: int = 30, top_terms: int = 50, terms_at_once: int = TERMS_AT_ONCE) -> DataFrame:
+def audit_sources(docs: DataFrame, least_docs: int = 30, top_terms: int = 50, vocabulary: int = VOCABULARY) -> DataFrame:
     """Rows of lang, source, part, item, value and rank for `docs` (text, lang, source).
 
     Part `pair` ranks a source's distance to every other of its language, part `term` the
     `top_terms` terms that it uses most beyond the language's share.
     """
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    counts = source_counts(docs, least_docs, terms_at_once)
+    counts = source_counts(docs, least_docs, vocabulary)
     kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
     langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("size"), F.sum("lang_n").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))

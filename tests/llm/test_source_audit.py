@@ -45,11 +45,11 @@ def rows():
     return made + [(None, None, "a"), ("once", None, None), ("", "en", "no terms"), ("the " * 50_000, "en", "b")]
 
 
-@pytest.mark.parametrize("terms_at_once, cells", [(source_audit.TERMS_AT_ONCE, source_audit.CELLS_AT_ONCE), (5, 7)])
-def test_audit_equals_plain_counting(spark, monkeypatch, rows, terms_at_once, cells):
+@pytest.mark.parametrize("vocabulary, cells", [(source_audit.VOCABULARY, source_audit.CELLS_AT_ONCE), (5, 7)])
+def test_audit_equals_plain_counting(spark, monkeypatch, rows, vocabulary, cells):
     monkeypatch.setattr(source_audit, "CELLS_AT_ONCE", cells)
     docs = spark.createDataFrame([(*r, 1) for r in rows], "text string, lang string, source string, value int")
-    found = audit_sources(docs, least_docs=20, top_terms=3, terms_at_once=terms_at_once).collect()
+    found = audit_sources(docs, least_docs=20, top_terms=3, vocabulary=vocabulary).collect()
     assert sorted(map(tuple, found)) == sorted(by_hand(rows, 20, 3))
 
 
