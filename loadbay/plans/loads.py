@@ -327,7 +327,8 @@ class Loader:
                 )
             raise EmptyBatchError("no row of the batch has a key; the target is left as it was")
         out = payload(rows)
-        partition_by = [spec.partition_column] if spec.partition_column and spec.load_type == "full" else None
+        # a database source uses the column to read in ranges, not to lay out the target
+        partition_by = [spec.partition_column] if spec.partition_column and spec.source_type != "jdbc" else None
         if spec.load_type == "full":
             write = self.warehouse.write_full(out, path, partition_by)
         elif spec.load_type == "append" and write_token is not None:
@@ -335,9 +336,9 @@ class Loader:
             if write is None:
                 return RunResult(config_id=spec.config_id, status="success", validation_status="passed", run_id=run_id)
         elif spec.load_type == "append":
-            write = self.warehouse.write_append(out, path)
+            write = self.warehouse.write_append(out, path, partition_by)
         else:
-            write = self._upsert(out, path, keys)
+            write = self.warehouse.write_upsert(out, path, keys, check_keys=False, partition_by=partition_by)
         counts = checked.counts()
         status = validation_status(counts["final_count"], counts["rejected_records"], bool(checked.added))
         result = RunResult(
@@ -359,19 +360,6 @@ class Loader:
             self.store_mark(spec, frame.schema, result)
         return result
 
-    def _upsert(self, rows: DataFrame, path: str, keys: list[str]):
-        if not self.warehouse.exists(path):
-            return self.warehouse.write_full(rows, path)
-        # Stage the validated batch as a table next to the target: the merge reads it
-        # twice (anti join and union) and a written table cuts the lineage back to
-        # the source, so a lost executor recomputes from the staged files.
-        staged = f"{path}.__batch-{uuid.uuid4().hex}"
-        rows.write.parquet(staged)
-        try:
-            return self.warehouse.write_upsert(self.spark.read.parquet(staged), path, keys, check_keys=False)
-        finally:
-            fs.delete(self.spark, staged)
-
     def store_mark(self, spec: LoadSpec, schema: T.StructType, result: RunResult) -> None:
         """Store the new mark, or pair of marks, in the config table if it is later than the stored one."""
         if self.config_path is None or result.new_mark is None:

@@ -6,6 +6,10 @@ leaves the old table readable; an append adds files in place.  A side file
 ``_loadbay_schema.json`` keeps the table's column order and types, so tables whose
 files differ (appended columns, widened types, partition columns) read back whole.
 
+An upsert replaces only folders that hold or receive a batch row: partitions of a
+partitioned table, and otherwise folders by a hash of the key, into which larger tables
+are laid when they take their first upsert.  The other files stay the same files.
+
 This gives one-writer-per-table semantics, not a transaction log.  Only writers put an
 interrupted swap right; a reader that arrives between the two renames reads the copy that
 was set aside and moves nothing.  On object stores a rename is a copy.
@@ -24,7 +28,8 @@ from pyspark.sql import types as T
 
 from loadbay.functions.columns import col, observed
 from loadbay.operators.merge import align_batch, upsert_rows
-from loadbay.sinks import fs
+from loadbay.sinks import folders, fs
+from loadbay.sinks.folders import Layout
 
 SCHEMA_FILE = "_loadbay_schema.json"
 APPLIED_FILE = "_loadbay_applied.json"
@@ -67,9 +72,11 @@ def check_name_part(part: str | None, what: str) -> str:
 class Warehouse:
     """Resolves target names to folders under one root and reads and writes them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, folder_bytes: int = 256 * 1024 * 1024):
+        """``folder_bytes`` is the size aimed at for a hash folder of a table that takes upserts."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.folder_bytes = folder_bytes
 
     # ---- naming -------------------------------------------------------------------
     def path_for(self, catalog: str, schema: str, table: str) -> str:
@@ -118,6 +125,10 @@ class Warehouse:
         meta = json.loads(text)
         return T.StructType.fromJson(meta["schema"]), meta.get("partition_by", [])
 
+    def layout(self, path: str) -> Layout:
+        meta = json.loads(fs.read_text(self.spark, f"{path}/{SCHEMA_FILE}") or "{}")
+        return Layout(tuple(meta.get("partition_by", [])), tuple(meta.get("hash_by", [])), meta.get("folders", 0))
+
     def read(self, path: str) -> DataFrame:
         """Read a table back with its stored column order and types."""
         found = self._readable(path)
@@ -127,11 +138,23 @@ class Warehouse:
         schema, _ = self.stored_schema(path)
         if schema is None:
             return self.spark.read.option("mergeSchema", "true").parquet(path)
-        reader = self.spark.read.schema(schema)
-        _, partition_by = self.stored_schema(path)
-        if not partition_by and fs.any_match(self.spark, f"{path}/{BATCH_DIR}*"):
-            reader = reader.option("recursiveFileLookup", "true")
-        frame = reader.parquet(path)
+        layout = self.layout(path)
+        swap = folders.planned(self.spark, path) if layout.columns else None
+        if swap is not None:  # a stopped writer left folders to move
+            schema = T.StructType.fromJson(json.loads(swap.table)["schema"])
+            waiting = [n for n in swap.moved if fs.exists(self.spark, f"{swap.staging}/{n}")]
+            gone = {*waiting, *swap.dropped}
+            kept = [n for n in folders.names_under(self.spark, path, len(layout.columns)) if n not in gone]
+            frame = self._folders(path, kept, layout, schema).union(self._folders(swap.staging, waiting, layout, schema))
+        else:
+            reader = self.spark.read.schema(_with_folder(schema, layout))
+            if not layout.columns and fs.any_match(self.spark, f"{path}/{BATCH_DIR}*"):
+                reader = reader.option("recursiveFileLookup", "true")
+            frame = reader.parquet(path)
+        return frame.select(*[col(f.name) for f in schema.fields])
+
+    def _folders(self, path: str, names: list[str], layout: Layout, schema: T.StructType) -> DataFrame:
+        frame = folders.read_folders(self.spark, path, names, _with_folder(schema, layout))
         return frame.select(*[col(f.name) for f in schema.fields])
 
     def read_name(self, name: str) -> DataFrame:
@@ -144,11 +167,12 @@ class Warehouse:
     def recover(self, path: str) -> bool:
         """If a swap stopped after setting the old table aside, put it back.  For writers only.
 
-        Returns True when a set-aside copy was restored.  Staging folders of stopped
-        writes are siblings of the table and never read as table rows.
+        Returns True when a set-aside copy was restored or folders that a stopped write had
+        planned to replace were moved.  Staging folders of stopped writes are siblings of
+        the table and never read as table rows.
         """
         if fs.exists(self.spark, path):
-            return False
+            return folders.finish(self.spark, path, SCHEMA_FILE)
         asides = self._set_aside(path)
         if not asides:
             return False
@@ -156,21 +180,22 @@ class Warehouse:
         return True
 
     # ---- writing ------------------------------------------------------------------
-    def _write_schema(self, path: str, schema: T.StructType, partition_by: list[str]) -> None:
-        meta = {"schema": json.loads(schema.json()), "partition_by": list(partition_by)}
-        fs.write_text(self.spark, f"{path}/{SCHEMA_FILE}", json.dumps(meta))
+    def _write_schema(self, path: str, schema: T.StructType, layout: Layout = Layout()) -> None:
+        fs.write_text(self.spark, f"{path}/{SCHEMA_FILE}", _schema_text(schema, layout))
 
-    def _stage(self, frame: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    def _write_staging(self, frame: DataFrame, path: str, layout: Layout) -> str:
         token = f"{uuid.uuid1().int >> 64:016x}{uuid.uuid4().hex[:8]}"
         staging = f"{path}{STAGING_MARK}{token}"
-        writer_input = frame
-        if partition_by:
+        if layout.columns:
             # Rebalance lets adaptive execution split a hot partition value across tasks.
-            writer_input = frame.hint("rebalance", *partition_by)
-            writer_input.write.partitionBy(*partition_by).parquet(staging)
+            layout.placed(frame).hint("rebalance", *layout.columns).write.partitionBy(*layout.columns).parquet(staging)
         else:
-            writer_input.write.parquet(staging)
-        self._write_schema(staging, frame.schema, partition_by or [])
+            frame.write.parquet(staging)
+        return staging
+
+    def _stage(self, frame: DataFrame, path: str, layout: Layout = Layout()) -> str:
+        staging = self._write_staging(frame, path, layout)
+        self._write_schema(staging, frame.schema, layout)
         applied = self._applied(path)
         if applied:
             fs.write_text(self.spark, f"{staging}/{APPLIED_FILE}", json.dumps(applied))
@@ -203,15 +228,21 @@ class Warehouse:
             fs.delete(self.spark, aside)
 
     def write_full(
-        self, frame: DataFrame, path: str, partition_by: list[str] | None = None, allow_empty: bool = False
+        self,
+        frame: DataFrame,
+        path: str,
+        partition_by: list[str] | None = None,
+        allow_empty: bool = False,
+        layout: Layout | None = None,
     ) -> WriteResult:
         """Replace the table's rows and schema with the batch (staging, then swap).
 
         A batch without rows is refused before the swap unless ``allow_empty`` is set.
         """
+        layout = layout or Layout(partition_by=tuple(partition_by or ()))
         self.recover(path)
         obs = Observation(f"full-{uuid.uuid4().hex}")
-        staging = self._stage(frame.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by)
+        staging = self._stage(frame.observe(obs, F.count(F.lit(1)).alias("rows")), path, layout)
         rows = int(observed(obs).get("rows", 0))
         if not rows:  # a streaming micro-batch reports no observed counts; file footers have them
             rows = self.spark.read.schema(frame.schema).parquet(staging).count()
@@ -221,21 +252,30 @@ class Warehouse:
         self._swap_in(staging, path)
         return WriteResult(rows_written=rows, inserted=rows, updated=0, target_after=rows)
 
-    def write_append(self, frame: DataFrame, path: str) -> WriteResult:
-        """Add the batch's rows; new columns widen the table and old rows read NULL there."""
+    def write_append(self, frame: DataFrame, path: str, partition_by: list[str] | None = None) -> WriteResult:
+        """Add the batch's rows; new columns widen the table and old rows read NULL there.
+
+        ``partition_by`` lays out a table that does not exist yet; later ones keep their layout.
+        """
         self.recover(path)
         if not self.exists(path):
-            return self.write_full(frame, path, allow_empty=True)
-        target_schema, partition_by = self.stored_schema(path)
+            return self.write_full(frame, path, partition_by, allow_empty=True)
+        target_schema, _ = self.stored_schema(path)
+        layout = self.layout(path)
         if target_schema is None:
             target_schema = self.read(path).schema
         batch, merged = align_batch(frame, target_schema)
         if merged != target_schema:  # first, so that a stop after the data hides no column
-            self._write_schema(path, merged, partition_by)
+            if layout.hash_by and _key_types(merged, layout.hash_by) != _key_types(target_schema, layout.hash_by):
+                self.write_full(self.read(path), path)  # hashes of the wider type name other folders
+                layout = Layout()
+            self._write_schema(path, merged, layout)
         obs = Observation(f"append-{uuid.uuid4().hex}")
-        writer = batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        batch = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if layout.columns:
+            writer = layout.placed(batch).hint("rebalance", *layout.columns).write.mode("append").partitionBy(*layout.columns)
+        else:
+            writer = batch.write.mode("append")
         writer.parquet(path)
         rows = int(observed(obs).get("rows", 0))
         return WriteResult(rows_written=rows, inserted=rows, updated=0)
@@ -254,19 +294,19 @@ class Warehouse:
         if fs.exists(self.spark, path):
             if number <= self._applied(path).get(stream, ""):
                 return None
-            target_schema, partition_by = self.stored_schema(path)
-            if partition_by:
-                raise ValueError("a partitioned table takes no batches that are appended once")
+            target_schema, _ = self.stored_schema(path)
+            if self.layout(path).columns:
+                raise ValueError("a table kept in folders takes no batches that are appended once")
             frame, merged = align_batch(frame, target_schema) if target_schema is not None else (frame, frame.schema)
         else:
-            merged = frame.schema
-            fs.mkdirs(self.spark, path)
+            target_schema, merged = None, frame.schema
         obs = Observation(f"append-once-{uuid.uuid4().hex}")
         staging = f"{path}{STAGING_MARK}{uuid.uuid4().hex}"
         frame.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
         rows = int(observed(obs).get("rows", 0))
+        if merged != target_schema:  # first, so that a stop after the rename hides no column
+            self._write_schema(path, merged)
         fs.rename(self.spark, staging, sub)
-        self._write_schema(path, merged, [])
         return WriteResult(rows_written=rows, inserted=rows, updated=0)
 
     def compact(self, path: str, target_file_bytes: int = 128 * 1024 * 1024) -> tuple[int, int]:
@@ -276,47 +316,122 @@ class Warehouse:
         columns and partitioning are kept; returns (files before, files after).
         """
         before, size = fs.data_bytes(self.spark, path)
-        _, partition_by = self.stored_schema(path)
+        layout = self.layout(path)
         wanted = max(1, -(-size // target_file_bytes))
         if before <= wanted:
             return before, before
         frame = self.read(path)
-        self.write_full(frame.coalesce(wanted) if not partition_by else frame, path, partition_by or None, allow_empty=True)
+        self.write_full(frame if layout.columns else frame.coalesce(wanted), path, layout=layout, allow_empty=True)
         return before, fs.data_bytes(self.spark, path)[0]
 
-    def write_upsert(self, batch: DataFrame, path: str, keys: list[str], check_keys: bool = True) -> WriteResult:
+    def write_upsert(
+        self,
+        batch: DataFrame,
+        path: str,
+        keys: list[str],
+        check_keys: bool = True,
+        partition_by: list[str] | None = None,
+    ) -> WriteResult:
         """Keyed upsert: batch rows replace target rows with the same key, new keys are added.
 
-        A missing target is created by a full load.  Matched rows take every batch
-        column, NULLs included; columns only the target has keep their values.
+        A missing target is created by a full load, partitioned by ``partition_by``.  Matched
+        rows take every batch column, NULLs included; columns only the target has keep their
+        values.  The batch is evaluated once, into a table beside the target.  Only folders
+        that hold or receive one of its rows are written; a matched row may change folders.
         """
         if not keys:
             raise KeyViolationError("an upsert needs a key")
-        if check_keys:
-            check_unique_keys(batch, keys)
         self.recover(path)
-        if not self.exists(path):
-            return self.write_full(batch, path, allow_empty=True)
-        target = self.read(path)
-        _, partition_by = self.stored_schema(path)
-        merge = upsert_rows(target, batch, keys)
-        staging = self._stage(merge.frame, path, partition_by)
+        staged = f"{path}.__batch-{uuid.uuid4().hex}"
+        batch.write.parquet(staged)
+        try:
+            rows = self.spark.read.schema(batch.schema).parquet(staged)
+            if check_keys:
+                check_unique_keys(rows, keys)
+            if not self.exists(path):
+                return self.write_full(rows, path, allow_empty=True, layout=self._new_layout(staged, keys, partition_by))
+            schema, _ = self.stored_schema(path)
+            layout = self.layout(path)
+            if layout.partition_by or (layout.hash_by and self._fits(path, layout, schema, rows, keys)):
+                return self._replace_folders(rows, path, keys, schema, layout)
+            return self._rewrite(rows, path, keys)
+        finally:
+            fs.delete(self.spark, staged)
+
+    def _new_layout(self, path: str, keys: list[str], partition_by: list[str] | None = None) -> Layout:
+        """Partitions if asked for, else hash folders for what is larger than one of them."""
+        wanted = -(-fs.data_bytes(self.spark, path)[1] // self.folder_bytes)
+        if partition_by or wanted < 2:
+            return Layout(partition_by=tuple(partition_by or ()))
+        return Layout(hash_by=tuple(keys), folders=2 * wanted)
+
+    def _fits(self, path: str, layout: Layout, schema: T.StructType, rows: DataFrame, keys: list[str]) -> bool:
+        """Whether hash folders still serve: same key, same key types, and not grown far beyond their size."""
+        if [k.lower() for k in layout.hash_by] != [k.lower() for k in keys]:
+            return False
+        _, merged = align_batch(rows, schema)
+        if _key_types(merged, keys) != _key_types(schema, keys):
+            return False
+        return fs.data_bytes(self.spark, path)[1] <= 4 * self.folder_bytes * layout.folders
+
+    def _replace_folders(self, rows: DataFrame, path: str, keys: list[str], schema: T.StructType, layout: Layout) -> WriteResult:
+        aligned, merged = align_batch(rows, schema)
+        before = self.read(path).count()  # from file footers
+        touched = layout.placed(aligned).select(*[col(c) for c in layout.columns])
+        if layout.partition_by:  # a matched row leaves the partition it was in
+            key_cols = [f.name for f in schema.fields if f.name.lower() in {k.lower() for k in keys}]
+            own = self.read(path).select(*{c: col(c) for c in [*key_cols, *layout.columns]}.values())
+            left = own.join(aligned.select(*[col(k) for k in key_cols]), key_cols, "left_semi")
+            touched = touched.union(left.select(*[col(c) for c in layout.columns]))
+        # Spark names the folders of these values; only the names are needed
+        marks = f"{path}.__folders-{uuid.uuid4().hex}"
+        touched.distinct().withColumn("__loadbay_mark", F.lit(1)).write.partitionBy(*layout.columns).parquet(marks)
+        names = folders.names_under(self.spark, marks, len(layout.columns))
+        fs.delete(self.spark, marks)
+        existing = [n for n in names if fs.exists(self.spark, f"{path}/{n}")]
+        merge = upsert_rows(self._folders(path, existing, layout, schema), rows, keys)
+        staging = self._write_staging(merge.frame, path, layout)
         metrics = merge.metrics()
-        self._swap_in(staging, path)
-        before = int(metrics.get("target_before", 0))
-        batch_rows = int(metrics.get("batch_rows", 0))
-        if "updated" in metrics:
-            updated = int(metrics["updated"])
+        moved = folders.names_under(self.spark, staging, len(layout.columns))
+        swap = folders.Swap(staging, moved, [n for n in existing if n not in moved], _schema_text(merged, layout))
+        if moved or swap.dropped:
+            folders.commit(self.spark, path, swap)
+            folders.finish(self.spark, path, SCHEMA_FILE)
         else:
-            updated = before - int(metrics.get("target_kept", 0))
-        inserted = batch_rows - updated
-        return WriteResult(
-            rows_written=batch_rows,
-            inserted=inserted,
-            updated=updated,
-            target_before=before,
-            target_after=before + inserted,
-        )
+            fs.delete(self.spark, staging)
+        return _upsert_result(metrics, before)
+
+    def _rewrite(self, rows: DataFrame, path: str, keys: list[str]) -> WriteResult:
+        """Upsert by writing the whole table anew, in hash folders if it has grown large."""
+        merge = upsert_rows(self.read(path), rows, keys)
+        staging = self._stage(merge.frame, path, self._new_layout(path, keys))
+        metrics = merge.metrics()
+        self._swap_in(staging, path)
+        return _upsert_result(metrics, int(metrics.get("target_before", 0)))
+
+
+def _schema_text(schema: T.StructType, layout: Layout) -> str:
+    meta = {"schema": json.loads(schema.json()), "partition_by": list(layout.partition_by)}
+    if layout.hash_by:
+        meta |= {"hash_by": list(layout.hash_by), "folders": layout.folders}
+    return json.dumps(meta)
+
+
+def _with_folder(schema: T.StructType, layout: Layout) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(folders.HASH_FOLDER, T.IntegerType())]) if layout.hash_by else schema
+
+
+def _key_types(schema: T.StructType, keys) -> list[T.DataType]:
+    types = {f.name.lower(): f.dataType for f in schema.fields}
+    return [types[k.lower()] for k in keys]
+
+
+def _upsert_result(metrics: dict, before: int) -> WriteResult:
+    """Counts of an upsert from what its merge observed over the folders it read."""
+    batch_rows = int(metrics.get("batch_rows", 0))
+    updated = int(metrics.get("updated", metrics.get("target_before", 0) - metrics.get("target_kept", 0)))
+    inserted = batch_rows - updated
+    return WriteResult(batch_rows, inserted, updated, target_before=before, target_after=before + inserted)
 
 
 def check_unique_keys(batch: DataFrame, keys: list[str]) -> None:

@@ -186,3 +186,94 @@ def test_replays_add_nothing_after_compaction_and_streams_share_a_target(spark,
     assert wh.write_append_once(spark.createDataFrame([(1, "again")], "k int, v string"), path, "one-1") is None
     assert wh.write_append_once(spark.createDataFrame([(1, "next")], "k int, v string"), path, "two-1").rows_written == 1
     assert sorted(r.v for r in wh.read(path).collect()) == ["next", "one-0", "one-1", "two-0"]
+
+
+def files_of(workdir):
+    """Data files of the table by folder, with what tells one write from another."""
+    import os
+
+    found = {}
+    for folder, _, names in os.walk(f"{workdir}/local.db/bronze/t"):
+        found[os.path.basename(folder)] = {(n, os.stat(f"{folder}/{n}").st_mtime_ns) for n in names if n.endswith(".parquet")}
+    return found
+
+
+def test_partitioned_upsert_replaces_only_touched_partitions(spark, workdir):
+    wh, path = table(spark, workdir)
+    start = [(1, "a", "x y"), (2, "b", "x y"), (3, "c", "q=1/%"), (4, "d", None), (5, "e", "still")]
+    wh.write_upsert(spark.createDataFrame(start, "k int, v string, p string"), path, ["k"], partition_by=["p"])
+    old = files_of(workdir)
+    # key 3 moves to another partition and leaves its own empty, key 6 opens one
+    r = wh.write_upsert(spark.createDataFrame([(3, "C", None), (6, "f", "new"), (2, None, "x y")], "k int, v string, p string"), path, ["k"])
+    assert rows(wh.read(path).where("p is not null")) == [(1, "a", "x y"), (2, None, "x y"), (5, "e", "still"), (6, "f", "new")]
+    assert rows(wh.read(path).where("p is null").select("k", "v")) == [(3, "C"), (4, "d")]
+    assert (r.updated, r.inserted, r.target_before, r.target_after) == (2, 1, 5, 6)
+    new = files_of(workdir)
+    assert new["p=still"] == old["p=still"] and new["p=x y"] != old["p=x y"]
+    assert len([n for n in new if n.startswith("p=")]) == 4
+    assert wh.leftovers(path) == []
+
+
+def test_upsert_of_a_large_table_leaves_most_files(spark, workdir):
+    wh = Warehouse(spark, "file://" + workdir, folder_bytes=2000)
+    path = wh.path_for("local", "bronze", "t")
+    made = spark.range(5000).selectExpr("cast(id as int) k", "uuid() v")
+    wh.write_upsert(made, path, ["k"])
+    old = files_of(workdir)
+    r = wh.write_upsert(spark.createDataFrame([(7, "new"), (9000, "more")], "K int, v string"), path, ["K"])
+    assert (r.updated, r.inserted, r.target_after) == (1, 1, 5001)
+    assert wh.read(path).columns == ["k", "v"] and wh.read(path).count() == 5001
+    assert wh.read(path).where("k = 7").first().v == "new"
+    new = files_of(workdir)
+    assert len(old) > 50 and sum(old[f] != new.get(f) for f in old) <= 2
+    wh.write_append(spark.createDataFrame([(-1, "appended")], "k int, v string"), path)
+    # a wider key type names other folders, so the table is laid out anew
+    wh.write_upsert(spark.createDataFrame([(7, "wide"), (2**40, "big"), (-1, "found")], "k long, v string"), path, ["k"])
+    assert rows(wh.read(path).where("k in (7, -1) or k > 9999")) == [(-1, "found"), (7, "wide"), (2**40, "big")]
+    assert wh.read(path).count() == 5003
+
+
+@pytest.mark.parametrize("steps", range(9))
+def test_stopped_folder_swap_is_old_or_new(spark, workdir, monkeypatch, steps):
+    wh, path = table(spark, workdir)
+    old, new = [(1, "a", "p"), (2, "b", "q"), (3, "c", "r")], [(1, "A", "q"), (2, "b", "q"), (3, "C", "r")]
+    wh.write_full(spark.createDataFrame(old, "k int, v string, p string"), path, ["p"])
+    left, rename = [steps], fs.rename
+
+    def stopping(spark, src, dst):
+        if not left[0]:
+            raise OSError("stopped")
+        left[0] -= 1
+        rename(spark, src, dst)
+
+    monkeypatch.setattr(fs, "rename", stopping)
+    try:
+        wh.write_upsert(spark.createDataFrame([new[0], new[2]], "k int, v string, p string"), path, ["k"])
+    except OSError:
+        pass
+    monkeypatch.setattr(fs, "rename", rename)
+    expected = new if steps else old
+    assert rows(wh.read(path)) == expected
+    wh.recover(path)
+    assert rows(wh.read(path)) == expected and wh.read(path).count() == 3
+
+
+@pytest.mark.parametrize("first", [True, False])
+@pytest.mark.parametrize("stop", ["rename", "write_text"])
+def test_stopped_append_once_loses_nothing_on_replay(spark, workdir, monkeypatch, first, stop):
+    wh, path = table(spark, workdir)
+    if not first:
+        wh.write_append_once(spark.createDataFrame([(1,)], "k int"), path, "s-0001")
+    real = getattr(fs, stop)
+
+    def stopped(*args):
+        real(*args)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(fs, stop, stopped)
+    batch = spark.createDataFrame([(2, "new")], "k int, v string")
+    with pytest.raises(OSError):
+        wh.write_append_once(batch, path, "s-0002")
+    monkeypatch.setattr(fs, stop, real)
+    wh.write_append_once(batch, path, "s-0002")
+    assert rows(wh.read(path)) == ([] if first else [(1, None)]) + [(2, "new")]
