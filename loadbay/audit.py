@@ -135,6 +135,9 @@ def events_frame(spark: SparkSession, events: list[dict]) -> DataFrame:
     return spark.createDataFrame(rows, _RAW_EVENT_SCHEMA).selectExpr(*_EVENT_EXPRS)
 
 
+DRIFT_SCHEMA = "run_id string, config_id int, target_table string, column_name string, change string, old_type string, new_type string"
+
+
 class AuditLog:
     """Appends run events to an audit table held by a warehouse."""
 
@@ -149,6 +152,16 @@ class AuditLog:
     def read(self) -> DataFrame:
         return self.warehouse.read(self.path)
 
+    @property
+    def drift_path(self) -> str:
+        """The table beside the audit table that holds each run's schema drift."""
+        return f"{self.path}_drift"
+
+    def record_drift(self, run_id: str, config_id: int, target: str, changes: list[tuple]) -> None:
+        """Store the columns that a run found added, removed or retyped against its target."""
+        rows = [(run_id, config_id, target, *change) for change in changes]
+        self.warehouse.write_append(self.spark.createDataFrame(rows, DRIFT_SCHEMA), self.drift_path)
+
 
 # ---------------------------------------------------------------------------------------
 # Reports folded from events

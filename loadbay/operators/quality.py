@@ -147,6 +147,36 @@ def validate(
     return Validation(rows, keys, counters, added)
 
 
+def dropped_lines(
+    frame: DataFrame, keys: list[str], place: Column, values: list[str], within: list[str] | None = None
+) -> DataFrame:
+    """Every line that keep-last drops, with all its columns.
+
+    Adds ``reason`` (``null_key`` or ``replaced``), ``kept_place`` (the place of the line kept
+    for its key) and ``same_values`` (whether both agree in ``values``, compared as exact
+    text).  ``within`` names columns that set batches apart.  Lines are compared by digest
+    with one row per repeated key.  Keys that hold over a thousandth of all lines are fewer
+    than a thousand, so they are broadcast and their lines stay where they are.
+    """
+    text = lambda c: F.coalesce(F.concat(F.length(c), F.lit(":"), c), F.lit("-"))
+    digest = F.sha2(F.concat(F.lit(""), *[text(col(v).cast("string")) for v in values]), 256)
+    on = [*(within or []), *keys]
+    lines = frame.withColumns({"__loadbay_place": place, "__loadbay_digest": digest})
+    keyed = lines.where(~any_null(keys))
+    last = F.max(F.struct("__loadbay_place", "__loadbay_digest")).alias("__loadbay_last")
+    per_key = keyed.groupBy(*[col(c) for c in on]).agg(F.count(F.lit(1)).alias("__loadbay_n"), last).where("__loadbay_n > 1")
+    is_hot = F.col("__loadbay_n") > frame.count() / 1000
+    hot = F.broadcast(per_key.where(is_hot))
+    found = keyed.join(hot, on).unionByName(keyed.join(hot.select(*[col(c) for c in on]), on, "left_anti").join(per_key.where(~is_hot), on))
+    kept = F.col("__loadbay_last.__loadbay_place")
+    replaced = found.where(F.col("__loadbay_place") != kept).withColumns(
+        {"reason": F.lit("replaced"), "kept_place": kept, "same_values": F.col("__loadbay_digest") == F.col("__loadbay_last.__loadbay_digest")}
+    )
+    nulls = lines.where(any_null(keys)).withColumn("reason", F.lit("null_key"))
+    columns = [c for c in replaced.columns if not c.startswith("__loadbay") or c in frame.columns]
+    return replaced.select(*[col(c) for c in columns]).unionByName(nulls.select(*[col(c) for c in [*frame.columns, "reason"]]), allowMissingColumns=True)
+
+
 def payload(frame: DataFrame) -> DataFrame:
     """The batch without the loader's hidden helper columns."""
     return frame.select(*[col(c) for c in frame.columns if not c.startswith("__loadbay")])

@@ -98,7 +98,8 @@ def since_condition(frame: DataFrame, columns: list[str], values: list, inclusiv
         return F.lit(True)
     if len(columns) > 1 and columns[1].lower() not in present:
         columns, values = columns[:1], values[:1]
-    types = [frame.schema[c].dataType for c in columns]
+    by_name = {f.name.lower(): f.dataType for f in frame.schema.fields}
+    types = [by_name[c.lower()] for c in columns]
     texts = [str(v) if v is not None else None for v in values]
     valid = [t is not None and mark_literal(t, dt) is not None for t, dt in zip(texts, types)]
     if not valid[0]:

@@ -24,7 +24,7 @@ from loadbay.audit import AuditLog, event_row, new_run_id, utc_now
 from loadbay.functions.columns import ARRIVAL, col, observed, parse_key
 from loadbay.operators import watermark as wm
 from loadbay.operators.drift import check_drift, schema_drift
-from loadbay.operators.quality import payload, validate, validation_status
+from loadbay.operators.quality import dropped_lines, payload, validate, validation_status
 from loadbay.sinks import fs
 from loadbay.sinks.tables import EmptyBatchError, Warehouse, check_name_part
 from loadbay.sources.csv import CsvDialect, SourceMissingError, read_csv
@@ -137,6 +137,8 @@ class Loader:
     explicit schema for its CSV source: columns are matched to each file's header
     by name and the inference pass over the source is skipped.  ``single_line`` holds
     ids of configs whose CSV values never span lines; Spark then splits large files.
+    With ``keep_dropped`` a keyed load appends the lines it drops to the table
+    ``<target>_dropped``: every value as text, the reason and the line kept instead.
     """
 
     def __init__(
@@ -154,6 +156,7 @@ class Loader:
         block_drift: bool = False,
         schemas: dict | None = None,
         single_line: set[int] | None = None,
+        keep_dropped: bool = False,
     ):
         self.spark = spark
         self.warehouse = warehouse
@@ -168,6 +171,7 @@ class Loader:
         self.block_drift = block_drift
         self.schemas = schemas or {}
         self.single_line = single_line or set()
+        self.keep_dropped = keep_dropped
         # Appends to the audit table and rewrites of the config table are serialised
         # when several loads of a batch run at once.
         self.control_lock = threading.RLock()
@@ -296,6 +300,29 @@ class Loader:
         path = self.target_path(spec)
         self.warehouse.recover(path)
         frame = self.read_source(spec)
+        if not (self.keep_dropped and spec.keys):
+            return self._run_batch(spec, frame, path, run_id, write_token, skip_empty)
+        lines = f"{path}.__lines-{uuid.uuid4().hex}"  # the source is parsed once for both outputs
+        frame.write.parquet(lines)
+        try:
+            staged = self.spark.read.schema(frame.schema).parquet(lines)
+            self._keep_dropped(spec, staged, path, run_id)
+            return self._run_batch(spec, staged, path, run_id, write_token, skip_empty)
+        finally:
+            fs.delete(self.spark, lines)
+
+    def _keep_dropped(self, spec: LoadSpec, frame: DataFrame, path: str, run_id: str) -> None:
+        order = self.order_by.get(spec.config_id) or [ARRIVAL]
+        values = [c for c in frame.columns if not c.startswith("__loadbay")]
+        dropped = dropped_lines(frame, spec.keys, F.struct(*[col(c) for c in order]), values)
+        line = F.map_from_arrays(F.array(*map(F.lit, values)), F.array(*[col(c).cast("string") for c in values]))
+        columns = [F.lit(run_id).alias("run_id"), F.lit(spec.config_id).alias("config_id"), "reason", "same_values"]
+        places = [F.to_json(F.struct(*[col(c) for c in order])).alias("place"), F.to_json("kept_place").alias("kept_place")]
+        self.warehouse.write_append(dropped.select(*columns, *places, line.alias("line")), f"{path}_dropped")
+
+    def _run_batch(
+        self, spec: LoadSpec, frame: DataFrame, path: str, run_id: str, write_token: str | None, skip_empty: bool
+    ) -> RunResult:
         keys = spec.keys
         target_schema = None
         if self.warehouse.exists(path):
@@ -303,13 +330,17 @@ class Loader:
         if target_schema is not None:
             incoming = T.StructType([f for f in frame.schema.fields if not f.name.startswith("__loadbay")])
             drift = schema_drift(incoming, target_schema)
+            if drift and self.audit is not None:
+                with self.control_lock:
+                    self.audit.record_drift(run_id, spec.config_id, spec.target_name, drift)
             check_drift(drift, self.block_drift and spec.load_type != "full")
         order = self.order_by.get(spec.config_id)
         if order is None and ARRIVAL not in frame.columns and keys:
             raise ConfigError(f"source of config {spec.config_id} has no arrival order; give order_by for it")
         checked = validate(frame, keys, target_schema, order=[col(c) for c in order] if order else None)
         mark_cols = spec.mark_columns() if spec.load_type == "incremental" else []
-        mark_cols = [c for c in mark_cols if c.lower() in {x.lower() for x in frame.columns}]
+        spelled = {c.lower(): c for c in frame.columns}
+        mark_cols = [spelled[c.lower()] for c in mark_cols if c.lower() in spelled]
         mark_obs = None
         rows = checked.rows
         if mark_cols:
@@ -364,19 +395,20 @@ class Loader:
         """Store the new mark, or pair of marks, in the config table if it is later than the stored one."""
         if self.config_path is None or result.new_mark is None:
             return
-        dtype = schema[spec.incremental_key_1].dataType
+        types = {f.name.lower(): f.dataType for f in schema.fields}
+        dtype = types[spec.incremental_key_1.lower()]
         with self.control_lock:
-            self._store_mark(spec, schema, result, dtype)
+            self._store_mark(spec, result, dtype, types.get((spec.incremental_key_2 or "").lower()))
 
-    def _store_mark(self, spec: LoadSpec, schema: T.StructType, result: RunResult, dtype) -> None:
+    def _store_mark(self, spec: LoadSpec, result: RunResult, dtype: T.DataType, second: T.DataType | None) -> None:
         configs = self.warehouse.read(self.config_path)
-        second = schema[spec.incremental_key_2].dataType if spec.incremental_key_2 in schema.names else None
         later = wm.later_cursor(
             [F.col("incremental_value_1"), F.col("incremental_value_2")],
             [F.lit(result.new_mark), F.lit(result.new_mark_2).cast("string")],
             [dtype, second],
         )
-        hit = (F.col("config_id") == F.lit(spec.config_id)) & (F.col("target_table") == F.lit(spec.target_table)) & later
+        own_id = F.coalesce("config_id", F.lit(0))  # as normalised configs have it
+        hit = (own_id == F.lit(spec.config_id)) & (F.col("target_table") == F.lit(spec.target_table)) & later
         cols = {"incremental_value_1": F.when(hit, F.lit(result.new_mark)).otherwise(F.col("incremental_value_1"))}
         if second is not None:
             cols["incremental_value_2"] = F.when(hit, F.lit(result.new_mark_2)).otherwise(F.col("incremental_value_2"))
@@ -410,7 +442,8 @@ def run_batch(
     when nothing failed.  No active config is not an error.
     """
     batch_id = batch_id or str(uuid.uuid4())
-    dup = configs.groupBy("config_id").count().where(F.col("count") > 1).select("config_id").collect()
+    own_id = F.coalesce("config_id", F.lit(0)).alias("config_id")  # as normalised configs have it
+    dup = configs.groupBy(own_id).count().where(F.col("count") > 1).select("config_id").collect()
     loader.duplicate_ids = {r["config_id"] for r in dup}
     specs = [LoadSpec.from_row(r) for r in control.active(configs).collect()]
     lanes: dict[str, list[int]] = {}
@@ -472,8 +505,9 @@ def backfill(loader: Loader, spec: LoadSpec, progress_path: str, max_steps: int
 
     Finished dates are recorded in a progress table, so a run that stopped resumes
     at the first date not yet loaded; ``max_steps`` bounds the dates one call loads.
-    A date whose lines have no key stops the replay before it.  Returns the
-    progress rows of this config.
+    What a call is about to record is saved before it writes the target, so a stop
+    between the write and the record changes no count.  A date whose lines have no key
+    writes nothing.  Returns the progress rows of this config.
     """
     from loadbay.functions.columns import any_null
 
@@ -485,14 +519,18 @@ def backfill(loader: Loader, spec: LoadSpec, progress_path: str, max_steps: int
     done = {r["delivery_date"].isoformat() for r in wh.read(progress_path).where(mine).select("delivery_date").collect()}
     folder = f"{loader.landing_root}/{spec.source_path}"
     pending = [d for d in delivery_dates(spark, folder) if d not in done]
-    if max_steps is not None:
+    plan_path = f"{progress_path}_plan_{spec.config_id}"
+    planned = []
+    if wh.exists(plan_path):
+        planned = [r for r in wh.read(plan_path).where(mine).orderBy("delivery_date").collect() if r["delivery_date"].isoformat() not in done]
+    if planned:  # stopped before its dates were recorded
+        pending = [r["delivery_date"].isoformat() for r in planned]
+    elif max_steps is not None:
         pending = pending[:max_steps]
     if not pending:
         return wh.read(progress_path).where(mine)
 
     current = _current_spec(loader, spec)
-    keys = current.keys
-    mark_col = current.incremental_key_1
     target = loader.target_path(current)
     dialect = CsvDialect(
         delimiter=current.delimiter,
@@ -506,67 +544,65 @@ def backfill(loader: Loader, spec: LoadSpec, progress_path: str, max_steps: int
     lines.withColumn("__day", day).write.parquet(staged_path)
     try:
         staged = spark.read.parquet(staged_path)
-        per_day = staged.groupBy("__day").agg(
-            F.count(F.lit(1)).alias("source_count"), F.count_if(any_null(keys)).alias("rejected_records")
-        )
-        keyed = staged.where(~any_null(keys))
-        has_mark = bool(mark_col) and mark_col in staged.columns
-        per_key_day = keyed.groupBy("__day", *[col(k) for k in keys]).agg(
-            (F.max_by(col(mark_col), F.col(ARRIVAL)) if has_mark else F.lit(None)).alias("__mark")
-        )
-        seen = per_key_day.groupBy(*[col(k) for k in keys]).agg(F.min("__day").alias("__first"))
-        if wh.exists(target):
-            existing = wh.read(target).select(*[col(k) for k in keys]).distinct().withColumn("__old", F.lit(True))
-            seen = seen.join(existing, keys, "left")
-        else:
-            seen = seen.withColumn("__old", F.lit(None).cast("boolean"))
-        per_day_keys = per_key_day.join(seen, keys).groupBy("__day").agg(
-            F.count(F.lit(1)).alias("final_count"),
-            F.count_if((F.col("__first") == F.col("__day")) & F.col("__old").isNull()).alias("inserted"),
-            F.max("__mark").alias("__day_max"),
-        )
-        steps = per_day.join(per_day_keys, "__day", "left").orderBy("__day").collect()
-        mark_type = staged.schema[mark_col].dataType if has_mark else None
-        stop = next((i for i, r in enumerate(steps) if not r["final_count"]), None)
-        steps = steps if stop is None else steps[:stop]
-        rows = []
-        if steps:
-            days = [r["__day"] for r in steps]
-            batch = staged.where(F.col("__day").isin(days)).drop("__day")
+        steps = [tuple(r) for r in planned] or _replay_steps(wh, current, staged, target)
+        wh.write_full(spark.createDataFrame(steps, BACKFILL_SCHEMA), plan_path)
+        if not staged.where(~any_null(current.keys)).isEmpty():
             load_spec = LoadSpec(**{**asdict(current), "incremental_key_1": None, "incremental_key_2": None})
-            loader.sources[spec.config_id] = batch
+            loader.sources[spec.config_id] = staged.drop("__day")
             try:
                 result = loader.load(load_spec)
             finally:
                 loader.sources.pop(spec.config_id, None)
             if result.status != "success":
-                raise RuntimeError(f"backfill of {days[0]}..{days[-1]} failed: {result.error_message}")
-            target_rows = (result.target_rows or 0) - sum(r["inserted"] for r in steps)
-            mark = current.incremental_value_1
-            for r in steps:
-                if mark_type is not None and r["__day_max"] is not None:
-                    new = wm.mark_literal(_mark_text(r["__day_max"]), mark_type)
-                    old = wm.mark_literal(mark, mark_type)
-                    if old is None or (new is not None and new > old):
-                        mark = _mark_text(r["__day_max"])
-                target_rows += r["inserted"]
-                duplicates = r["source_count"] - r["rejected_records"] - r["final_count"]
-                rows.append((
-                    spec.config_id, spec.target_table, r["__day"], r["source_count"], r["rejected_records"],
-                    duplicates, r["inserted"], r["final_count"] - r["inserted"], target_rows, mark,
-                ))
-            if mark_type is not None and mark is not None:
-                loader.store_mark(spec, staged.schema, RunResult(config_id=spec.config_id, status="success", new_mark=mark))
-            wh.write_append(spark.createDataFrame(rows, BACKFILL_SCHEMA), progress_path)
+                raise RuntimeError(f"backfill of {pending[0]}..{pending[-1]} failed: {result.error_message}")
+            mark = steps[-1][-1]
+            if mark is not None and (current.incremental_key_1 or "").lower() in {c.lower() for c in staged.columns}:
+                loader.store_mark(current, staged.schema, RunResult(config_id=spec.config_id, status="success", new_mark=mark))
+        wh.write_append(spark.createDataFrame(steps, BACKFILL_SCHEMA), progress_path)
     finally:
         fs.delete(spark, staged_path)
-    if stop is not None:
-        raise EmptyBatchError(f"no line of {steps_day(stop, pending)} has a key; the replay stopped before it")
     return wh.read(progress_path).where(mine)
 
 
-def steps_day(index: int, pending: list[str]) -> str:
-    return pending[index] if index < len(pending) else "a date"
+def _replay_steps(wh: Warehouse, spec: LoadSpec, staged: DataFrame, target: str) -> list[tuple]:
+    """The progress row of each staged date, had the dates been loaded one after the other."""
+    from loadbay.functions.columns import any_null
+
+    keys = [col(k) for k in spec.keys]
+    types = {f.name.lower(): f.dataType for f in staged.schema.fields}
+    mark_type = types.get((spec.incremental_key_1 or "").lower())
+    per_day = staged.groupBy("__day").agg(
+        F.count(F.lit(1)).alias("source_count"), F.count_if(any_null(spec.keys)).alias("rejected_records")
+    )
+    mark_of = F.max_by(col(spec.incremental_key_1), F.col(ARRIVAL)) if mark_type is not None else F.lit(None)
+    per_key_day = staged.where(~any_null(spec.keys)).groupBy("__day", *keys).agg(mark_of.alias("__mark"))
+    seen = per_key_day.groupBy(*keys).agg(F.min("__day").alias("__first"))
+    target_rows = 0
+    if wh.exists(target):
+        target_rows = wh.count(target)
+        existing = wh.read(target).select(*keys).distinct().withColumn("__old", F.lit(True))
+        seen = seen.join(existing, spec.keys, "left")
+    else:
+        seen = seen.withColumn("__old", F.lit(None).cast("boolean"))
+    per_day_keys = per_key_day.join(seen, spec.keys).groupBy("__day").agg(
+        F.count(F.lit(1)).alias("final_count"),
+        F.count_if((F.col("__first") == F.col("__day")) & F.col("__old").isNull()).alias("inserted"),
+        F.max("__mark").alias("__day_max"),
+    )
+    rows = []
+    mark = spec.incremental_value_1
+    for r in per_day.join(per_day_keys, "__day", "left").orderBy("__day").collect():
+        if mark_type is not None and r["__day_max"] is not None:
+            new = wm.mark_literal(_mark_text(r["__day_max"]), mark_type)
+            old = wm.mark_literal(mark, mark_type)
+            if old is None or (new is not None and new > old):
+                mark = _mark_text(r["__day_max"])
+        final, inserted = r["final_count"] or 0, r["inserted"] or 0
+        target_rows += inserted
+        duplicates = r["source_count"] - r["rejected_records"] - final
+        rows.append((spec.config_id, spec.target_table, r["__day"], r["source_count"], r["rejected_records"],
+                     duplicates, inserted, final - inserted, target_rows, mark))
+    return rows
 
 
 def _mark_text(value) -> str:

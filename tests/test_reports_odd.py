@@ -6,6 +6,7 @@ import pytest
 
 from loadbay.plans import audit_reports as A
 from loadbay.plans import config_reports as C
+from loadbay.plans import history_reports as H
 from loadbay.plans import landing_reports as L
 from tests.compare import duck, same_rows
 
@@ -28,6 +29,9 @@ CASES = [
     (L.hot_keys, L.HOT_KEY_SQL),
     (L.file_inventory, L.FILE_INVENTORY_SQL),
     (L.header_conflicts, L.HEADER_CONFLICTS_SQL),
+    (H.dropped_feed_lines, H.DROPPED_LINES_SQL),
+    (H.customer_history, H.CUSTOMER_HISTORY_SQL),
+    (H.drift_history, H.DRIFT_HISTORY_SQL),
     (C.config_specs, C.CONFIG_NORMALIZE_SQL),
     (C.active_configs, C.CONFIG_ACTIVE_SQL),
     (C.config_problems, C.CONFIG_VALIDATION_SQL),
