@@ -42,95 +42,148 @@ _WIDE_SPACE = re.compile(r"[ \n]\s|[^\S \n][ \n]|^\s|\s\Z|^\Z").search
 """Finds blanks or line breaks that touch other white space or an end of the text."""
 
 
+_TAILED = re.compile(r"(\n?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]{1,3})").fullmatch
+"""A word of letters and the few symbols after it, which the tokenizer encodes apart."""
+
+
 class _Words(dict):
     """Numbers words in order of first sight and remembers those not encoded yet."""
 
-    def __init__(self, prefix: str):
-        super().__init__()
-        self.prefix, self.new = prefix, []
+    new: list[str]
 
     def __missing__(self, word: str) -> int:
         number = self[word] = len(self)
-        self.new.append(word if word[:1] == "\n" else self.prefix + word)
+        self.new.append(word)
         return number
 
 
 class _Pool:
-    """Ids of numbered words, end to end."""
-
-    def __init__(self, prefix: str):
-        self.words = _Words(prefix)
-        self.ids = np.empty(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 14, np.int64)
+    """Ids of numbered words; `prefix` stands before each word that starts no line."""
+
+    def __init__(self, prefix: str, words: list[str] | None = None, ids: np.ndarray | None = None, ends: np.ndarray | None = None):
+        words = words or []
+        ids = np.empty(0, np.uint32) if ids is None else ids
+        ends = np.empty(0, np.int64) if ends is None else ends
+        self.prefix = prefix
+        self.words = _Words(zip(words, range(len(words))))
+        self.words.new = []
+        self.chars = sum(map(len, words))
+        self.ids, self.used = ids, len(ids)
+        self.spans = np.stack([np.concatenate([[0], ends[:-1]])[: len(ends)], ends], axis=1).astype(np.int64)
+        self.seen = np.zeros(len(words), np.int64)
+        self.tails: dict[str, tuple[int, int]] = {}
+
+    @property
+    def held(self) -> int:
+        """About how many bytes the words and their ids take."""
+        return 150 * len(self.words) + 2 * self.chars + 4 * self.used
+
+    def repeated(self) -> _Pool:
+        """The words that were seen more than once since this pool was made."""
+        keep = np.flatnonzero(self.seen > 1)
+        names, spans = list(self.words), self.spans[keep]
+        return _Pool(self.prefix, [names[i] for i in keep.tolist()], _gathered(self.ids, spans), np.cumsum(spans[:, 1] - spans[:, 0]))
+
+    def count(self, numbers: np.ndarray) -> None:
+        self.seen += np.bincount(numbers, minlength=len(self.seen))
 
     def encode_new(self, tokenizer, token_bytes: np.ndarray) -> None:
         """Encode the words seen for the first time, as one long text where that is exact."""
         new = self.words.new
         if not new:
             return
+        first = len(self.words) - len(new)
+        tailed, stems, tails, plain, texts = [], [], [], [], []
+        spans = {}
+        for number, word in enumerate(new, first):  # stems that are new themselves join the end of the list
+            parts = _TAILED(word)
+            if parts:
+                tailed.append(number)
+                stems.append(self.words[parts[1]])
+                tails.append(self.tails.get(parts[2]) or self._add_tail(tokenizer, parts[2]))
+                continue
+            text = word if word[:1] == "\n" else self.prefix + word
+            # a word that ends in white space could merge with what follows it
+            if not text or text[-1].isspace() or (not self.prefix and text[0].isspace()):
+                spans[number] = self._add(tokenizer.encode(text, add_special_tokens=False).ids)
+            else:
+                plain.append(number)
+                texts.append(text)
         self.words.new = []
-        # a word that ends in white space could merge with what follows it
-        alone = {i for i, w in enumerate(new) if not w or w[-1].isspace() or (self.words.prefix == "" and w[0].isspace())}
-        glue = "" if self.words.prefix else "\n"
-        joined = [w for i, w in enumerate(new) if i not in alone]
-        ids = np.array(tokenizer.encode_batch_fast([glue.join(joined)], add_special_tokens=False)[0].ids, np.uint32)
-        ends = np.cumsum(token_bytes[ids])
-        sizes = np.fromiter((len(w.encode()) for w in joined), np.int64, len(joined))
-        stops = np.searchsorted(ends, np.cumsum(sizes + len(glue)) - len(glue), side="left") + 1
-        starts = np.concatenate([[0], stops[:-1] + len(glue)]).astype(np.int64)[: len(joined)]
-        found = iter(zip(starts.tolist(), stops.tolist()))
-        if alone or glue:
-            parts = []
-            for i, word in enumerate(new):
-                if i in alone:
-                    parts.append(np.array(tokenizer.encode(word, add_special_tokens=False).ids, np.uint32))
-                else:
-                    start, stop = next(found)
-                    parts.append(ids[start:stop])
-            lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-            ids = np.concatenate(parts)
-        else:
-            lengths = stops - starts
-        self._append(ids, lengths)
-
-    def _append(self, ids: np.ndarray, lengths: np.ndarray) -> None:
-        count = len(self.words)
-        first = count - len(lengths)
-        if count + 1 > len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros(count + 1, np.int64)])
-        used = int(self.ends[first])
-        self.ends[first + 1 : count + 1] = used + np.cumsum(lengths)
-        need = used + len(ids)
-        if need > len(self.ids):
-            self.ids = np.concatenate([self.ids[:used], np.empty(2 * need - used, np.uint32)])
-        self.ids[used:need] = ids
+        self.chars += sum(map(len, new))
+        self.spans = np.concatenate([self.spans, np.zeros((len(new), 2), np.int64)])
+        self.seen = np.concatenate([self.seen, np.zeros(len(new), np.int64)])
+        if spans:
+            self.spans[list(spans)] = list(spans.values())
+        if plain:
+            glue = "" if self.prefix else "\n"
+            ids = np.array(tokenizer.encode_batch_fast([glue.join(texts)], add_special_tokens=False)[0].ids, np.uint32)
+            sizes = np.fromiter((len(t.encode()) for t in texts), np.int64, len(texts))
+            stops = np.searchsorted(np.cumsum(token_bytes[ids]), np.cumsum(sizes + len(glue)) - len(glue), side="left") + 1
+            start, _ = self._add(ids)
+            self.spans[plain, 0] = start + np.concatenate([[0], stops[:-1] + len(glue)])
+            self.spans[plain, 1] = start + stops
+        if tailed:
+            pairs = np.stack([self.spans[stems], np.array(tails)], axis=1)
+            ends = np.cumsum((pairs[:, :, 1] - pairs[:, :, 0]).sum(axis=1))
+            start, _ = self._add(_gathered(self.ids, pairs.reshape(-1, 2)))
+            self.spans[tailed, 0] = start + np.concatenate([[0], ends[:-1]])
+            self.spans[tailed, 1] = start + ends
+
+    def _add_tail(self, tokenizer, tail: str) -> tuple[int, int]:
+        span = self.tails[tail] = self._add(tokenizer.encode(tail, add_special_tokens=False).ids)
+        return span
+
+    def _add(self, ids) -> tuple[int, int]:
+        """Append ids and tell where they lie."""
+        start, stop = self.used, self.used + len(ids)
+        if stop > len(self.ids):
+            self.ids = np.concatenate([self.ids[:start], np.empty(2 * stop - start, np.uint32)])
+        self.ids[start:stop] = ids
+        self.used = stop
+        return start, stop
+
+
+def _gathered(ids: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """The ids of all spans (start, stop), end to end."""
+    sizes = spans[:, 1] - spans[:, 0]
+    before = np.cumsum(sizes) - sizes
+    return ids[np.repeat(spans[:, 0] - before, sizes) + np.arange(int(sizes.sum()))]
 
 
 class WordEncoder:
     """Encodes texts exactly as the tokenizer does, without added special tokens.
 
-    `max_words` bounds the kept words; beyond it they are forgotten and learnt anew.
+    `max_bytes` bounds the memory of kept words.  Beyond it, words seen only once are
+    forgotten; if the others still take more than half of it, all are.
     """
 
-    def __init__(self, path: str, max_words: int = 300_000):
+    def __init__(self, path: str, max_bytes: int = 64 << 20):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.max_words = max_words
+        self.max_bytes = max_bytes
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():  # one character stands for one byte
             self.token_bytes[number] = len(token)
-        self._forget()
-
-    def _forget(self) -> None:
         self.heads, self.rest = _Pool(""), _Pool(" ")
 
+    @property
+    def held(self) -> int:
+        return self.heads.held + self.rest.held
+
+    def _make_room(self) -> None:
+        if self.held > self.max_bytes:
+            self.heads, self.rest = self.heads.repeated(), self.rest.repeated()
+            if self.held > self.max_bytes // 2:
+                self.heads, self.rest = _Pool(""), _Pool(" ")
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids (uint32) end to end and the number of ids of each text; None counts as empty."""
-        if len(self.rest.words) + len(self.heads.words) > self.max_words:
-            self._forget()
+        if not texts:
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         head, rest = self.heads.words.__getitem__, self.rest.words.__getitem__
         numbers, counts, heads = [], np.empty(len(texts), np.int64), np.empty(len(texts), np.int64)
         for i, text in enumerate(texts):
@@ -145,18 +198,16 @@ class WordEncoder:
             numbers.append(np.fromiter(map(rest, words), np.int64, len(words)))
         self.heads.encode_new(self.tokenizer, self.token_bytes)
         self.rest.encode_new(self.tokenizer, self.token_bytes)
+        which = np.concatenate(numbers)
+        self.heads.count(heads)
+        self.rest.count(which)
         # one pool after the other, so that a single gather fetches the ids of both
-        offset = int(self.heads.ends[len(self.heads.words)])
-        which = np.concatenate(numbers) if numbers else np.zeros(0, np.int64)
-        starts, ends = self.rest.ends[which] + offset, self.rest.ends[which + 1] + offset
+        spans = self.rest.spans[which] + self.heads.used
         first = np.cumsum(counts) - counts
-        starts[first], ends[first] = self.heads.ends[heads], self.heads.ends[heads + 1]
-        pool = np.concatenate([self.heads.ids[:offset], self.rest.ids[: self.rest.ends[len(self.rest.words)]]])
-        sizes = ends - starts
-        before = np.cumsum(sizes) - sizes
-        total = int(sizes.sum())
-        ids = pool[np.repeat(starts - before, sizes) + np.arange(total)]
-        return ids, np.add.reduceat(sizes, first) if len(texts) else np.zeros(0, np.int64)
+        spans[first] = self.heads.spans[heads]
+        ids = _gathered(np.concatenate([self.heads.ids[: self.heads.used], self.rest.ids[: self.rest.used]]), spans)
+        self._make_room()
+        return ids, np.add.reduceat(spans[:, 1] - spans[:, 0], first)
 
 
 def _joined(words: list[str]) -> list[str]:

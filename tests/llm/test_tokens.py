@@ -20,9 +20,9 @@ def tokenizer():
 
 def test_word_encoder_equals_library(tokenizer):
     rng = random.Random(5)
-    pieces = [" ", "\n", "\t", "'s", "ab", "Ab", "<|endoftext|>", "é", "12", ".", ",", "ing"]
+    pieces = [" ", "\n", "\t", "'s", "ab", "Ab", "ª", "!?", "<|endoftext|>", "é", "12", ".", ",", "ing"]
     texts = TEXTS + ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(3000)]
-    encoder = WordEncoder(default_tokenizer(), max_words=500)
+    encoder = WordEncoder(default_tokenizer(), max_bytes=100_000)
     for start in range(0, len(texts), 100):
         some = texts[start : start + 100]
         ids, counts = encoder.encode(some)
@@ -30,6 +30,17 @@ def test_word_encoder_equals_library(tokenizer):
         assert [x.tolist() for x in found] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in some]
 
 
+def test_kept_words_are_bounded_by_bytes(tokenizer):
+    rng = random.Random(6)
+    encoder = WordEncoder(default_tokenizer(), max_bytes=200_000)
+    for _ in range(20):
+        # made-up text without blanks: each document is one long word
+        texts = ["".join(chr(rng.randint(0x4E00, 0x5E00)) for _ in range(3000)) for _ in range(5)] + ["often seen, words."]
+        ids, counts = encoder.encode(texts)
+        assert np.split(ids, np.cumsum(counts)[:-1])[-1].tolist() == tokenizer.encode(texts[-1], add_special_tokens=False).ids
+        assert encoder.held <= 200_000
+
+
 @pytest.mark.parametrize("top", [1, 200, 50_000, 2**32])
 def test_blocks_round_trip(top):
     rng = np.random.default_rng(top)
