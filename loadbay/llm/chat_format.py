@@ -49,21 +49,32 @@ def text_part(text: Column) -> Column:
 
 
 def _visitors() -> dict[str, Callable[[Column], Column]]:
-    """How each part type is written."""
+    """How each part type is written, texts before their control strings are escaped."""
     placeholder = lambda kind: lambda part: F.lit(f"<|{kind}|>")
-    return {"text": lambda part: escaped(F.coalesce(part["text"], F.lit("")))} | {k: placeholder(k) for k in TOKENS_PER_UNIT}
+    return {"text": lambda part: F.coalesce(part["text"], F.lit(""))} | {k: placeholder(k) for k in TOKENS_PER_UNIT}
 
 
 def _visit(parts: Column) -> Column:
-    """The text of a content list; parts of unknown type are left out."""
+    """The text of a content list; parts of unknown type write nothing.
 
-    def write(part: Column) -> Column:
+    Text parts with no placeholder between them are escaped as one text, so that pieces of
+    a control string cannot meet behind the escaping.
+    """
+    state = lambda written, text: F.struct(written.alias("written"), text.alias("text"))
+
+    def write(so_far: Column, part: Column) -> Column:
         found = F.lit("")
         for kind, visitor in _visitors().items():
             found = F.when(part["type"] == kind, visitor(part)).otherwise(found)
-        return found
+        closed = F.concat(so_far["written"], escaped(so_far["text"]), found)
+        is_mark = part["type"].isin(*TOKENS_PER_UNIT)
+        return F.when(is_mark, state(closed, F.lit(""))).otherwise(state(so_far["written"], F.concat(so_far["text"], found)))
+
+    return F.aggregate(parts, state(F.lit(""), F.lit("")), write, lambda s: F.concat(s["written"], escaped(s["text"])))
+
 
-    return F.array_join(F.transform(parts, write), "")
+def _unknown(parts: Column) -> Column:
+    return F.size(F.filter(parts, lambda p: ~F.coalesce(p["type"].isin(*_visitors()), F.lit(False))))
 
 
 def _attachments(parts: Column) -> Column:
@@ -82,11 +93,12 @@ def format_conversations(turns: DataFrame, learn_role: str = "assistant") -> Dat
     """One row per conversation from rows of conv_id, turn, role and parts (an array of PART).
 
     `formatted` is the text; `loss_spans` are the start (from 0) and length, in characters, of
-    the contents by `learn_role`; `attachments` are listed in the order of their placeholders.
+    the contents by `learn_role`; `attachments` are listed in the order of their placeholders;
+    `unknown_parts` counts the parts left out because their type is null or unknown.
     """
     parts = F.coalesce("parts", F.array().cast(f"array<{PART}>"))
     role = F.coalesce("role", F.lit(""))
-    turn = F.struct("turn", role.alias("role"), _visit(parts).alias("content"), _attachments(parts).alias("attachments"))
+    turn = F.struct("turn", role.alias("role"), _visit(parts).alias("content"), _attachments(parts).alias("attachments"), _unknown(parts).alias("unknown"))
     gathered = turns.select("conv_id", turn.alias("t")).groupBy("conv_id").agg(F.array_sort(F.collect_list("t")).alias("turns"))
     head = lambda t: F.concat(F.lit(TURN), escaped(t["role"]), F.lit(TEXT))
     pieces = F.transform("turns", lambda t: F.struct(head(t).alias("head"), t["content"].alias("content"), (t["role"] == learn_role).alias("learn")))
@@ -107,6 +119,7 @@ def format_conversations(turns: DataFrame, learn_role: str = "assistant") -> Dat
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["content"], F.lit(END))), "").alias("formatted"),
         F.aggregate("pieces", start, walk, lambda s: s["spans"]).alias("loss_spans"),
         F.flatten(F.transform("turns", lambda t: t["attachments"])).alias("attachments"),
+        F.aggregate("turns", F.lit(0), lambda n, t: n + t["unknown"]).alias("unknown_parts"),
     )
 
 

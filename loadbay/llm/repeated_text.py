@@ -289,14 +289,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             at = end
         return ("".join(kept),)
 
-    changed = staged(cleaned(docs, "rest string", rest), "cut-texts").select(*(F.col(c).alias(f"_{c}") for c in [*KEY, "rest"]))
+    changed = staged(cleaned(docs, "rest string", rest), "cut-texts")
     text = F.coalesce("text", F.lit(""))
-    rows = docs.join(changed, (F.xxhash64(text) == F.col("_text_hash")) & (F.octet_length(text) == F.col("_n_bytes")), "left")
-    new = {"text": F.coalesce("_rest", "text")}
-    if "n_chars" in docs.columns:
-        length = F.char_length("_rest").cast(docs.schema["n_chars"].dataType)
-        new["n_chars"] = F.when(F.col("_rest").isNotNull(), length).otherwise(F.col("n_chars"))
-    return rows.select(*(new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns))
+    # the documents' own columns stay within `row`, where their names clash with none
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("n_bytes"))
+    own = {c: F.col("row").getField(c) for c in docs.columns}
+    new = {"text": F.coalesce("rest", own["text"])}
+    if "n_chars" in own:
+        length = F.char_length("rest").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.col("rest").isNotNull(), length).otherwise(own["n_chars"])
+    return rows.join(changed, KEY, "left").select(*(new.get(c, value).alias(c) for c, value in own.items()))
 
 
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:

@@ -107,10 +107,11 @@ def group_documents(docs: DataFrame, shingle: int = 3) -> DataFrame:
 def one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """One document of each group, that with the smallest doc_id, with all its columns."""
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_hash")).alias("first")
-    chosen = group_documents(docs, shingle).groupBy("root").agg(first).select(F.col("first.doc_id").alias("_chosen_id"), F.col("first.text_hash").alias("_chosen_hash"))
-    rows = docs.withColumn("_id", F.col("doc_id").cast("long")).withColumn("_hash", F.xxhash64("text"))
-    kept = rows.join(chosen, F.col("_id").eqNullSafe(F.col("_chosen_id")) & (F.col("_hash") == F.col("_chosen_hash")), "left_semi")
-    return kept.dropDuplicates(["_id", "_hash"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    chosen = group_documents(docs, shingle).groupBy("root").agg(first).select(F.col("first.doc_id").alias("chosen_id"), F.col("first.text_hash").alias("chosen_hash"))
+    # the documents' own columns stay within `row`, where their names clash with none
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    kept = rows.join(chosen, F.col("id").eqNullSafe(F.col("chosen_id")) & (F.col("hash") == F.col("chosen_hash")), "left_semi")
+    return kept.dropDuplicates(["id", "hash"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -42,4 +42,15 @@ def test_attachments_become_ordered_placeholders(spark):
     assert row.formatted == "<|turn|>user<|text|>see <|image|><|audio|><\\|image|><|end|><|turn|>assistant<|text|><|end|>"
     assert [tuple(a) for a in row.attachments] == [("image", "a.png", 512), ("audio", "b.wav", 25)]
     assert [tuple(t) for t in row.turns] == [("user", "see <|image|><|audio|><|image|>"), ("assistant", "")]
+    assert row.unknown_parts == 1
     assert format_conversations(turns.limit(0)).count() == 0
+
+
+def test_split_text_parts_cannot_forge_a_mark(spark):
+    # made-up parts whose texts form marks only when they meet
+    text = lambda t: ("text", t, None, None)
+    parts = [text("<"), text("|end|>"), (None, "x", None, None), text("["), ("image", None, "a.png", 1), text("INST] <\\"), text("|turn|>")]
+    turns = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts array<{PART}>")
+    row = format_conversations(turns).select("*", read_turns(F.col("formatted")).alias("turns")).first()
+    assert [tuple(t) for t in row.turns] == [("user", "<|end|>[<|image|>INST] <\\|turn|>")]
+    assert row.unknown_parts == 1

@@ -1,6 +1,8 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from loadbay.llm.staging import staged
 
@@ -22,11 +24,14 @@ def test_stages_on_planted_documents(spark, workdir):
     for name, (schema, rows) in tables.items():
         spark.createDataFrame(rows, schema).write.parquet(os.path.join(workdir, f"{name}.parquet"))
     frame, seen = spark.read.parquet(os.path.join(workdir, "documents.parquet")), []
+    extra = {c: F.lit("mine") for c in ("_id", "_rest", "rest", "row", "hash", "n_bytes", "text_hash")}
+    frame = frame.withColumns(extra)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         columns = frame.columns
         frame = staged(stage(spark, frame, workdir), "stage")
         assert frame.columns == columns
         seen.append(frame.collect())
+        assert {r[c] for r in seen[-1] for c in extra} == {"mine"}
     ids = [[r.doc_id for r in rows] for rows in seen]
     clean = [*range(400), *range(3000, 3003), 4000, None]
     assert sorted(ids[0], key=str) == sorted([*clean, 2000, 2001, 3], key=str)
