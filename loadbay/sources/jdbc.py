@@ -33,7 +33,7 @@ def read_jdbc(
     bounds_query = f"SELECT MIN({_quote(partition_column)}) AS lo, MAX({_quote(partition_column)}) AS hi FROM {table}"
     reader = spark.read.format("jdbc").option("url", url).options(**props)
     lo, hi = reader.option("query", bounds_query).load().collect()[0]
-    if lo is None:
+    if lo is None or lo == hi:
         frame = spark.read.format("jdbc").option("url", url).options(**props).option("dbtable", table).load()
     else:
         frame = (
@@ -43,7 +43,7 @@ def read_jdbc(
             .option("dbtable", table)
             .option("partitionColumn", partition_column)
             .option("lowerBound", str(lo))
-            .option("upperBound", str(hi if hi > lo else lo + 1))
+            .option("upperBound", str(hi))
             .option("numPartitions", str(max(1, int(num_partitions))))
             .load()
         )
