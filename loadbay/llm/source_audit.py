@@ -1,8 +1,9 @@
 """How far the word use of each source departs from its language's and from other sources'.
 
-Per language, CountVectorizer with a least document count and no upper limit of the
-vocabulary turns documents into sparse term counts; terms carry their language, so one
-vocabulary serves all.  Vectors are summed per (language, source), and smoothed shares of the
+Per language, CountVectorizer turns documents into sparse term counts, over a vocabulary with
+a least document count and no upper limit; terms carry their language, so one vocabulary
+serves all.  Tasks count their documents per term first, so the exchange that finds the
+vocabulary carries each term once a task, not once a document.  Vectors are summed per (language, source), and smoothed shares of the
 sums are compared as integers, so results are exact.  Pairs of sources are compared on the
 terms that either uses; the others add the same amount each and are counted, not visited.
 Vocabularies of many terms are taken in slices, whose sums add up, so what CountVectorizer
@@ -16,12 +17,14 @@ other columns are ignored, and an empty table gives no rows.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,8 +40,8 @@ _TERM_BYTES = bytes(b if b >= 128 else b | 32 if chr(b).isalpha() else 32 for b
 TERMS = "source string, terms array<string>"
 
 
-def _terms(batches: Iterator[pa.RecordBatch], choose) -> Iterator[pa.RecordBatch]:
-    """Per row its source and, of its terms, those that `choose(tag, terms)` returns, each after its language and a blank."""
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per row its source and its terms, each after its language and a blank."""
     for batch in batches:
         for start, stop in text_runs(batch.column("text")):
             rows = batch.slice(start, stop - start)
@@ -46,7 +49,7 @@ def _terms(batches: Iterator[pa.RecordBatch], choose) -> Iterator[pa.RecordBatch
             pieces, sizes, counts = [], [np.zeros(1, np.int32)], [0]
             for text, lang in zip(texts, langs):
                 tag = lang + b" "
-                found = choose(tag, text.translate(_TERM_BYTES).split())
+                found = text.translate(_TERM_BYTES).split()
                 counts.append(len(found))
                 if found:
                     pieces.append(tag + tag.join(found))
@@ -57,31 +60,39 @@ def _terms(batches: Iterator[pa.RecordBatch], choose) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([rows.column("source"), lists], names=["source", "terms"])
 
 
-def _all_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _terms(batches, lambda tag, terms: terms)
+def _document_counts(terms_at_once: int = 1_000_000, bytes_at_once: int = 256 << 20):
+    """A function for mapInArrow: terms, each after its language and a blank, and in how many documents each is.
 
-
-def _sightings(least_docs: int, limit: int = 1_000_000):
-    """A function for mapInArrow: each document's distinct terms, without those that its task met in `least_docs` others.
-
-    Which terms are in `least_docs` documents stays the same, with far fewer terms to count.
+    A term may come several times, with counts that add up: what a task holds is given out
+    once it has that many terms, or came from that many bytes of text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[bytes, dict[bytes, int]] = {}
+        held: dict[bytes, Counter] = {}
+        read = 0
+        for batch in batches:
+            for start, stop in text_runs(batch.column("text")):
+                rows = batch.slice(start, stop - start)
+                texts, langs = (rows.column(name).cast(pa.binary()).to_pylist() for name in ("text", "lang"))
+                for text, lang in zip(texts, langs):
+                    if lang not in held:
+                        held[lang] = Counter()
+                    held[lang].update(set(text.translate(_TERM_BYTES).split()))
+                    read += len(text)
+                    if read > bytes_at_once or sum(map(len, held.values())) > terms_at_once:
+                        yield from _counted(held)
+                        held, read = {}, 0
+        yield from _counted(held)
 
-        def choose(tag: bytes, terms: list[bytes]) -> list[bytes]:
-            if sum(map(len, seen.values())) > limit:
-                seen.clear()
-            times = seen.setdefault(tag, {})
-            found = [t for t in set(terms) if times.get(t, 0) < least_docs]
-            for term in found:
-                times[term] = times.get(term, 0) + 1
-            return found
+    return run
 
-        return _terms(batches, choose)
 
-    return run
+def _counted(held: dict[bytes, Counter], rows: int = 100_000) -> Iterator[pa.RecordBatch]:
+    for lang, counts in held.items():
+        pairs = iter(counts.items())
+        while some := list(islice(pairs, rows)):
+            terms = pa.array([lang + b" " + term for term, _ in some], pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([terms, pa.array([n for _, n in some], pa.int64())], names=["term", "n"])
 
 
 def _vector_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,17 +127,17 @@ def _slices(sizes: dict[int, int], limit: int) -> list[list[int]]:
 def source_counts(docs: DataFrame, least_docs: int, vocabulary: int = VOCABULARY) -> DataFrame:
     """Occurrences n per lang, source and term of the terms in at least `least_docs` documents of the language."""
     spark = docs.sparkSession
-    sightings = staged(docs.mapInArrow(_sightings(least_docs), TERMS), "term-sightings")
-    kept = sightings.select(F.explode("terms").alias("term")).groupBy("term").count().where(F.col("count") >= least_docs)
-    sizes = {r.bin: r["count"] for r in kept.groupBy(_bin(F.col("term")).alias("bin")).count().collect()}
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(least_docs), vocabSize=2**31 - 1)
+    found = docs.mapInArrow(_document_counts(), "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    kept = staged(found.where(F.col("n") >= least_docs).select("term", _bin(F.col("term")).alias("bin")), "kept-terms")
+    sizes = {r.bin: r["count"] for r in kept.groupBy("bin").count().collect()}
     parts = []
     for bins in _slices(sizes, vocabulary):
-        own = F.col("terms") if len(bins) == len(sizes) else F.filter("terms", lambda t: _bin(t).isin(bins))
-        model = vectorizer.fit(sightings.select(own.alias("terms")))
-        tags, _, terms = zip(*(t.rpartition(" ") for t in model.vocabulary))
+        own = kept if len(bins) == len(sizes) else kept.where(F.col("bin").isin(bins))
+        words = own.select("term").toArrow().column("term").to_pylist()
+        model = CountVectorizerModel.from_vocabulary(words, inputCol="terms", outputCol="counts")
+        tags, _, terms = zip(*(t.rpartition(" ") for t in words))
         names = pa.table({"place": range(len(terms)), "lang": tags, "term": terms})
-        vectors = model.transform(docs.mapInArrow(_all_terms, TERMS)).select("source", "counts")
+        vectors = model.transform(docs.mapInArrow(_terms, TERMS)).select("source", "counts")
         sums = vectors.mapInArrow(_vector_sums, "source string, place long, n long").groupBy("source", "place").agg(F.sum("n").alias("n"))
         parts.append(sums.join(spark.createDataFrame(names), "place").select("lang", "source", "term", "n"))
     none = spark.createDataFrame([], "lang string, source string, term string, n long")
