@@ -7,11 +7,15 @@ DataFrame.  A line's folder is the source_path of its file in landing_files.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import ARRIVAL, sql_type_name
+from loadbay.functions.columns import ARRIVAL, col, sql_type_name
 from loadbay.operators.quality import duplicate_counts, keep_last, keep_newest, reject_null_keys
+from loadbay.sources.csv import CsvDialect, read_csv, spans_lines
 
 # Key column of each line table.
 FEED_KEYS = {"txn_feed": "txn_id", "customer_feed": "customer_id", "product_feed": "product_id"}
@@ -32,6 +36,25 @@ def keyed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.join(files, "file_path").select("source_path", "key")
 
 
+def line_break_report(spark: SparkSession, sources: dict[str, list[tuple[str | list[str], CsvDialect]]]) -> DataFrame:
+    """Per source: whether it needs multi-line reading, its rows with line breaks in a value, and all its rows.
+
+    A source is one or more sets of files, each with its dialect.  Only sources that need it are
+    read with multi-line on, which keeps Spark from splitting their files.
+    """
+    parts = []
+    for name, sets in sources.items():
+        multiline = any(spans_lines(spark, paths, dialect) for paths, dialect in sets)
+        for paths, dialect in sets:
+            text = replace(dialect, multiline=multiline, infer_schema=False)
+            rows = read_csv(spark, paths, text, arrival=False).frame
+            broken = F.coalesce(F.concat_ws("", *[col(c) for c in rows.columns]).rlike("[\\n\\r]"), F.lit(False))
+            parts.append(rows.select(F.lit(name).alias("source_path"), broken.alias("broken")))
+    found = reduce(DataFrame.union, parts, spark.createDataFrame([], "source_path string, broken boolean"))
+    breaks = F.count_if("broken")
+    return found.groupBy("source_path").agg((breaks > 0).alias("multiline"), breaks.alias("lines_with_breaks"), F.count(F.lit(1)).alias("rows_read"))
+
+
 def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per folder: lines, NULL keys, removed duplicates and distinct keys."""
     return duplicate_counts(keyed_lines(spark, tables_dir), ["source_path"], F.col("key"))

@@ -137,6 +137,8 @@ class Loader:
     explicit schema for its CSV source: columns are matched to each file's header
     by name and the inference pass over the source is skipped.  ``single_line`` holds
     ids of configs whose CSV values never span lines; Spark then splits large files.
+    With ``find_line_breaks`` each other CSV folder is looked through first, and only one
+    whose values hold line breaks is read without splits.
     With ``keep_dropped`` a keyed load appends the lines it drops to the table
     ``<target>_dropped``: every value as text, the reason and the line kept instead.
     """
@@ -157,6 +159,7 @@ class Loader:
         schemas: dict | None = None,
         single_line: set[int] | None = None,
         keep_dropped: bool = False,
+        find_line_breaks: bool = False,
     ):
         self.spark = spark
         self.warehouse = warehouse
@@ -172,6 +175,7 @@ class Loader:
         self.schemas = schemas or {}
         self.single_line = single_line or set()
         self.keep_dropped = keep_dropped
+        self.find_line_breaks = find_line_breaks
         # Appends to the audit table and rewrites of the config table are serialised
         # when several loads of a batch run at once.
         self.control_lock = threading.RLock()
@@ -226,7 +230,7 @@ class Loader:
                 delimiter=spec.delimiter,
                 header=spec.header_flag.strip().lower() == "true",
                 infer_schema=spec.infer_schema.strip().lower() == "true",
-                multiline=spec.config_id not in self.single_line,
+                multiline=False if spec.config_id in self.single_line else None if self.find_line_breaks else True,
             )
             return read_csv(self.spark, path, dialect, schema=self.schemas.get(spec.config_id), where=where).frame
         frame = read_parquet(self.spark, path) if kind == "parquet" else read_json(self.spark, path)

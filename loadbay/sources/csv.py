@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import csv as _csv
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import quote
 
 import pandas as pd
@@ -47,7 +48,8 @@ class CsvDialect:
     header: bool = True
     infer_schema: bool = True
     null_value: str = "null"
-    multiline: bool = True
+    multiline: bool | None = True
+    """Whether values may span lines; None looks through the files first (see `spans_lines`)."""
     quote: str = '"'
     escape: str = '"'
     encoding: str = "UTF-8"
@@ -130,6 +132,27 @@ def _arrow_uri(uri: str) -> str:
     return scheme + colon + quote(rest)
 
 
+def spans_lines(spark: SparkSession, paths: str | list[str], dialect: CsvDialect | None = None) -> bool:
+    """Whether a quoted value in the files under ``paths`` may hold a line break.
+
+    A value that goes on in the next line leaves its first line with an odd number of quotes,
+    so files are read as plain lines, in splits, up to the first such line.  A stray quote
+    counts as well: the answer may be a needless yes, never a wrong no.  Encodings that the
+    line reader does not know give yes.
+    """
+    dialect = dialect or CsvDialect()
+    if dialect.encoding.upper() not in ("UTF-8", "UTF8", "US-ASCII", "ISO-8859-1"):
+        return True
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if dialect.glob:
+        reader = reader.option("pathGlobFilter", dialect.glob)
+    line = F.col("value")
+    if dialect.escape != dialect.quote:  # an escaped character, quotes included, neither opens nor closes a value
+        line = F.regexp_replace(line, F.lit(re.escape(dialect.escape) + "."), F.lit(""))
+    quotes = F.length(line) - F.length(F.replace(line, F.lit(dialect.quote), F.lit("")))
+    return not reader.text(paths).where(quotes % (2 * len(dialect.quote)) != 0).isEmpty()
+
+
 def file_headers(spark: SparkSession, files: DataFrame, dialect: CsvDialect) -> DataFrame:
     """(path, header) for each file; header is NULL for an empty file."""
     schema = "path string, header array<string>"
@@ -202,6 +225,8 @@ def read_csv(
         raise
     if not listing:
         raise SourceMissingError(f"source folder {paths} holds no files")
+    if dialect.multiline is None:
+        dialect = replace(dialect, multiline=spans_lines(spark, paths, dialect))
 
     groups: dict[tuple, list[str]] = {}
     for path, header in listing:

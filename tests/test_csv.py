@@ -3,7 +3,7 @@ from pyspark.sql import types as T
 
 from loadbay.functions.columns import ARRIVAL
 from loadbay.sources.csv import (
-    LINE, CsvDialect, SourceMissingError, read_csv, with_line_numbers,
+    LINE, CsvDialect, SourceMissingError, read_csv, spans_lines, with_line_numbers,
 )
 from tests.conftest import write_file
 
@@ -109,3 +109,28 @@ def test_disputed_type_keeps_the_text(spark, workdir):
 def test_file_names_with_blanks_and_signs(spark, workdir):
     write_file(workdir, "f/day 1/a b+c.csv", "k,v\n1,a\n")
     assert rows(read_csv(spark, workdir + "/f").frame, "k", "v") == [(1, "a")]
+
+
+def test_line_breaks_inside_quotes_are_found(spark, workdir):
+    write_file(workdir, "plain/a.csv", 'k,v\r\n1,"say ""hi"""\r\n2,""\r\n')
+    write_file(workdir, "lf/a.csv", 'k,v\n1,"a\nb"\n')
+    write_file(workdir, "cr/a.csv", 'k,v\n1,"a\rb"\n')
+    write_file(workdir, "slash/a.csv", 'k,v\n1,"a\\"\nb"\n')
+    found = {f: spans_lines(spark, f"{workdir}/{f}") for f in ("plain", "lf", "cr")}
+    assert found == {"plain": False, "lf": True, "cr": True}
+    assert spans_lines(spark, workdir + "/slash", CsvDialect(escape="\\"))
+    for folder, values in (("plain", ['say "hi"', ""]), ("lf", ["a\nb"])):
+        frame = read_csv(spark, f"{workdir}/{folder}", CsvDialect(multiline=None)).frame
+        assert [r.v for r in frame.orderBy("k").collect()] == values
+
+
+def test_large_file_without_line_breaks_is_split(spark, workdir):
+    write_file(workdir, "f/a.csv", "k,v\n" + "".join(f'{i},"value {i}"\n' for i in range(50_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        frame = read_csv(spark, workdir + "/f", CsvDialect(multiline=None, infer_schema=False)).frame
+        assert frame.count() == 50_000
+        assert frame.rdd.getNumPartitions() > 3
+        assert read_csv(spark, workdir + "/f", CsvDialect(infer_schema=False)).frame.rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
