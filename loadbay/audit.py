@@ -149,6 +149,11 @@ class AuditLog:
     def append(self, *events: dict) -> None:
         self.warehouse.write_append(events_frame(self.spark, list(events)), self.path)
 
+    def append_events(self, events: DataFrame) -> None:
+        """Append a table of events, such as another loader's, with their computed fields."""
+        fields = event_fields(events)
+        self.warehouse.write_append(fields.select(*[F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA if f.name in fields.columns]), self.path)
+
     def read(self) -> DataFrame:
         return self.warehouse.read(self.path)
 
@@ -183,11 +188,11 @@ def runs(audit: DataFrame) -> DataFrame:
     return fold_events(distinct_events(audit))
 
 
-def fold_events(ev: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+def fold_events(ev: DataFrame) -> DataFrame:
     """Fold events into one row per run; repeated events fold to the same row.
 
-    Works on a stream as well: the fold is a grouped max, so a streaming query keeps
-    one state row per run and tolerates repeated and out-of-order events.
+    Events may come in any order.  Folding ``events_of`` folded rows again with later events
+    gives what folding all events at once would.
     """
     is_start = F.col("status") == "started"
     is_end = F.col("status").isin(*END_STATUSES)
@@ -221,7 +226,7 @@ def fold_events(ev: DataFrame, extra_keys: list[str] | None = None) -> DataFrame
             ),
         )
     ).alias("e")
-    folded = ev.groupBy("run_id", *(extra_keys or [])).agg(start, end)
+    folded = ev.groupBy("run_id").agg(start, end)
     return folded.select(
         "run_id",
         F.coalesce(F.col("s.batch_id"), F.col("e.batch_id")).alias("batch_id"),
@@ -240,6 +245,13 @@ def fold_events(ev: DataFrame, extra_keys: list[str] | None = None) -> DataFrame
     )
 
 
+def events_of(folded: DataFrame) -> DataFrame:
+    """The start and end events that folded runs stand for."""
+    start = F.when(F.col("has_start"), F.lit("started"))
+    end = F.when(F.col("outcome").isin(*END_STATUSES), F.col("outcome"))
+    return folded.withColumn("status", F.explode(F.array_compact(F.array(start, end)))).drop("has_start", "outcome")
+
+
 def unfinished_runs(audit: DataFrame) -> DataFrame:
     """Runs with a start event and no end event, such as crashed or killed loads."""
     r = runs(audit)

@@ -20,8 +20,13 @@ from loadbay.operators.drift import added_columns
 RANK = "__loadbay_rank"
 
 
-def reject_null_keys(frame: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key has no NULL part; without a key, every row."""
+def reject_null_keys(frame: DataFrame, keys: list[str], dropped: Observation | None = None) -> DataFrame:
+    """Rows whose key has no NULL part; without a key, every row.
+
+    ``dropped`` takes the number of dropped rows, as ``null_keys``, once the result is evaluated.
+    """
+    if dropped is not None:
+        frame = frame.observe(dropped, F.count_if(any_null(keys)).alias("null_keys"))
     if not keys:
         return frame
     return frame.where(~any_null(keys))
@@ -131,7 +136,11 @@ def validate(
     rank_parts = [col(b).alias(f"__by{i}") for i, b in enumerate(newest_by or [])]
     rank_parts += [o.alias(f"__o{i}") for i, o in enumerate(order)]
     names = frame.columns
-    best = F.max(F.struct(F.struct(*rank_parts).alias("rank"), F.struct(*[col(c) for c in names]).alias("row")))
+    rank, row = F.struct(*rank_parts), F.struct(*[col(c) for c in names])
+    if _has_map(frame.schema):  # maps have no order, so such rows are chosen by rank alone
+        best = F.struct(F.max_by(row, rank).alias("row"))
+    else:
+        best = F.max(F.struct(rank.alias("rank"), row.alias("row")))
     null_key = any_null(keys)
     salt = F.when(null_key, F.monotonically_increasing_id()).alias("__loadbay_salt")
     folded = frame.groupBy(*[col(k) for k in keys], salt).agg(
@@ -147,6 +156,14 @@ def validate(
     return Validation(rows, keys, counters, added)
 
 
+def _has_map(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.StructType):
+        return any(_has_map(f.dataType) for f in data_type.fields)
+    if isinstance(data_type, T.ArrayType):
+        return _has_map(data_type.elementType)
+    return isinstance(data_type, T.MapType)
+
+
 def dropped_lines(
     frame: DataFrame, keys: list[str], place: Column, values: list[str], within: list[str] | None = None
 ) -> DataFrame:

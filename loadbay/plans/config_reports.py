@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as _T
 
 from loadbay import control
-from loadbay.functions.columns import ARRIVAL, parse_key, sql_type_name
+from loadbay.functions.columns import col, parse_key, sql_type_name, text_of
 from loadbay.operators import watermark as wm
-from loadbay.operators.quality import keep_last, reject_null_keys
 from loadbay.plans.landing_reports import folder_feeds, table
+from loadbay.sinks.tables import Warehouse
 
 
 def configs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def batch_maxima(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per incremental config row: its mark column and the batch maximum as text.
 
     The batch is the config's folder after validation (no NULL key part, the last
-    line per key in (file_path, line_no) order).  Configs sharing a folder and key
-    share one deduplication; the plan is one job over the feeds.
+    line per key in (file_path, line_no) order).  Each feed is read once, for all folders
+    and keys that configs name.
     """
     specs = (
         control.normalize(configs(spark, tables_dir))
@@ -50,69 +50,65 @@ def batch_maxima(spark: SparkSession, tables_dir: str) -> DataFrame:
         .collect()
     )
     feed_of = {r["source_path"]: r["feed"] for r in folder_feeds(spark, tables_dir).collect()}
-    groups: dict[tuple, list] = {}
-    for s in specs:
-        keys = parse_key(s["primary_key"])
-        feed = feed_of.get(s["source_path"])
-        if not keys or feed is None:
-            continue
-        groups.setdefault((feed, s["source_path"], tuple(keys)), []).append(s)
     files = table(spark, tables_dir, "landing_files").select("file_path", "source_path")
-    parts = []
-    for (feed, folder, keys), members in groups.items():
+    out = spark.createDataFrame([], "config_id int, target_table string, mark_column string, mark_type string, batch_max string")
+    for feed in sorted(set(feed_of.values())):
         lines = table(spark, tables_dir, feed)
         names = {c.lower(): c for c in lines.columns}
-        if any(k.lower() not in names for k in keys):
-            continue
-        lines = lines.join(files.where(F.col("source_path") == folder).select("file_path"), "file_path")
-        lines = lines.withColumn(ARRIVAL, F.struct("file_path", "line_no"))
-        rows = keep_last(reject_null_keys(lines, list(keys)), list(keys))
-        marks = sorted({m["incremental_key_1"] for m in members if m["incremental_key_1"].lower() in names})
-        if not marks:
-            continue
-        agg = rows.agg(*[wm.batch_max(rows, names[m.lower()]).alias(f"m{i}") for i, m in enumerate(marks)])
-        for m in members:
-            mark = m["incremental_key_1"]
-            if mark not in marks:
-                continue
-            i = marks.index(mark)
-            parts.append(
-                agg.select(
-                    F.lit(m["config_id"]).cast("int").alias("config_id"),
-                    F.lit(m["target_table"]).alias("target_table"),
-                    F.lit(mark).alias("mark_column"),
-                    F.lit(sql_type_name(lines.schema[names[mark.lower()]].dataType)).alias("mark_type"),
-                    F.col(f"m{i}").alias("batch_max"),
-                )
-            )
-    if not parts:
-        return spark.createDataFrame([], "config_id int, target_table string, mark_column string, mark_type string, batch_max string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        wanted = []
+        for s in specs:
+            keys = [names.get(k.lower()) for k in parse_key(s["primary_key"])]
+            mark = names.get(s["incremental_key_1"].lower())
+            if feed_of.get(s["source_path"]) == feed and keys and None not in keys and mark:
+                wanted.append((s["config_id"], s["target_table"], s["source_path"], s["incremental_key_1"], mark, ",".join(keys)))
+        if wanted:
+            members = spark.createDataFrame(wanted, "config_id int, target_table string, source_path string, mark_column string, mark string, keys string")
+            out = out.unionByName(_feed_maxima(lines.join(files, "file_path"), members, sorted({w[4] for w in wanted}), sorted({w[5] for w in wanted})))
     return out
 
 
+def _feed_maxima(lines: DataFrame, members: DataFrame, marks: list[str], key_lists: list[str]) -> DataFrame:
+    """The maxima of all `members` in one grouped pass: lines meet once for each key that their folder is loaded by."""
+    key = F.coalesce(*[F.when(F.col("keys") == k, F.array(*[col(c).cast("string") for c in k.split(",")])) for k in key_lists])
+    keyed = lines.join(F.broadcast(members.select("source_path", "keys").distinct()), "source_path").withColumn("key", key)
+    last = F.max_by(F.struct(*[col(m) for m in marks]), F.struct("file_path", "line_no")).alias("last")
+    rows = keyed.where(~F.exists("key", F.isnull)).groupBy("source_path", "keys", "key").agg(last)
+    types = {m: lines.schema[m].dataType for m in marks}
+    greatest = [F.struct(F.lit(m).alias("mark"), F.lit(sql_type_name(types[m])).alias("mark_type"),
+                         text_of(F.max(F.col("last")[m]), types[m]).alias("batch_max")) for m in marks]
+    found = rows.groupBy("source_path", "keys").agg(F.array(*greatest).alias("found")).select("source_path", "keys", F.inline("found"))
+    none = F.coalesce(*[F.when(F.col("mark") == m, F.lit(sql_type_name(types[m]))) for m in marks])
+    joined = members.join(found, ["source_path", "keys", "mark"], "left")
+    return joined.select("config_id", "target_table", "mark_column", F.coalesce("mark_type", none).alias("mark_type"), "batch_max")
+
+
 def watermark_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_maxima(spark, tables_dir).select("config_id", "mark_column", "batch_max")
 
 
-def updated_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The config table's marks after storing each batch maximum (never lowered)."""
-    maxima = batch_maxima(spark, tables_dir)
-    cfg = configs(spark, tables_dir)
-    joined = cfg.join(maxima, ["config_id", "target_table"], "left")
-    stored = F.col("incremental_value_1")
-    new = F.col("batch_max")
-    t = F.col("mark_type")
+def store_maxima(warehouse: Warehouse, config_path: str, maxima: DataFrame) -> None:
+    """Write the batch maxima (see `batch_maxima`) into the config table, after the data they belong to.
+
+    A mark becomes the later of the stored and the new one and never falls; a changed row
+    gets a new ``updated_at``.
+    """
+    cfg = warehouse.read(config_path)
+    own = [control.normalised_field(c).alias(f"__{c}") for c in ("config_id", "target_table")]
+    found = maxima.groupBy(F.col("config_id").alias("__config_id"), F.col("target_table").alias("__target_table")).agg(
+        F.max("mark_type").alias("__type"), F.max("batch_max").alias("__new")
+    )
+    stored, new, kind = F.col("incremental_value_1"), F.col("__new"), F.col("__type")
     value = (
         F.when(new.isNull(), stored)
-        .when(t == "DATE", wm.later_mark(stored, new, _DATE))
-        .when(t == "TIMESTAMP", wm.later_mark(stored, new, _TS))
-        .when(t == "BIGINT", wm.later_mark(stored, new, _LONG))
+        .when(kind == "DATE", wm.later_mark(stored, new, _DATE))
+        .when(kind == "TIMESTAMP", wm.later_mark(stored, new, _TS))
+        .when(kind == "BIGINT", wm.later_mark(stored, new, _LONG))
         .otherwise(F.when(wm.typed_mark(stored, _STR).isNull(), new).otherwise(F.greatest(stored, new)))
     )
-    return joined.select("config_id", "target_table", value.alias("incremental_value_1"), "incremental_value_2")
+    rows = cfg.select("*", *own).join(found, ["__config_id", "__target_table"], "left").withColumn("__value", value)
+    changed = ~F.col("__value").eqNullSafe(stored)
+    rows = rows.withColumn("updated_at", F.when(changed, F.current_timestamp().cast(cfg.schema["updated_at"].dataType)).otherwise(F.col("updated_at")))
+    warehouse.write_full(rows.withColumn("incremental_value_1", F.col("__value")).select(*cfg.columns), config_path)
 
 
 def watermark_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

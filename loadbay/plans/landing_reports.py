@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.columns import ARRIVAL, col, sql_type_name
@@ -162,8 +162,12 @@ def header_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_null_txn_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transaction lines whose txn_id is not NULL; every repeated key stays."""
-    return reject_null_keys(table(spark, tables_dir, "txn_feed"), ["txn_id"]).select("file_path", "line_no", "txn_id", "status")
+    """Transaction lines whose txn_id is not NULL; every repeated key stays.
+
+    Spark reports the number of dropped lines with the query's metrics, as ``null_keys`` of ``null_txn_lines``.
+    """
+    rows = reject_null_keys(table(spark, tables_dir, "txn_feed"), ["txn_id"], Observation("null_txn_lines"))
+    return rows.select("file_path", "line_no", "txn_id", "status")
 
 
 def _txn_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
