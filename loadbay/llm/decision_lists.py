@@ -132,6 +132,22 @@ def labelled_sample(stats: DataFrame, labels: DataFrame, most_rows: int) -> tupl
     return rows[STATISTICS].to_numpy(np.float64), rows["quality"].to_numpy() == 0
 
 
+def sampled(docs: DataFrame, labels: DataFrame, most_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `labelled_sample` of the documents that pass the base rules, measuring no more texts than it takes.
+
+    The labelled ids with the smallest hashes come first; more follow while the sample is not full.
+    """
+    known = labels.where("quality in (0, 1) and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
+    tried = 2 * most_rows
+    while True:
+        first = known.orderBy(F.xxhash64("doc_id")).limit(tried)
+        texts = docs.select(F.col("doc_id").cast("long"), "text").join(first, "doc_id", "left_semi")
+        x, reject = labelled_sample(_measured(texts).where(~F.col("base_failed")), labels, most_rows)
+        if len(x) == most_rows or known.count() <= tried:
+            return x, reject
+        tried *= 8
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     """`doc_id`, the statistics and `base_failed` of every document, written once.
 
@@ -155,7 +171,7 @@ def judge(docs: DataFrame, labels: DataFrame, most_labels: int = 50_000) -> Data
 
 def keep_documents(docs: DataFrame, labels: DataFrame, most_labels: int = 50_000) -> DataFrame:
     """The documents that `judge` keeps, with all their columns."""
-    rules = learn_rules(*labelled_sample(_measured(docs).where(~F.col("base_failed")), labels, most_labels))
+    rules = learn_rules(*sampled(docs, labels, most_labels))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

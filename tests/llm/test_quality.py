@@ -80,3 +80,18 @@ def test_list_as_expression_equals_its_rules(spark):
     kept = [r.k for r in rows.select(decision_lists.keep_expression(rules).alias("k")).collect()]
     expected = ~np.any([decision_lists.covered(rule, x) for rule in rules], axis=0)
     assert kept == expected.tolist() and np.mean(expected == ~reject) > 0.95
+
+
+def test_only_labelled_texts_are_measured_for_learning(corpus, monkeypatch):
+    docs, labels = corpus
+    labels = labels.where("doc_id % 3 = 0 and doc_id < 600")
+    measured = decision_lists._measured
+    everything = measured(docs).where("not base_failed")
+    sizes = []
+    monkeypatch.setattr(decision_lists, "_measured", lambda texts: sizes.append(texts.count()) or measured(texts))
+    for most_rows, expected in ((50, [100]), (190, [200]), (1000, [200])):
+        sizes.clear()
+        found = decision_lists.sampled(docs, labels, most_rows)
+        assert sizes == expected
+        for got, wanted in zip(found, decision_lists.labelled_sample(everything, labels, most_rows)):
+            assert np.array_equal(got, wanted)
