@@ -3,7 +3,7 @@
 Every round links each node's neighbours to the smallest of them (large star, then small
 star), which needs only joins' worth of shuffles per round and a number of rounds that
 grows with the logarithm of a chain's length.  A hub's links are grouped on the map side
-first, so that none has to fit one task.
+first, so that none has to fit one task.  Merge joins keep the links out of the driver's memory.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def _towards_smallest(links: DataFrame, large: bool) -> DataFrame:
     else:
         both = links
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    moved = both.join(least, "a").where(F.col("b") > F.col("a") if large else F.col("b") != F.col("least"))
+    moved = both.join(least.hint("merge"), "a").where(F.col("b") > F.col("a") if large else F.col("b") != F.col("least"))
     linked = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not large:
         linked = linked.union(least.select("a", F.col("least").alias("b")))

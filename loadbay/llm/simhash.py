@@ -17,6 +17,9 @@ Equal fingerprints are searched once, however many documents have them.  Null an
 texts have fingerprint zero.  Documents without a doc_id are grouped with the others; a
 group without any doc_id has a null component_id.  Repeated rows stay; other columns are
 ignored.
+
+All joins are merge joins: a broadcast table would stand in the driver's memory, and the tables
+joined here grow with the documents.
 """
 
 from __future__ import annotations
@@ -81,11 +84,11 @@ def close_pairs(bits: DataFrame, most_entries: int = 200) -> DataFrame:
     table = bits.select(F.col("bits").alias("other"), F.explode(F.array(upper, lower)).alias("entry"))
     crowded = table.groupBy("entry").agg(F.count("other").alias("n")).where(F.col("n") > most_entries).select("entry")
     # a crowded entry stands in the table once, without fingerprints
-    answers = table.join(crowded, "entry", "left_anti").select("other", "entry").union(crowded.select(F.lit(None).cast("long"), "entry"))
+    answers = table.join(crowded.hint("merge"), "entry", "left_anti").select("other", "entry").union(crowded.select(F.lit(None).cast("long"), "entry"))
     probes = bits.select("bits", F.explode(F.concat(_within_one_bit(upper, 32), F.array(lower))).alias("entry"))
-    met = staged(probes.join(answers, "entry").where("other is null or (bits > other and bit_count(bits ^ other) <= 2)").select("bits", "other"), "matches")
+    met = staged(probes.join(answers.hint("merge"), "entry").where("other is null or (bits > other and bit_count(bits ^ other) <= 2)").select("bits", "other"), "matches")
     # a probe into a crowded entry: both it and the entry's members meet by whole fingerprints
-    members = table.join(crowded, "entry", "left_semi").select(F.col("other").alias("bits"))
+    members = table.join(crowded.hint("merge"), "entry", "left_semi").select(F.col("other").alias("bits"))
     whole = met.where("other is null").select("bits").union(members).distinct()
     balls = whole.select("bits", F.explode(_within_one_bit(F.col("bits"), 64)).alias("centre"))
     least = F.min("bits").over(Window.partitionBy("centre"))
@@ -98,10 +101,10 @@ def group_documents(docs: DataFrame, shingle: int = 3) -> DataFrame:
     prints = staged(fingerprints(docs, shingle), "fingerprints")
     distinct = staged(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = smallest_reachable(close_pairs(distinct.select("bits")))
-    rooted = distinct.join(roots, F.col("bits") == F.col("node"), "left").select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
+    rooted = distinct.join(roots.hint("merge"), F.col("bits") == F.col("node"), "left").select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
     components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    known = staged(rooted.join(components, "root").select("bits", "root", "component_id"), "components")
-    return prints.join(known, "bits")
+    known = staged(rooted.join(components.hint("merge"), "root").select("bits", "root", "component_id"), "components")
+    return prints.join(known.hint("merge"), "bits")
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
@@ -110,7 +113,7 @@ def one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
     chosen = group_documents(docs, shingle).groupBy("root").agg(first).select(F.col("first.doc_id").alias("chosen_id"), F.col("first.text_hash").alias("chosen_hash"))
     # the documents' own columns stay within `row`, where their names clash with none
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
-    kept = rows.join(chosen, F.col("id").eqNullSafe(F.col("chosen_id")) & (F.col("hash") == F.col("chosen_hash")), "left_semi")
+    kept = rows.join(chosen.hint("merge"), F.col("id").eqNullSafe(F.col("chosen_id")) & (F.col("hash") == F.col("chosen_hash")), "left_semi")
     return kept.dropDuplicates(["id", "hash"]).select("row.*")
 
 

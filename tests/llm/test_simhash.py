@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from loadbay.llm.components import smallest_reachable
-from loadbay.llm.simhash import close_pairs, fingerprint, group_documents
+from loadbay.llm.simhash import close_pairs, fingerprint, group_documents, one_per_group
 
 
 def roots_of(nodes, links):
@@ -68,3 +68,10 @@ def test_groups_of_odd_rows(spark):
     found = sorted(((r.doc_id, r.component_id) for r in group_documents(docs).collect()), key=str)
     assert found == sorted([(5, 3), (3, 3), (3, 3), (9, 7), (7, 7), (None, 7), (1, 1), (None, None)], key=str)
     assert group_documents(docs.limit(0)).count() == 0
+
+
+def test_no_table_is_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"some words and number {i // 2}") for i in range(20)], "doc_id long, text string")
+    for found in (group_documents(docs), one_per_group(docs)):
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
