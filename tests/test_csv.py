@@ -3,7 +3,7 @@ from pyspark.sql import types as T
 
 from loadbay.functions.columns import ARRIVAL
 from loadbay.sources.csv import (
-    LINE, CsvDialect, SourceMissingError, read_csv, spans_lines, with_line_numbers,
+    LINE, CsvDialect, KnownTypes, SourceMissingError, read_csv, spans_lines, with_line_numbers,
 )
 from tests.conftest import write_file
 
@@ -134,3 +134,31 @@ def test_large_file_without_line_breaks_is_split(spark, workdir):
         assert read_csv(spark, workdir + "/f", CsvDialect(infer_schema=False)).frame.rdd.getNumPartitions() == 1
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_named_files_are_listed_in_few_tasks(spark, workdir):
+    bound = 4 * spark.sparkContext.defaultParallelism
+    for i in range(bound + 5):
+        write_file(workdir, f"s/{i:04d}.csv", f"id\n{i}\n")
+    spark.sparkContext.setJobGroup(workdir, "listing")
+    try:
+        assert read_csv(spark, workdir + "/s").frame.count() == bound + 5
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(workdir) for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(info.numTasks for s in stages if (info := tracker.getStageInfo(s))) <= bound
+
+
+def test_reads_share_types_of_unchanged_files_only(spark, workdir):
+    known, calls = KnownTypes(), []
+    plain = known.get
+    known.get = lambda key, infer: plain(key, lambda: calls.append(key) or infer())
+    write_file(workdir, "s/a.csv", "id,v\n1,2\n")
+    for _ in range(2):
+        frame = read_csv(spark, workdir + "/s", known_types=known).frame
+        assert [t for _, t in frame.dtypes[:2]] == ["int", "int"] and frame.select("id", "v").collect() == [(1, 2)]
+    assert len(calls) == 1
+    write_file(workdir, "s/a.csv", "id,v\n1,2.5\n")
+    assert read_csv(spark, workdir + "/s", known_types=known).frame.select("v").collect() == [(2.5,)]
+    assert len(calls) == 2
