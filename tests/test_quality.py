@@ -26,6 +26,14 @@ def test_last_row_wins_with_counts(spark, workdir):
     assert checked.status() == "warning"
 
 
+def test_sorted_rows_hold_their_arrival_once(spark):
+    checked = validate(batch(spark, [(1, "a", 1), (1, "b", 2)]), ["k"])
+    assert [(r.v, r[ARRIVAL].pos) for r in checked.rows.collect()] == [("b", 2)]
+    plan = checked.rows._jdf.queryExecution().analyzed().toString()
+    folding = next(step for step in plan.split("\n") if "__loadbay_best" in step and "Aggregate" in step)
+    assert folding.count(f"{ARRIVAL}#") == 1
+
+
 def test_duplicates_alone_do_not_warn():
     assert validation_status(5, 0, False) == "passed"
     assert validation_status(0, 0, False) == "failed"
