@@ -156,6 +156,20 @@ def test_explicit_schema_skips_inference(spark, workdir):
     assert out.dtypes == [("id", "bigint"), ("v", "string")] and [tuple(r) for r in out.collect()] == [(1, "007")]
 
 
+def test_loads_of_unchanged_files_infer_types_once(spark, workdir):
+    write_file(workdir + "/landing", "p/a.csv", "id,v\n1,2\n")
+    configs = [{"config_id": 1, "source_type": "csv", "source_path": "p", "primary_key": "id", "target_table": "t"}]
+    wh, loader, cfg_path = setup(spark, workdir, configs)
+    calls, plain = [], loader.known_types.get
+    loader.known_types.get = lambda key, infer: plain(key, lambda: calls.append(key) or infer())
+    for _ in range(2):
+        assert loader.load(spec_of(wh, cfg_path, 1)).status == "success"
+    assert len(calls) == 1
+    write_file(workdir + "/landing", "p/a.csv", "id,v\n1,text\n")
+    assert loader.load(spec_of(wh, cfg_path, 1)).status == "success"
+    assert [tuple(r) for r in wh.read_name("local.bronze.t").collect()] == [(1, "text")]
+
+
 def test_batch_loads_sharing_a_target_run_in_id_order(spark, workdir):
     write_file(workdir + "/landing", "a/x.csv", "id,v\n1,from-a\n")
     write_file(workdir + "/landing", "b/x.csv", "id,v\n1,from-b\n")
