@@ -33,8 +33,10 @@ from loadbay.llm.tokens import text_runs
 
 VOCABULARY = 2_000_000
 """Terms that CountVectorizer keeps at once."""
-CELLS_AT_ONCE = 4_000_000
+CELLS_AT_ONCE = 1_000_000
 """Counts that a task holds when it compares sources."""
+ENTRIES_AT_ONCE = 250_000
+"""Vector entries that a task adds up at once, however many Arrow sends."""
 _TERM_BYTES = bytes(b if b >= 128 else b | 32 if chr(b).isalpha() else 32 for b in range(256))
 """A-Z in lower case, other ASCII than letters as blanks."""
 TERMS = "source string, terms array<string>"
@@ -60,7 +62,7 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([rows.column("source"), lists], names=["source", "terms"])
 
 
-def _document_counts(terms_at_once: int = 1_000_000, bytes_at_once: int = 256 << 20):
+def _document_counts(terms_at_once: int = 200_000, bytes_at_once: int = 256 << 20):
     """A function for mapInArrow: terms, each after its language and a blank, and in how many documents each is.
 
     A term may come several times, with counts that add up: what a task holds is given out
@@ -99,10 +101,18 @@ def _vector_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums of sparse vectors per source within each batch, as rows of source, place and n."""
     for batch in batches:
         sources, vectors = batch.column("source").dictionary_encode(), batch.column("counts")
-        places, values = vectors.field("indices"), vectors.field("values")
-        group = np.repeat(sources.indices.to_numpy().astype(np.int64), np.diff(places.offsets.to_numpy()))
-        keys, which = np.unique(group << 32 | places.flatten().to_numpy(), return_inverse=True)
-        sums = np.bincount(which, values.flatten().to_numpy(), len(keys)).astype(np.int64)
+        group = sources.indices.to_numpy().astype(np.int64)
+        offsets = vectors.field("indices").offsets.to_numpy()
+        places, values = (vectors.field(name).flatten().to_numpy() for name in ("indices", "values"))
+        ends = offsets - offsets[0]
+        keys, sums, start = np.empty(0, np.int64), np.empty(0, np.int64), 0
+        while start < len(group):
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + ENTRIES_AT_ONCE, side="right")) - 1)
+            own = slice(ends[start], ends[stop])
+            found = np.repeat(group[start:stop], np.diff(ends[start : stop + 1])) << 32 | places[own]
+            keys, which = np.unique(np.concatenate([keys, found]), return_inverse=True)
+            sums = np.bincount(which, np.concatenate([sums, values[own]]), len(keys)).astype(np.int64)
+            start = stop
         names = sources.dictionary.take(pa.array(keys >> 32))
         yield pa.RecordBatch.from_arrays([names, pa.array(keys & 0xFFFFFFFF), pa.array(sums)], names=["source", "place", "n"])
 

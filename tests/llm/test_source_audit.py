@@ -1,7 +1,10 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from loadbay.llm import source_audit
@@ -55,3 +58,18 @@ def test_audit_equals_plain_counting(spark, monkeypatch, rows, vocabulary, cells
 
 def test_no_documents(spark):
     assert audit_sources(spark.createDataFrame([], "text string, lang string, source string")).count() == 0
+
+
+def test_vector_sums_hold_little_beside_their_batch():
+    rows, each = 10_000, 200
+    places = np.tile(np.arange(each, dtype=np.int32), rows)
+    offsets = pa.array(np.arange(rows + 1, dtype=np.int32) * each)
+    fields = [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in (places, np.ones(rows * each))]
+    counts = pa.StructArray.from_arrays(fields, names=["indices", "values"])
+    batch = pa.RecordBatch.from_arrays([pa.array(["a", "b"] * (rows // 2)), counts], names=["source", "counts"])
+    tracemalloc.start()
+    found = [r for b in source_audit._vector_sums([batch]) for r in b.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(map(tuple, (r.values() for r in found))) == [(s, p, rows // 2) for s in "ab" for p in range(each)]
+    assert peak < 30 << 20
