@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import types as T
 
 from loadbay.functions.columns import ARRIVAL
+from loadbay.sources import csv
 from loadbay.sources.csv import (
     LINE, CsvDialect, KnownTypes, SourceMissingError, read_csv, spans_lines, with_line_numbers,
 )
@@ -162,3 +163,24 @@ def test_reads_share_types_of_unchanged_files_only(spark, workdir):
     write_file(workdir, "s/a.csv", "id,v\n1,2.5\n")
     assert read_csv(spark, workdir + "/s", known_types=known).frame.select("v").collect() == [(2.5,)]
     assert len(calls) == 2
+
+
+@pytest.mark.parametrize("header", [True, False])
+def test_types_of_many_files_come_from_an_ordinary_scan(spark, workdir, monkeypatch, header):
+    lines = [
+        '1;2.5;2025-01-02;2025-01-02 03:04:05.123456;"a;""b""\r\nc\\";true;007;null;null;""',
+        '5000000000;3;null;2025-01-03 00:00:00;7;false;x;;1;2025-01-02',
+        "-3;;2025-02-03;;;;;;1.5;2025-01-02 03:04:05",
+        "4;1e3",
+    ]
+    for i, line in enumerate(lines):
+        write_file(workdir, f"f/{i}.csv", ("k;a;d;t;m;b;z;n;w;u\n" if header else "") + line + "\n")
+    dialect = CsvDialect(delimiter=";", header=header)
+    own = read_csv(spark, workdir + "/f", dialect).frame
+    calls, found = [], csv._types_of_many
+    monkeypatch.setattr(csv, "MANY_FILES", 3)
+    monkeypatch.setattr(csv, "_types_of_many", lambda *args: calls.append(args) or found(*args))
+    many = read_csv(spark, workdir + "/f", dialect).frame
+    assert len(calls) == 1 and many.schema == own.schema
+    columns = [c for c in own.columns if c != ARRIVAL]
+    assert many.count() == 4 and many.select(*columns).exceptAll(own.select(*columns)).isEmpty()
